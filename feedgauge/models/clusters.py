@@ -33,13 +33,20 @@ def usage_clusters(events: DataFrame, clusters: int = 5, restarts: int = 3) -> D
         .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("users"))
         .sortWithinPartitions("cell")
     )
-    if cells.isEmpty():
-        return usage.withColumn("cluster", F.lit(0).cast("long"))
-    fits = (KMeans(k=clusters, seed=seed, weightCol="users", maxIter=100, tol=1e-3).fit(cells) for seed in range(restarts))
-    centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
-    return usage.withColumn("cluster", _nearest(point, sorted((centre.tolist() for centre in centres), key=sum)))
+    return usage.withColumn("cluster", _nearest(point, sorted(_centres(cells, clusters, restarts), key=sum)))
+
+
+def _centres(cells: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    """The best of several fits. With no more cells than clusters, each cell is a cluster of its own."""
+    first_cells = cells.take(clusters + 1)
+    if len(first_cells) <= clusters:
+        return [cell.features.toArray().tolist() for cell in first_cells]
+    k_means = KMeans(k=clusters, weightCol="users", maxIter=100, tol=1e-3)
+    best = min((k_means.setSeed(seed).fit(cells) for seed in range(restarts)), key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum(F.pow(axis - at, 2) for axis, at in zip(point, centre)) for centre in centres))
+    squares = (sum(F.pow(axis - at, 2) for axis, at in zip(point, centre)) for centre in centres)
+    distances = F.array(*squares).cast("array<double>")
     return F.array_position(distances, F.array_min(distances)) - 1

@@ -58,7 +58,7 @@ def anomaly_root_cause_search(
     surprising, then the one with the fewest dimensions. An alert that no suspects explain hit everybody alike, and
     gets one row with 'all' in each dimension.
 
-    For the click-through rate, the deviation is the likes beyond those that the views earn at the baseline's rate.
+    For the click-through rate, the deviation is the likes beyond what the views earn at the earlier buckets' rate.
     """
     slices = _slice_shares(_alerts_by_segment(events, users, dimensions, alert_series), dimensions)
     everybody = F.col("depth") == 0
@@ -118,9 +118,11 @@ def _slice_shares(by_segment: DataFrame, dimensions: Sequence[str]) -> DataFrame
     """`share` and `usual_share` of every slice of every subset of the dimensions; unused dimensions are null."""
     alert = Window.partitionBy(*_ALERT)
     is_rate = F.col("metric") == "ctr"
-    all_likes, all_views = (F.sum(name).over(alert).cast("double") for name in ("total_likes", "total_views"))
+    likes_before, views_before = (
+        F.sum(F.col(f"total_{name}") - F.col(f"now_{name}")).over(alert).cast("double") for name in ("likes", "views")
+    )
     # Both deviations are scaled to whole numbers, so that equal slices get equal shares in any order of summing.
-    excess = F.when(is_rate, F.col("now_likes") * all_views - F.col("now_views") * all_likes).otherwise(
+    excess = F.when(is_rate, F.col("now_likes") * views_before - F.col("now_views") * likes_before).otherwise(
         F.col("n") * _own_count("now") - _own_count("total")
     )
     traffic = F.when(is_rate, F.col("total_views")).otherwise(_own_count("total"))

@@ -37,8 +37,9 @@ def start_adding(
     return start(updates.writeStream.outputMode("update").foreachBatch(add), output, table.name, every)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all jobs have ended. If one fails, the others are stopped and its error is raised."""
+def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, the others are stopped and its error is raised."""
+    queries = started if isinstance(started, list) else [started]
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             continue
