@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import ColumnOrName, column
 
+MICROSECOND = timedelta(microseconds=1)
 BUCKET = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -75,7 +76,7 @@ def floor_time(time: ColumnOrName, width: timedelta = BUCKET) -> Column:
 
 def shift(time: ColumnOrName, length: timedelta) -> Column:
     """A timestamp moved by a fixed length of time, whatever daylight saving does in the session's zone."""
-    return F.timestamp_micros(F.unix_micros(time) + length // timedelta(microseconds=1))
+    return F.timestamp_micros(F.unix_micros(time) + length // MICROSECOND)
 
 
 def utc_day(time: ColumnOrName) -> Column:
@@ -98,16 +99,10 @@ def slot_of_day(time: ColumnOrName, width: timedelta = BUCKET) -> Column:
     return F.floor(F.pmod(F.unix_seconds(time), seconds(DAY)) / seconds(width))
 
 
-def starts_between(start: ColumnOrName, end: ColumnOrName, width: timedelta = BUCKET) -> Column:
-    """The starts of all buckets that overlap the non-empty period from `start` up to `end`, as an array."""
-    first = F.unix_seconds(floor_time(start, width))
-    last = F.unix_seconds(shift(end, -timedelta(microseconds=1)))
-    return F.transform(F.sequence(first, last, F.lit(seconds(width))), F.timestamp_seconds)
-
-
 def starts_before(end: ColumnOrName, length: timedelta = DAY, width: timedelta = BUCKET) -> Column:
-    """The starts of the buckets in the `length` before `end`, as an array."""
-    return starts_between(shift(end, -length), end, width)
+    """The starts of the buckets in the `length` before the bucket boundary `end`, as an array."""
+    steps_back = F.sequence(F.lit(length // width).cast("long"), F.lit(1))
+    return F.transform(steps_back, lambda steps: F.timestamp_seconds(F.unix_seconds(end) - steps * seconds(width)))
 
 
 def utc_text(time: ColumnOrName) -> Column:

@@ -6,18 +6,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import BUCKET, Moment, Period, as_utc, floor_moment, starts_before, utc_text
+from feedgauge.functions.periods import BUCKET, Moment, Period, floor_moment, shift, utc_text
 from feedgauge.operators.anomalies import (
     BASELINE,
     CHECK_KEY,
     SIGMAS,
-    fired_at_slot,
+    fired_at_slots,
     fired_series,
     latest_verdicts,
     recent_series,
 )
-from feedgauge.operators.events import combine, within
-from feedgauge.operators.replay import ALERT_RUN, missed_slots
+from feedgauge.operators.events import combine, time_span, within
+from feedgauge.operators.replay import ALERT_RUN, successful_attempts
 from feedgauge.operators.reports import ALERT_TEMPLATE, alert_messages, chart_point
 from feedgauge.operators.rules import rule_driven_alerts, unusable_rules
 from feedgauge.operators.series import SERIES_KEY, alert_series, bucket_counts
@@ -100,18 +100,22 @@ def catch_up_alerts(
     Only the bucket that ended at a missed slot is tested, since an older one already had its own run.
     """
     events = combine(as_feed_actions(feed), as_message_actions(messages))
-    missed = checkpoint(missed_slots(conform(job_runs, JOB_RUNS, "job_runs")))
-    first, last = missed.select(utc_text(F.min("slot")), utc_text(F.max("slot"))).first()
+    logged = conform(job_runs, JOB_RUNS, "job_runs").where(F.col("job") == ALERT_RUN)
+    span = time_span(logged, "scheduled_at")
+    counts = checkpoint(bucket_counts(within(events, Period(span.start - baseline, span.end))))
+    served = successful_attempts(logged, ALERT_RUN).select(F.col("scheduled_at").alias("slot"))
+    missed = (
+        counts.select("source", shift("bucket", BUCKET).alias("slot"))
+        .where(span.holds("slot"))
+        .join(served, "slot", "left_anti")
+    )
+    fired = checkpoint(fired_at_slots(missed, lambda looks: looks.join(counts, ["source", "bucket"]), sigmas, baseline))
+    outputs = alert_outputs(fired.withColumn("run_id", run_id_of("slot")), channel, dashboard_url, sigmas, template)
     store = Store(feed.sparkSession, output)
-    if first is not None:
-        counts = bucket_counts(within(events, Period(as_utc(first) - baseline, as_utc(last))))
-        looks = missed.withColumn("bucket", F.explode(starts_before("slot", baseline)))
-        fired = checkpoint(fired_at_slot(alert_series(looks.join(counts, "bucket")), sigmas))
-        outputs = alert_outputs(fired.withColumn("run_id", run_id_of("slot")), channel, dashboard_url, sigmas, template)
-        with store.revision():
-            for table, rows in outputs.items():
-                store.write(table, rows, ALERT_RUN)
-    return published_alerts(store, job=[ALERT_RUN]).join(missed, "slot", "left_semi")
+    with store.revision():
+        for table, rows in outputs.items():
+            store.write(table, rows, ALERT_RUN)
+    return published_alerts(store, job=[ALERT_RUN]).join(missed, ["source", "slot"], "left_semi")
 
 
 def run_alert_rules(feed: DataFrame, messages: DataFrame, rules: DataFrame, output: str) -> DataFrame:

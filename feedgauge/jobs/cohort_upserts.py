@@ -64,7 +64,8 @@ def upsert_cohort_activity(store: Store, delivery: Delivery, feed: DataFrame) ->
 
 def _add_days(active_days: DataFrame, events: DataFrame) -> DataFrame:
     stored = active_days.select("user_id", F.concat("known", "added").alias("stored"))
-    delivered = events.groupBy("user_id").agg(F.collect_set(utc_day("time")).alias("delivered"))
+    user_days = events.select("user_id", utc_day("time").alias("day")).distinct().repartition("user_id")
+    delivered = user_days.groupBy("user_id").agg(F.collect_list("day").alias("delivered"))
     known, seen = (F.coalesce(name, F.array()) for name in ("stored", "delivered"))
     return stored.join(delivered, "user_id", "full").select(
         "user_id", known.alias("known"), F.array_except(seen, known).alias("added")

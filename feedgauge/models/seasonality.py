@@ -10,21 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import ratio, relative_change
-from feedgauge.functions.periods import (
-    BUCKET,
-    DAY,
-    EPOCH,
-    HOUR,
-    WEEK,
-    Moment,
-    Period,
-    as_utc,
-    floor_moment,
-    slot_of_day,
-    utc_day,
-    utc_text,
-)
-from feedgauge.operators.events import within
+from feedgauge.functions.periods import DAY, HOUR, WEEK, Moment, Period, floor_moment, shift, slot_of_day, utc_day
+from feedgauge.operators.events import time_span, within
 from feedgauge.operators.incidents import usable_incidents, with_incident_flag, with_incidents
 from feedgauge.operators.series import SERIES_KEY, bucket_counts, count_series, fill_buckets
 from feedgauge.scratch import checkpoint
@@ -153,8 +140,9 @@ def _day_levels(shaped: DataFrame) -> DataFrame:
 
 def _span_around_incidents(counts: DataFrame, labels: DataFrame, history: timedelta) -> Period:
     """The events' time span, cut to `history` around the incidents so that one stray timestamp cannot stretch it."""
-    first, last = usable_incidents(labels).select(utc_text(F.min("started_at")), utc_text(F.max("started_at"))).first()
-    if first is not None:
-        nearby = counts.where(Period(as_utc(first) - history, as_utc(last) + history).holds("bucket"))
-        first, last = nearby.select(utc_text(F.min("bucket")), utc_text(F.max("bucket"))).first()
-    return Period(EPOCH, EPOCH) if first is None else Period(as_utc(first), as_utc(last) + BUCKET)
+    reach = (
+        usable_incidents(labels)
+        .groupBy("source")
+        .agg(shift(F.min("started_at"), -history).alias("since"), shift(F.max("started_at"), history).alias("until"))
+    )
+    return time_span(counts.join(reach, "source").where("bucket BETWEEN since AND until"), "bucket")

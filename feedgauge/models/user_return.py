@@ -32,6 +32,7 @@ def user_return_model(events: DataFrame, users: DataFrame, as_of: Moment, horizo
     returned = F.bool_or(F.col("in_feed") & F.col("age").between(1 - horizon_days, 0))
     snapshots = (
         visits.distinct()
+        .repartition("user_id")
         .withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("age", age)
         .groupBy("user_id", "is_training")

@@ -7,7 +7,7 @@ from feedgauge.functions.moments import Moments
 from feedgauge.functions.numbers import ratio, whole_quotient
 from feedgauge.functions.periods import utc_day, week_of
 from feedgauge.operators.anomalies import SIGMAS
-from feedgauge.operators.events import identified
+from feedgauge.operators.events import identified, per_source
 from feedgauge.operators.measures import FEED_DAILY
 
 
@@ -70,4 +70,4 @@ def user_ctr_histogram(feed: DataFrame, bins: int = 10) -> DataFrame:
 
 def _events_per_user_day(events: DataFrame) -> DataFrame:
     day = utc_day("time").alias("day")
-    return identified(events).groupBy("source", day, "user_id").agg(F.count("*").alias("events"))
+    return per_source(identified(events), lambda rows: rows.groupBy(day, "user_id").agg(F.count("*").alias("events")))

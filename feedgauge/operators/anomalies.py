@@ -5,7 +5,7 @@ included. That bounds the score by (n - 1) / sqrt(n), so nothing fires with ten
 baselines never fire.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.moments import Moments
 from feedgauge.functions.numbers import deviation_pct
-from feedgauge.functions.periods import BUCKET, DAY, HOUR, Moment, closed_buckets, seconds, shift
+from feedgauge.functions.periods import BUCKET, DAY, HOUR, Moment, closed_buckets, seconds, shift, starts_before
 from feedgauge.operators.events import within
 from feedgauge.operators.series import SERIES_KEY, alert_series, bucket_counts, count_series, segment_counts
 
@@ -69,10 +69,21 @@ def fired_series(series: DataFrame, keys: Sequence[str] = SERIES_KEY, sigmas: fl
     return scored.where(Moments.stored().excludes("newest", sigmas)).select(series.columns)
 
 
-def fired_at_slot(series: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """`fired_series` for many checks at once, leaving out those whose last bucket before the `slot` is empty."""
-    is_fresh = shift(F.max("bucket").over(Window.partitionBy(*CHECK_KEY)), BUCKET) == F.col("slot")
-    return fired_series(series, CHECK_KEY, sigmas).withColumn("is_fresh", is_fresh).where("is_fresh").drop("is_fresh")
+def fired_at_slots(
+    slots: DataFrame, counts_for: Callable[[DataFrame], DataFrame], sigmas: float, baseline: timedelta
+) -> DataFrame:
+    """`fired_series` for many `(source, slot)` checks at once. A check whose last bucket is empty does not fire.
+
+    `counts_for` adds the bucket counts to rows with a `source`, a `slot` and a `bucket`. It is applied twice: to all
+    checks for the verdicts, and to the few that fired for their points.
+    """
+
+    def series_of(checks: DataFrame) -> DataFrame:
+        return alert_series(counts_for(checks.withColumn("bucket", F.explode(starts_before("slot", baseline)))))
+
+    verdicts = latest_verdicts(series_of(slots), CHECK_KEY, sigmas)
+    fired = verdicts.where(F.col("is_anomaly") & (shift("bucket", BUCKET) == F.col("slot")))
+    return series_of(fired.selectExpr("source", "slot", "metric AS fired")).where("metric = fired").drop("fired")
 
 
 def rolling_anomalies(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import ratio
 from feedgauge.functions.periods import floor_time, shift, utc_day, week_of
-from feedgauge.operators.events import FEED, MESSENGER, SOURCES, identified
+from feedgauge.operators.events import FEED, MESSENGER, SOURCES, identified, per_source
 from feedgauge.operators.measures import APP_BUCKET, sums
 
 WHOLE_APP = "app"
@@ -55,7 +55,8 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 def weekly_audience_flow(events: DataFrame) -> DataFrame:
     """Each service's weekly audience as new, retained and returned users, and the users lost since the week before."""
-    user_weeks = identified(events).select("source", "user_id", week_of(utc_day("time")).alias("week")).distinct()
+    week = week_of(utc_day("time")).alias("week")
+    user_weeks = per_source(identified(events), lambda rows: rows.select("user_id", week).distinct())
     away = F.datediff("week", F.lag("week").over(Window.partitionBy("user_id", "source").orderBy("week")))
     weeks = (
         user_weeks.withColumn("away", away)

@@ -26,11 +26,12 @@ def _components(edges: DataFrame, folder: str) -> DataFrame:
 
     Each step merges nodes into groups and keeps only the edges between groups. The graph shrinks by a constant factor
     per step on average, whatever its shape, so even a long chain takes a logarithmic number of ever cheaper steps.
+    Each hash serves two steps: a hub takes the lowest hash around it in the first, and so wins all its neighbours next.
     """
     merges = []
     while not merges or not edges.isEmpty():
         step = len(merges)
-        merges.append(through_parquet(_choose_groups(edges, step), f"{folder}/groups-{step}"))
+        merges.append(through_parquet(_choose_groups(edges, seed=step // 2), f"{folder}/groups-{step}"))
         between_groups = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = through_parquet(_undirected(between_groups, "a", "b"), f"{folder}/edges-{step}")
     final = merges.pop()

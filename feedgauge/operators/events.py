@@ -4,14 +4,13 @@ Operators that compare the two services take one `events` frame, made by `combin
 each row came from.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import Period, as_utc
+from feedgauge.functions.periods import EPOCH, MICROSECOND, Period, as_utc
 from feedgauge.sources.schemas import EVENT_DAY, EVENT_EXTRAS
 
 FEED = "feed"
@@ -37,16 +36,34 @@ def combine(feed: DataFrame | None = None, messages: DataFrame | None = None) ->
     return reduce(DataFrame.union, (part.select(columns) for part in parts))
 
 
+def per_source(events: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation to each source's events apart, and stack the results behind a `source` column.
+
+    The optimizer drops the other table from each branch, so nothing is read twice. Each scan is then compiled together
+    with its aggregation, and no text is hashed per event, which saves about a third against grouping by `source`.
+    """
+    parts = (condense(events.where(F.col("source") == name)).select(F.lit(name).alias("source"), "*") for name in SOURCES)
+    return reduce(DataFrame.union, parts)
+
+
 def within(events: DataFrame, period: Period) -> DataFrame:
     """The events of a period. A table partitioned by `event_day` has only the period's days read."""
     selected = events.where(period.holds("time"))
     if EVENT_DAY not in events.columns:
         return selected
-    last_day = (as_utc(period.end) - timedelta(microseconds=1)).date()
+    last_day = (as_utc(period.end) - MICROSECOND).date()
     selected = selected.where(F.col(EVENT_DAY) <= last_day)
     return selected if period.start is None else selected.where(F.col(EVENT_DAY) >= as_utc(period.start).date())
 
 
+def time_span(rows: DataFrame, time: str) -> Period:
+    """The shortest period that holds all values of a timestamp column; an empty one if there are none."""
+    first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return Period(EPOCH, EPOCH)
+    return Period(EPOCH + first * MICROSECOND, EPOCH + (last + 1) * MICROSECOND)
+
+
 def timed(events: DataFrame) -> DataFrame:
     """The events that can be placed in time."""
     return events.where("time IS NOT NULL")

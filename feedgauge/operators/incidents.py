@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.moments import Moments
-from feedgauge.functions.periods import BUCKET, DAY, floor_time, shift, starts_between
+from feedgauge.functions.periods import BUCKET, DAY, seconds, shift
 from feedgauge.operators.anomalies import with_variable_baselines
 from feedgauge.operators.events import SOURCES
 
+_BIN_GROWTH = 100
+_BIN_SECONDS = [seconds(DAY) * _BIN_GROWTH**level for level in range(3)]
+
 
 def usable_incidents(labels: DataFrame) -> DataFrame:
     """The incidents that name a known source and end after they start."""
@@ -17,24 +20,29 @@ def usable_incidents(labels: DataFrame) -> DataFrame:
 
 
 def with_incidents(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Repeat each `(source, bucket)` row for every incident that overlaps it, with a null `incident_id` if none does.
+    """Pair each `(source, bucket)` row once with every incident that overlaps it. Other pairs have a null `incident_id`.
 
-    Incidents are filed under each day that they touch, so a bucket is only compared with those of its own day.
+    This is a range join on equal keys. An incident is filed in the bins of time that it touches, at the finest width
+    that needs few of them, and a bucket looks into its own bin of each width.
     """
-    filed = usable_incidents(labels).select(
-        "incident_id",
-        F.col("source").alias("filed_source"),
-        F.explode(starts_between("started_at", "ended_at", DAY)).alias("filed_day"),
-        "started_at",
-        "ended_at",
+    start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
+    fitting = (F.when(end - start <= width * _BIN_GROWTH, width) for width in _BIN_SECONDS)
+    bins = F.sequence(F.floor(start / F.col("width")), F.floor(end / F.col("width")))
+    filed = (
+        usable_incidents(labels)
+        .withColumn("width", F.coalesce(*fitting, F.lit(_BIN_SECONDS[-1])))
+        .select("incident_id", "source", "width", F.explode(bins).alias("bin"), "started_at", "ended_at")
+        .withColumnsRenamed({"source": "filed_source", "width": "filed_width"})
     )
     overlaps = [
         F.col("source") == F.col("filed_source"),
-        floor_time("bucket", DAY) == F.col("filed_day"),
+        F.col("width") == F.col("filed_width"),
+        F.floor(F.unix_seconds("bucket") / F.col("width")) == F.col("bin"),
         F.col("bucket") < F.col("ended_at"),
         shift("bucket", BUCKET) > F.col("started_at"),
     ]
-    return buckets.join(filed, overlaps, "left").select(*buckets.columns, "incident_id")
+    looks = buckets.withColumn("width", _each(_BIN_SECONDS, "bigint"))
+    return looks.join(filed, overlaps, "left").select(*buckets.columns, "incident_id")
 
 
 def with_incident_flag(buckets: DataFrame, labels: DataFrame) -> DataFrame:

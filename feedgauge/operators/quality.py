@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import BUCKET, DAY, floor_time, shift, utc_day
-from feedgauge.operators.events import FEED, timed
+from feedgauge.operators.events import FEED, per_source, timed
 from feedgauge.operators.measures import FEED_DAILY, IS_LIKE, IS_VIEW, sums
 
 REPORT_DUE = timedelta(hours=10, minutes=58)
@@ -32,20 +32,19 @@ def event_quality_audit(events: DataFrame, users: DataFrame) -> DataFrame:
         "null_user": F.col("user_id").isNull(),
         "unknown_user": F.col("user_id").isNotNull() & F.col("registered").isNull(),
     }
-    copies = events.groupBy("source", "user_id", "action", "receiver_id", "time", "arrived_at").count()
-    per_user = copies.groupBy("source", utc_day(arrived_at).alias("arrival_day"), "user_id").agg(
-        F.sum("count").alias("total_rows"),
-        F.sum(F.col("count") - 1).alias("repeated_rows"),
-        *(F.sum(F.when(defect, F.col("count")).otherwise(0)).alias(name) for name, defect in row_defects.items()),
-    )
-    return (
+    arrival_day = utc_day(arrived_at).alias("arrival_day")
+    tallies = F.count("*").alias("total_rows"), *(F.count_if(defect).alias(name) for name, defect in row_defects.items())
+    per_user = per_source(events, lambda rows: rows.groupBy(arrival_day, "user_id").agg(*tallies))
+    days = (
         per_user.join(users.select("user_id", F.lit(True).alias("registered")), "user_id", "left")
         .withColumns({name: F.when(defect, F.col("total_rows")).otherwise(0) for name, defect in user_defects.items()})
         .groupBy("source", "arrival_day")
-        .agg(
-            *sums("total_rows", "null_user", "null_time", "unknown_user"),
-            *sums("odd_rows", "future_rows", "late_rows", "repeated_rows"),
-        )
+        .agg(*sums("total_rows", "null_user", "null_time", "unknown_user", "odd_rows", "future_rows", "late_rows"))
+    )
+    # Only this count has to shuffle the events themselves, so it is kept apart from the cheap ones.
+    different = per_source(events, lambda rows: rows.drop("source").distinct().groupBy(arrival_day).count())
+    return days.join(different, ["source", "arrival_day"]).select(
+        *days.columns, (F.col("total_rows") - F.col("count")).alias("repeated_rows")
     )
 
 

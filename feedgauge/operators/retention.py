@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions import bitsets
 from feedgauge.functions.numbers import format_percent, ratio
 from feedgauge.functions.periods import DAY, Moment, before, floor_moment, utc_day, whole_days
 from feedgauge.operators.events import identified, with_segments, within
@@ -23,21 +24,40 @@ def first_seen_day(feed: DataFrame) -> DataFrame:
 
 
 def distinct_user_days(feed: DataFrame) -> DataFrame:
-    """`(user_id, day, start_day, day_n)` for each day on which a user was active: the base of any retention figure."""
-    return _with_cohort(identified(feed).select("user_id", utc_day("time").alias("day")))
+    """`(user_id, day, start_day, day_n)` for each day on which a user was active: the base of any retention figure.
+
+    The days are made distinct first, so the window sees at most one row per day even from the busiest account.
+    """
+    return (
+        identified(feed)
+        .select("user_id", utc_day("time").alias("day"))
+        .distinct()
+        .withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
+        .withColumn("day_n", F.datediff("day", "start_day").cast("long"))
+    )
 
 
 def cohort_activity(feed: DataFrame, as_of: Moment, cohorts: int = COHORTS) -> DataFrame:
-    """`(start_day, day, users)` for the cohorts of the last whole days. The unfinished day counts as activity."""
-    period = whole_days(as_of, cohorts)
-    # Any older day only proves that a user is not new, so all of them collapse into one row before the shuffle.
-    long_ago = (period.start - DAY).date()
-    day = F.greatest(utc_day("time"), F.lit(long_ago))
+    """`(start_day, day, users)` for the cohorts of the last whole days. The unfinished day counts as activity.
+
+    A user's whole history is reduced to one bit per recent day, plus bit 0 for any older day, which only proves that
+    they are not new. So there is a single shuffle by user, of one narrow row per user and task.
+    """
+    long_ago = F.lit((whole_days(as_of, cohorts).start - DAY).date())
+    today = cohorts + 1
+    bit = F.greatest(F.datediff(utc_day("time"), long_ago), F.lit(0))
+    newcomers = (
+        identified(within(feed, before(as_of)))
+        .groupBy("user_id")
+        .agg(bitsets.collect(bit, today + 1).alias("active"))
+        .where(~bitsets.contains("active", F.lit(0)))
+    )
     return (
-        _with_cohort(identified(within(feed, before(as_of))).select("user_id", day.alias("day")))
-        .where((F.col("start_day") > long_ago) & (F.col("start_day") < period.end.date()))
-        .groupBy("start_day", "day")
+        newcomers.select(bitsets.members("active", today + 1).alias("bits"))
+        .select(F.array_min("bits").alias("first_bit"), F.explode("bits").alias("bit"))
+        .groupBy(F.date_add(long_ago, "first_bit").alias("start_day"), F.date_add(long_ago, "bit").alias("day"))
         .agg(F.count("*").alias("users"))
+        .where(F.col("start_day") < F.date_add(long_ago, today))
         .orderBy("start_day", "day")
     )
 
@@ -108,12 +128,3 @@ def retention_decay_fit(
     )
     fits = (F.exp(F.col("intercept") + F.col("slope") * math.log(n)).alias(f"fit_day_{n}") for n in offsets)
     return lines.where(F.col("points") >= min_points).select("start_day", "cohort_size", "points", *fits)
-
-
-def _with_cohort(user_days: DataFrame) -> DataFrame:
-    """Reduce to distinct days first: the window then sees at most one row per day from the busiest account."""
-    return (
-        user_days.distinct()
-        .withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
-        .withColumn("day_n", F.datediff("day", "start_day").cast("long"))
-    )

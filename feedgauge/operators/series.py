@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import BUCKET, DAY, Moment, Period, closed_buckets, floor_time, seconds
-from feedgauge.operators.events import FEED, MESSENGER, SOURCES, timed, with_segments, within
+from feedgauge.operators.events import FEED, MESSENGER, SOURCES, per_source, timed, with_segments, within
 from feedgauge.operators.measures import APP_BUCKET, FEED_BUCKET, MESSENGER_BUCKET, bucket_ctr, measure
 
 SERIES_KEY = ("source", "metric")
@@ -39,12 +39,12 @@ def messenger_bucket_metrics(
 
 def bucket_counts(events: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     """`(source, bucket, active_users, likes, views, messages_sent)` for every non-empty bucket."""
-    return measure(events, APP_BUCKET, "source", _bucket(width))
+    return per_source(events, lambda rows: measure(rows, APP_BUCKET, _bucket(width)))
 
 
 def user_bucket_counts(events: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     """Likes, views and messages per source, bucket and user."""
-    return timed(events).groupBy("source", _bucket(width), "user_id").agg(*APP_BUCKET.row_counts())
+    return per_source(timed(events), lambda rows: rows.groupBy(_bucket(width), "user_id").agg(*APP_BUCKET.row_counts()))
 
 
 def segment_counts(events: DataFrame, users: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import DAY, floor_time, shift, utc_day, week_of
-from feedgauge.operators.events import FEED, MESSENGER, identified, timed, with_segments
+from feedgauge.operators.events import FEED, MESSENGER, identified, per_source, timed, with_segments
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB, and nearly exact for small audiences.
 REGISTER_BITS = 14
@@ -22,11 +22,8 @@ def approx_bucket_audiences(events: DataFrame, register_bits: int = REGISTER_BIT
     Those hours are the day so far plus the rest of the day before. Both parts are running unions within one day, so
     each sketch is merged twice and not once for each of the 96 windows that hold it.
     """
-    buckets = (
-        timed(events)
-        .groupBy("source", floor_time("time").alias("bucket"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", register_bits).alias("users"))
-    )
+    summary = F.count("*").alias("events"), F.hll_sketch_agg("user_id", register_bits).alias("users")
+    buckets = per_source(timed(events), lambda rows: rows.groupBy(floor_time("time").alias("bucket")).agg(*summary))
     carried = F.col("carried")
     both_days = buckets.withColumn("carried", F.explode(F.lit([False, True]))).withColumn(
         "clock", F.when(carried, shift("bucket", DAY)).otherwise(F.col("bucket"))
@@ -48,7 +45,8 @@ def approx_bucket_audiences(events: DataFrame, register_bits: int = REGISTER_BIT
 
 def daily_audience_sketches(events: DataFrame, users: DataFrame, register_bits: int = REGISTER_BITS) -> DataFrame:
     """`(source, day, country, sketch)`: a summary of each audience that can be merged with any other."""
-    user_days = identified(events).select("source", utc_day("time").alias("day"), "user_id").distinct()
+    day = utc_day("time").alias("day")
+    user_days = per_source(identified(events), lambda rows: rows.select(day, "user_id").distinct())
     return (
         with_segments(user_days, users, ["country"])
         .groupBy("source", "day", "country")
@@ -72,15 +70,12 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
 def approx_arrival_delay_quantiles(events: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """How many seconds after their own time events arrive, per source and day: three quantiles and the maximum."""
     delay = (F.unix_micros("arrived_at") - F.unix_micros("time")) / 1e6
-    days = (
-        timed(events)
-        .groupBy("source", utc_day("time").alias("day"))
-        .agg(
-            F.count("*").alias("events"),
-            F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
-            F.max(delay).alias("max_delay"),
-        )
+    summary = (
+        F.count("*").alias("events"),
+        F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), round(1 / rank_error)).alias("quantiles"),
+        F.max(delay).alias("max_delay"),
     )
+    days = per_source(timed(events), lambda rows: rows.groupBy(utc_day("time").alias("day")).agg(*summary))
     quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES))
     return days.select("source", "day", "events", *quantiles, "max_delay")
 

@@ -3,12 +3,13 @@
 Overwriting a partition in place deletes before it writes: a crash in between loses rows, and a job that fills two
 tables can be caught with only one of them done. Here each write goes to a new folder inside the partition instead,
 
-    <root>/<table>/<column>=<value>/revision=<id>/part-*.parquet
+    <root>/<table>/<column>=<value>/revision=<number>_<batch>/part-*.parquet
 
-and one marker file in `<root>/_commits` then makes all folders of that revision visible. The marker can also name
-the batch of input that the revision applied, which is how a repeated delivery or micro-batch is recognised.
+and the marker file `<root>/_commits/<batch>/<number>` then makes all folders of that revision visible. The batch
+names the input that the revision applied, which is how a repeated delivery or micro-batch is recognised.
 
-Jobs that write different partitions can share a store. A partition must have one writer at a time.
+Jobs that write different partitions can share a store. A partition must have one writer at a time; revisions are
+numbered by the clock, and the one that started last wins.
 """
 
 import re
@@ -16,16 +17,18 @@ import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from functools import cache
+from itertools import groupby, islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.sinks.files import Files, escape_glob
 from feedgauge.sources.schemas import Schema, ddl
 
 _REVISION = "revision"
 _PLAIN_VALUE = re.compile(r"[\w.+-]+", re.ASCII)
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,36 +45,46 @@ class Table:
     accumulates: bool = False
 
 
+class _Version(NamedTuple):
+    """What one revision wrote to one partition."""
+
+    partition: str
+    revision: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.partition}/{_REVISION}={self.revision}"
+
+
 class Store:
     """The tables below one folder, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._open_revision: int | None = None
+        self._files = Files(spark, self.root)
+        self._open_revision: str | None = None
 
     def read(self, table: Table, **only: Collection[object]) -> DataFrame:
         """The table's current rows; none if it was never written. `only` names the partition values to list."""
-        folders = self._current(table, only)
-        if not folders:
-            return self.spark.range(1).limit(0).select([F.lit(None).cast(k).alias(n) for n, k in table.schema.items()])
+        versions = self._visible(table, only, newest_only=not table.accumulates)
+        if not versions:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
+            return self.spark.range(1).limit(0).select(*nulls)
         reader = self.spark.read.schema(ddl(table.schema)).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*map(_escape, folders)).select(*table.schema)
+        return reader.parquet(*(escape_glob(version.folder) for version in versions)).select(*table.schema)
 
     def holds(self, batch: str) -> bool:
         """Whether a finished revision has applied this batch of input."""
-        return batch in self._commits().values()
+        return bool(self._files.glob(f"_commits/{_plain(batch)}/[0-9]*"))
 
     @contextmanager
-    def revision(self, batch: str = "") -> Iterator[None]:
+    def revision(self, batch: str = "write") -> Iterator[None]:
         """Group writes: other readers see all of them once the block ends, and none of them if it fails."""
-        self._open_revision = max(time.time_ns(), max(self._commits(), default=0) + 1)
+        self._open_revision = f"{time.time_ns():020d}_{_plain(batch)}"
         try:
             yield
-            marker = f"{self.root}/_commits/{self._open_revision}_{quote(batch, safe='')}"
-            self._files.create(self._path(marker), False).close()
+            self._files.create(_marker(self._open_revision))
         finally:
             self._open_revision = None
 
@@ -83,7 +96,7 @@ class Store:
         fixed, free = table.partition_by[: len(partition)], table.partition_by[len(partition) :]
         rows = rows.select([F.col(name).cast(kind) for name, kind in table.schema.items() if name not in fixed])
         if not free:
-            rows.write.parquet(self._new_folder(table, partition))
+            rows.write.parquet(f"{self.root}/{self._new_folder(table, partition)}")
             return
         # Rebalancing gives small partitions one file each and still splits a large one over many tasks.
         (
@@ -91,63 +104,57 @@ class Store:
             .withColumn(_REVISION, F.lit(self._revision_id()))
             .sortWithinPartitions(*free, _REVISION, *table.sort_by)
             .write.partitionBy(*free, _REVISION)
-            .parquet(self._folder(table, partition), mode="append")
+            .parquet(f"{self.root}/{_partition_folder(table, partition)}", mode="append")
         )
 
     def cover(self, table: Table, *partition: str) -> None:
         """Make the open revision replace a partition even if `write` had no rows for it."""
-        self._files.mkdirs(self._path(self._new_folder(table, partition)))
+        self._files.make_folder(self._new_folder(table, partition))
 
     def touched(self, table: Table) -> list[str]:
         """The values of the table's last partition column that the open revision has written."""
-        mine = [parent for parent, revision in self._list(table, {}) if revision == self._revision_id()]
-        return sorted({parent.rpartition("=")[2] for parent in mine})
+        mine = (version for version in self._list(table, {}) if version.revision == self._revision_id())
+        return sorted({version.partition.rpartition("=")[2] for version in mine})
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished revisions that later ones have replaced, for a retention policy to expire."""
-        commits = self._commits()
-        finished = {f"{parent}/{_REVISION}={id_}" for parent, id_ in self._list(table, {}) if id_ in commits}
-        return sorted(finished - set(self._current(table, {})))
-
-    def _current(self, table: Table, only: dict[str, Collection[object]]) -> list[str]:
-        visible = {*self._commits(), self._open_revision}
-        found = sorted(entry for entry in self._list(table, only) if entry[1] in visible)
-        newest_per_partition = dict(found).items()
-        return [f"{parent}/{_REVISION}={id_}" for parent, id_ in (found if table.accumulates else newest_per_partition)]
-
-    def _list(self, table: Table, only: dict[str, Collection[object]]) -> list[tuple[str, int]]:
-        """Every (partition folder, revision) on disk, finished or not."""
+        finished = self._visible(table, {}, newest_only=False)
+        current = self._visible(table, {}, newest_only=not table.accumulates)
+        return sorted(version.folder for version in set(finished) - set(current))
+
+    def _visible(self, table: Table, only: dict[str, Collection[object]], newest_only: bool) -> list[_Version]:
+        """Markers are looked up from the newest revision down, so old revisions cost a read nothing but their names."""
+        is_visible = cache(lambda revision: revision == self._open_revision or self._files.exists(_marker(revision)))
+        found = []
+        for _, versions in groupby(sorted(self._list(table, only), reverse=True), lambda version: version.partition):
+            found += islice((version for version in versions if is_visible(version.revision)), 1 if newest_only else None)
+        return found
+
+    def _list(self, table: Table, only: dict[str, Collection[object]]) -> list[_Version]:
         choices = {name: "{" + ",".join(map(_plain, values)) + "}" for name, values in only.items()}
         levels = [f"{name}={choices.get(name, '*')}" for name in (*table.partition_by, _REVISION)]
-        parts = (folder.rpartition(f"/{_REVISION}=") for folder in self._glob("/".join([table.name, *levels])))
-        return [(parent, int(revision)) for parent, _, revision in parts]
-
-    def _commits(self) -> dict[int, str]:
-        markers = (path.rpartition("/")[2].partition("_") for path in self._glob("_commits/[0-9]*"))
-        return {int(revision): unquote(batch) for revision, _, batch in markers}
-
-    def _glob(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._path(f"{_escape(self.root)}/{pattern}"))
-        return [status.getPath().toString() for status in matches or ()]
-
-    def _folder(self, table: Table, partition: tuple[str, ...]) -> str:
-        levels = (f"{name}={_plain(value)}" for name, value in zip(table.partition_by, partition))
-        return "/".join([self.root, table.name, *levels])
+        folders = self._files.glob("/".join([table.name, *levels]))
+        return [_Version(*folder.rsplit(f"/{_REVISION}=", 1)) for folder in folders]
 
     def _new_folder(self, table: Table, partition: tuple[str, ...]) -> str:
-        return f"{self._folder(table, partition)}/{_REVISION}={self._revision_id()}"
+        return _Version(_partition_folder(table, partition), self._revision_id()).folder
 
-    def _revision_id(self) -> int:
+    def _revision_id(self) -> str:
         if self._open_revision is None:
             raise RuntimeError("tables can only be written inside `with store.revision():`")
         return self._open_revision
 
 
+def _partition_folder(table: Table, partition: tuple[str, ...]) -> str:
+    return "/".join([table.name, *(f"{name}={_plain(value)}" for name, value in zip(table.partition_by, partition))])
+
+
+def _marker(revision: str) -> str:
+    number, batch = revision.split("_", 1)
+    return f"_commits/{batch}/{number}"
+
+
 def _plain(value: object) -> str:
     if not _PLAIN_VALUE.fullmatch(str(value)):
-        raise ValueError(f"partition value {value!r} may only hold letters, digits and the characters _ . + -")
+        raise ValueError(f"{value!r} names a folder, so it may only hold letters, digits and the characters _ . + -")
     return str(value)
-
-
-def _escape(path: str) -> str:
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

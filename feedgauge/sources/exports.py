@@ -16,7 +16,7 @@ _NULL_FIELD = r"\N"
 _INTEGER = r"\A-?[0-9]+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MESSAGE_KEYS = ("user_id", LEGACY_RECEIVER, "receiver_id", "time")
+_MESSAGE_IDS = ("user_id", LEGACY_RECEIVER, "receiver_id")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -42,42 +42,42 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_message_lines(lines: DataFrame) -> DataFrame:
-    """Parse one JSON object per line. The recipient may have either spelling; the older one wins unless it is null."""
-    parsed = _with_json_object(lines, "message")
-    user, legacy, current, time = (F.col("message")[key] for key in _MESSAGE_KEYS)
-    receiver = F.when(_is_absent(legacy), current).otherwise(legacy)
-    user_id, receiver_id = _json_value(user, "BIGINT"), _json_value(receiver, "BIGINT")
+    """Parse one JSON object per line. The recipient may have either spelling; the older one wins unless it is null.
+
+    The ids are read twice. As text, any value shows that a key is there. As numbers, only an unquoted integer that fits
+    64 bits gives a value.
+    """
+    as_numbers = F.from_json("payload", ddl(dict.fromkeys(_MESSAGE_IDS, "bigint")), _STRICT_JSON)
+    parsed = _with_json_object(lines, "texts", [*_MESSAGE_IDS, "time"]).withColumn("numbers", as_numbers)
+    texts, numbers = F.col("texts"), F.col("numbers")
+
+    def recipient(message: Column) -> Column:
+        return F.when(texts[LEGACY_RECEIVER].isNull(), message["receiver_id"]).otherwise(message[LEGACY_RECEIVER])
+
+    valid_sender = texts["user_id"].isNull() | numbers["user_id"].isNotNull()
+    valid_recipient = recipient(texts).isNull() | recipient(numbers).isNotNull()
     return _with_status(
         parsed,
-        well_formed=F.col("message").isNotNull(),
-        valid_ids=(_is_absent(user) | user_id.isNotNull()) & (_is_absent(receiver) | receiver_id.isNotNull()),
-        values={"user_id": user_id, "receiver_id": receiver_id, "time": _parse_time(_json_value(time, "STRING"))},
+        well_formed=texts.isNotNull(),
+        valid_ids=valid_sender & valid_recipient,
+        values={"user_id": numbers["user_id"], "receiver_id": recipient(numbers), "time": _parse_time(texts["time"])},
     )
 
 
-def _with_json_object(lines: DataFrame, name: str) -> DataFrame:
-    """Add the payload's keys as a struct of variants, or null unless the payload is exactly one JSON object.
+def _with_json_object(lines: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Add the payload's `keys` as a struct of texts, or null unless the payload is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed as the first element of an array
     whose second element holds the payload's hash: only a payload that ends cleanly lets the parser reach that seal.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"seal":"'), seal.cast("string"), F.lit('"}]'))
-    keys = ", ".join(f"{key}: variant" for key in _MESSAGE_KEYS)
-    elements = F.from_json(sealed, f"array<struct<{keys}, seal: string>>", _STRICT_JSON)
-    intact = (F.size(name) == 2) & (F.get(name, 1)["seal"] == seal.cast("string"))
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    fields = ddl(dict.fromkeys([*keys, "seal"], "string"))
+    elements = F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
+    intact = (F.size(name) == 2) & (F.get(name, 1)["seal"] == seal)
     return lines.withColumn(name, elements).withColumn(name, F.when(intact, F.get(name, 0)))
 
 
-def _is_absent(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
-
-
-def _json_value(value: Column, kind: str) -> Column:
-    """The value if JSON itself gives it that type: neither "7" nor 7.0 is a BIGINT."""
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
-
-
 def _parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), from_utc_text(text))
 

@@ -9,32 +9,32 @@ Each micro-batch is one run in the outbox. Its alerts and the baselines for the
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.periods import BUCKET, floor_time, shift, starts_before
+from feedgauge.functions.periods import BUCKET, floor_time, shift
 from feedgauge.jobs.alerts import alert_outputs, published_alerts
-from feedgauge.operators.anomalies import BASELINE, SIGMAS, fired_at_slot
-from feedgauge.operators.events import combine
+from feedgauge.operators.anomalies import BASELINE, SIGMAS, fired_at_slots
 from feedgauge.operators.measures import APP_BUCKET, sums
 from feedgauge.operators.replay import add_up_as_seen, increments
 from feedgauge.operators.reports import ALERT_TEMPLATE
-from feedgauge.operators.series import alert_series
 from feedgauge.scratch import cached
 from feedgauge.sinks.publications import replace_run
 from feedgauge.sinks.store import Store, Table
 from feedgauge.streaming.runner import start
-from feedgauge.streaming.sightings import is_first_sighting, with_counters
+from feedgauge.streaming.sightings import both_with_counters, is_first_sighting
 
 JOB = "alert_service"
 
-_INCREMENT_KEY = {"source": "string", "bucket": "timestamp", "arrival": "timestamp"}
+_KEY = {"source": "string", "bucket": "timestamp", "arrival": "timestamp"}
+_INCREMENT = {**_KEY, **dict.fromkeys(APP_BUCKET.names, "bigint")}
 
-# How each recent bucket's counts grew per quarter-hour of arrival. Events that no test can see have a null bucket;
-# they only move their source's clock.
-BASELINES = Table("alert_service_baselines", {**_INCREMENT_KEY, **dict.fromkeys(APP_BUCKET.names, "bigint")})
+# How each recent bucket's counts grew per quarter-hour of arrival, with the source's latest arrival after and before
+# the last batch. Events that no test can see have a null bucket; they only move the clock.
+BASELINES = Table("alert_service_baselines", {**_INCREMENT, "clock": "timestamp", "previous_clock": "timestamp"})
 
 
 @dataclass(frozen=True)
@@ -50,52 +50,46 @@ class AlertService:
 
     def start(self, feed: DataFrame, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the service on two streams of events."""
-        updates = self._updates(combine(feed=feed)).union(self._updates(combine(messages=messages)))
+        updates = both_with_counters(self._prepare(feed), self._prepare(messages), BUCKET, self.baseline)
         return start(updates.writeStream.outputMode("update").foreachBatch(self._run), self.output, JOB, every)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """All alerts that the service has published, read back with their messages."""
         return published_alerts(Store(spark, self.output), job=[JOB])
 
-    def _updates(self, events: DataFrame) -> DataFrame:
+    def _prepare(self, events: DataFrame) -> DataFrame:
         in_some_baseline = F.col("arrived_at") < shift(floor_time("time"), self.baseline)
-        usable = events.withColumns({"time": F.when(in_some_baseline, F.col("time")), "arrival": floor_time("arrived_at")})
-        return with_counters(usable, BUCKET, self.baseline, ["source"])
+        time = F.when(in_some_baseline, F.col("time"))
+        return events.withColumns({"time": time, "arrival": floor_time("arrived_at")})
 
     def _run(self, batch: DataFrame, batch_id: int) -> None:
         store, run_id = Store(batch.sparkSession, self.output), f"batch-{batch_id}"
-        grown = increments(batch, APP_BUCKET, ["source", "bucket"], is_first_sighting())
-        with cached(_with_clocks(store.read(BASELINES), grown)) as known:
+        with cached(increments(batch, APP_BUCKET, ["source", "bucket"], is_first_sighting())) as grown:
             # A replayed batch is computed as well, because that is what makes Spark save its state.
-            if known.where("is_fresh").count() == 0 or store.holds(f"{JOB}-{run_id}"):
-                return
-            series = alert_series(self._due_counts(known))
-            with cached(fired_at_slot(series, self.sigmas)) as fired, store.revision(f"{JOB}-{run_id}"):
-                if fired.count() > 0:
-                    tagged = fired.withColumn("run_id", F.lit(run_id))
-                    outputs = alert_outputs(tagged, self.channel, self.dashboard_url, self.sigmas, self.template)
-                    replace_run(store, JOB, run_id, outputs)
-                still_needed = F.coalesce("bucket", "arrival") >= shift("clock", -self.baseline)
-                store.write(BASELINES, known.where(still_needed))
-
-    def _due_counts(self, known: DataFrame) -> DataFrame:
-        """The baseline's counts for each bucket whose end the clock has reached in this batch, as they stood then."""
-        slot = shift("bucket", BUCKET)
+            if grown.count() > 0 and not store.holds(f"{JOB}-{run_id}"):
+                with store.revision(f"{JOB}-{run_id}"):
+                    store.write(BASELINES, self._advance(store.read(BASELINES), grown))
+                    self._publish(store, run_id)
+
+    def _advance(self, stored: DataFrame, grown: DataFrame) -> DataFrame:
+        """Forget what has left the baseline, add the new increments and move the clocks."""
+        kept = stored.where(F.coalesce("bucket", "arrival") >= shift("clock", -self.baseline))
+        source = Window.partitionBy("source")
+        return (
+            kept.unionByName(grown, allowMissingColumns=True)
+            .groupBy(*_KEY)
+            .agg(*sums(*APP_BUCKET.names), F.max("clock").alias("clock"))
+            .withColumns({"previous_clock": F.max("clock").over(source), "clock": F.max("arrival").over(source)})
+        )
+
+    def _publish(self, store: Store, run_id: str) -> None:
+        """Test each bucket whose end the clock has reached in this batch, on its baseline as that stood then."""
+        known, slot = store.read(BASELINES), shift("bucket", BUCKET)
         is_due = (slot <= F.col("clock")) & F.coalesce(slot > F.col("previous_clock"), F.lit(True))
         due = known.where(is_due).select("source", slot.alias("slot")).distinct()
-        looks = due.withColumns({"seen_at": F.col("slot"), "bucket": F.explode(starts_before("slot", self.baseline))})
-        return add_up_as_seen(known.select(*BASELINES.schema), looks, APP_BUCKET, ["source", "bucket"])
-
-
-def _with_clocks(stored: DataFrame, grown: DataFrame) -> DataFrame:
-    """Merge stored and new increments, and add each source's latest arrival with and without the new ones."""
-    both = stored.withColumn("is_fresh", F.lit(False)).unionByName(grown.withColumn("is_fresh", F.lit(True)))
-    merged = both.groupBy(*_INCREMENT_KEY).agg(
-        *sums(*APP_BUCKET.names),
-        F.bool_or("is_fresh").alias("is_fresh"),
-        F.max(F.when(~F.col("is_fresh"), F.col("arrival"))).alias("previous_clock"),
-    )
-    source = Window.partitionBy("source")
-    return merged.withColumns(
-        {"clock": F.max("arrival").over(source), "previous_clock": F.max("previous_clock").over(source)}
-    )
+        seen = partial(add_up_as_seen, grown=known.select(*_INCREMENT), measures=APP_BUCKET, seen_at="slot")
+        points = fired_at_slots(due, seen, self.sigmas, self.baseline)
+        with cached(points.withColumn("run_id", F.lit(run_id))) as fired:
+            if fired.count() > 0:
+                outputs = alert_outputs(fired, self.channel, self.dashboard_url, self.sigmas, self.template)
+                replace_run(store, JOB, run_id, outputs)

@@ -23,16 +23,19 @@ from feedgauge.streaming.runner import start
 from feedgauge.streaming.sightings import interval
 
 _SCHEMAS = {
-    "closed_buckets": "source string, bucket timestamp, events bigint, active_users bigint",
-    "verdicts": "source string, metric string, bucket timestamp, value double, n bigint, mean double, is_anomaly boolean",
+    "closed_buckets": "source string, bucket timestamp, events long, active_users long",
+    "verdicts": "source string, metric string, bucket timestamp, value double, n long, mean double, is_anomaly boolean",
 }
 
+# The watermark trails the start of the newest bucket by one tick, so exactly the older buckets are closed.
+_TICK = timedelta(seconds=1)
+
 
 def start_closed_buckets(
     feed: DataFrame, messages: DataFrame, output: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each source's events and active users per bucket, as the bucket closes."""
-    return _start_per_source(_traffic, feed, messages, output, "closed_buckets", every)
+    return _start_per_source(partial(_closed, measures=TRAFFIC), feed, messages, output, "closed_buckets", every)
 
 
 def read_closed_buckets(spark: SparkSession, output: str) -> DataFrame:
@@ -58,28 +61,26 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     return _read(spark, output, "verdicts")
 
 
-def _closed(events: DataFrame, measures: Measures) -> DataFrame:
+def _closed(events: DataFrame, source: str, measures: Measures) -> DataFrame:
     """Aggregate per bucket and user first: counting those rows gives exact users without a set in the state."""
     return (
-        events.where(floor_time("time") == floor_time("arrived_at"))
-        .withWatermark("time", "0 seconds")
-        .groupBy(F.window("time", interval(BUCKET)), "source", "user_id")
+        events.withColumns({"source": F.lit(source), "bucket": floor_time("time")})
+        .where(F.col("bucket") == floor_time("arrived_at"))
+        .withWatermark("bucket", interval(_TICK))
+        .groupBy("bucket", "user_id")
         .agg(*measures.row_counts())
-        .groupBy("window", "source")
+        .groupBy("bucket")
         .agg(*measures.over_users())
-        .withColumn("bucket", F.col("window.start"))
+        .withColumn("source", F.lit(source))
     )
 
 
-def _traffic(events: DataFrame) -> DataFrame:
-    return _closed(events, TRAFFIC).drop("window")
-
-
-def _verdicts(events: DataFrame, sigmas: float, baseline: timedelta) -> DataFrame:
+def _verdicts(events: DataFrame, source: str, sigmas: float, baseline: timedelta) -> DataFrame:
     """Each closed bucket feeds the sliding windows that hold it, and the one that ends with it is its baseline."""
+    sliding = F.window("bucket", interval(baseline), interval(BUCKET), startTime=interval(_TICK))
     baselines = (
-        alert_series(_closed(events, APP_BUCKET))
-        .groupBy(F.window("window", interval(baseline), interval(BUCKET)), *SERIES_KEY)
+        alert_series(_closed(events, source, APP_BUCKET))
+        .groupBy(sliding, *SERIES_KEY)
         .agg(
             F.max("bucket").alias("bucket"),
             F.max_by("value", "bucket").alias("value"),
@@ -87,7 +88,7 @@ def _verdicts(events: DataFrame, sigmas: float, baseline: timedelta) -> DataFram
         )
     )
     moments = Moments.stored()
-    return baselines.where(shift("bucket", BUCKET) == F.col("window.end")).select(
+    return baselines.where(shift("bucket", _TICK) == F.col("window.end")).select(
         *SERIES_KEY,
         "bucket",
         "value",
@@ -98,7 +99,7 @@ def _verdicts(events: DataFrame, sigmas: float, baseline: timedelta) -> DataFram
 
 
 def _start_per_source(
-    results: Callable[[DataFrame], DataFrame],
+    results: Callable[[DataFrame, str], DataFrame],
     feed: DataFrame,
     messages: DataFrame,
     output: str,
@@ -107,7 +108,7 @@ def _start_per_source(
 ) -> list[StreamingQuery]:
     queries = []
     for source, events in {FEED: combine(feed=feed), MESSENGER: combine(messages=messages)}.items():
-        writer = results(events).writeStream.format("parquet").option("path", f"{output}/{name}/{source}")
+        writer = results(events, source).writeStream.format("parquet").option("path", f"{output}/{name}/{source}")
         queries.append(start(writer, output, f"{name}-{source}", every))
     return queries
 

@@ -3,16 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.periods import BUCKET, DAY, WEEK, utc_day
-from feedgauge.operators.events import FEED, MESSENGER, combine, with_segments
+from feedgauge.operators.events import FEED, MESSENGER, with_segments
 from feedgauge.operators.measures import FEED_BUCKET, MESSENGER_BUCKET, TRAFFIC, bucket_ctr, users_ratio
 from feedgauge.sinks.metric_tables import MetricTable
 from feedgauge.sinks.store import Store
 from feedgauge.streaming.runner import start_adding
-from feedgauge.streaming.sightings import arrived_within, user_changes, with_counters
+from feedgauge.streaming.sightings import arrived_within, both_with_counters, user_changes, with_counters
 
 _BUCKET = {"bucket": "timestamp"}
 _SEGMENT = {"platform": "string", "country": "string"}
@@ -72,16 +71,13 @@ def read_segment_metrics(spark: SparkSession, output: str) -> DataFrame:
 def start_audience_ratio(
     feed: DataFrame, messages: DataFrame, output: str, every: str | None = None, lateness: timedelta = WEEK
 ) -> StreamingQuery:
-    """Keep both services' daily audiences current. Each stream has its own watermark, so either may run ahead."""
+    """Keep both services' daily audiences current, whichever stream runs ahead."""
 
     def to_changes(batch: DataFrame) -> DataFrame:
         return user_changes(batch, TRAFFIC, ["source"]).withColumn("day", utc_day("bucket"))
 
-    feed_updates, message_updates = (
-        with_counters(arrived_within(events, lateness), DAY, lateness, ["source"])
-        for events in (combine(feed=feed), combine(messages=messages))
-    )
-    return start_adding(feed_updates.union(message_updates), to_changes, AUDIENCES, output, every)
+    updates = both_with_counters(arrived_within(feed, lateness), arrived_within(messages, lateness), DAY, lateness)
+    return start_adding(updates, to_changes, AUDIENCES, output, every)
 
 
 def read_audience_ratio(spark: SparkSession, output: str) -> DataFrame:

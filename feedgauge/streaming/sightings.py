@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import floor_time, seconds, shift
+from feedgauge.operators.events import FEED, MESSENGER, timed
 from feedgauge.operators.measures import Measures
 
 
@@ -28,20 +29,27 @@ def arrived_within(events: DataFrame, lateness: timedelta) -> DataFrame:
     return events.where(F.col("time").between(shift("arrived_at", -lateness), shift("arrived_at", lateness)))
 
 
-def with_counters(events: DataFrame, width: timedelta, lateness: timedelta, keys: Sequence[str] = ()) -> DataFrame:
+def with_counters(events: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:
     """The events with their `bucket`, plus one row with `rows_so_far` for each bucket and user that a batch touches.
 
-    Counters expire `lateness` after their bucket. Spark follows the slower of the two watermarks, so a device whose
-    clock runs ahead cannot expire them early.
+    Counters expire `lateness` after their bucket has ended. Spark follows the slowest of a query's watermarks, so the
+    one on `arrived_at` keeps a device whose clock runs ahead from expiring them early.
     """
+    placed = events.withColumn("bucket", floor_time("time", width))
+    delay = interval(lateness + width)
     counters = (
-        events.withWatermark("time", interval(lateness))
-        .groupBy(F.window("time", interval(width)), *keys, "user_id")
-        .agg(F.count("*").alias("rows_so_far"))
-        .select(F.col("window.start").alias("bucket"), *keys, "user_id", "rows_so_far")
+        timed(placed).withWatermark("bucket", delay).groupBy("bucket", "user_id").agg(F.count("*").alias("rows_so_far"))
     )
-    placed = events.withWatermark("arrived_at", interval(lateness)).withColumn("bucket", floor_time("time", width))
-    return placed.unionByName(counters, allowMissingColumns=True)
+    return placed.withWatermark("arrived_at", delay).unionByName(counters, allowMissingColumns=True)
+
+
+def both_with_counters(feed: DataFrame, messages: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:
+    """`with_counters` for both sources. Each has watermarks of its own, so either stream may run ahead."""
+    feed_rows, message_rows = (
+        with_counters(events, width, lateness).withColumn("source", F.lit(source))
+        for source, events in ((FEED, feed), (MESSENGER, messages))
+    )
+    return feed_rows.unionByName(message_rows, allowMissingColumns=True)
 
 
 def is_first_sighting() -> Column:

@@ -4,9 +4,8 @@ import math
 import random
 from datetime import timedelta
 
-from feedgauge.functions.periods import BUCKET, DAY, HOUR, as_utc
+from feedgauge.functions.periods import BUCKET, DAY, HOUR, MICROSECOND, as_utc
 
-MICROSECOND = timedelta(microseconds=1)
 START = as_utc("2023-12-20")
 EXTREME_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1]
 EDGES = [
@@ -129,7 +128,7 @@ _INCIDENTS = [
     (2, "feed", "2024-01-13 23:40", "2024-01-14 00:20"),
     (3, "feed", "2024-01-15 06:00", "2024-01-15 06:15"),
     (4, "messenger", "2024-01-15 06:29:59.999999", "2024-01-15 06:30"),
-    (5, "messenger", "2024-01-16 10:00", "2024-03-01"),
+    (5, "messenger", "2024-01-16 10:00", "9999-12-31"),
     (6, "messenger", "2024-01-14 01:00", "2024-01-14 00:00"),
     (7, "feed", "2024-01-16 10:30", None),
     (8, "Feed", "2024-01-16 10:30", "2024-01-16 11:00"),

@@ -48,14 +48,14 @@ def test_a_partition_can_be_emptied(store):
 
 
 def test_an_unfinished_revision_is_seen_only_by_its_writer(store):
-    write(store, [("a", 1)], "first/1")
+    write(store, [("a", 1)], "first_1")
     with pytest.raises(InterruptedError), store.revision("second"):
         store.write(REPLACED, frame(store.spark, SCHEMA, [("a", 2)]))
         assert sorted_rows(store.read(REPLACED)) == [("a", 2)]
         assert sorted_rows(Store(store.spark, store.root).read(REPLACED)) == [("a", 1)]
         raise InterruptedError
     assert sorted_rows(store.read(REPLACED)) == [("a", 1)]
-    assert store.holds("first/1") and not store.holds("second")
+    assert store.holds("first_1") and not store.holds("second")
 
 
 def test_an_unwritten_table_is_empty_but_typed(store):

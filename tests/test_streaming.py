@@ -164,6 +164,10 @@ def test_alert_service_sends_each_alert_once_and_never_revises(spark, feed, mess
     late_flood = burst("2024-01-01 10:00", "view", users=900, arrived_at="2024-01-01 10:20")
     feed.add(*late_flood, *burst("2024-01-01 10:21", "view", users=100), (1, "view", "2024-01-09"))
     assert alerts_after_catching_up() == sent
+
+    # The clock is now a week on, so the next batch forgets all the old buckets.
+    feed.add((2, "view", "2024-01-09"))
+    assert alerts_after_catching_up() == sent
     assert Store(spark, output).read(BASELINES).count() == 1
 
 
