@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import BUCKET, Moment, Period, floor_moment, shift, utc_text
+from feedgauge.functions.periods import BUCKET, Moment, Period, closed_buckets, shift, utc_text
 from feedgauge.operators.anomalies import (
     BASELINE,
     CHECK_KEY,
@@ -72,12 +72,29 @@ def run_alerts(
     template: str = ALERT_TEMPLATE,
 ) -> DataFrame:
     """Test the newest bucket of the six metrics, publish a message and a chart per alert, and read them back."""
-    events = combine(as_feed_actions(feed), as_message_actions(messages))
-    slot = floor_moment(as_of, BUCKET)
-    run_id = run_id_at(slot)
-    fired = checkpoint(fired_series(recent_series(events, slot, baseline), sigmas=sigmas))
-    tagged = fired.withColumns({"run_id": F.lit(run_id), "slot": F.lit(slot)})
-    store = Store(feed.sparkSession, output)
+    series = recent_series(combine(as_feed_actions(feed), as_message_actions(messages)), as_of, baseline)
+    return run_alerts_on_series(
+        series, output, as_of, channel, dashboard_url, sigmas=sigmas, baseline=baseline, template=template
+    )
+
+
+def run_alerts_on_series(
+    series: DataFrame,
+    output: str,
+    as_of: Moment,
+    channel: str,
+    dashboard_url: str | None = None,
+    *,
+    sigmas: float = SIGMAS,
+    baseline: timedelta = BASELINE,
+    template: str = ALERT_TEMPLATE,
+) -> DataFrame:
+    """`run_alerts` on series that are already computed, such as the stored bucket metrics. No events are read."""
+    period = closed_buckets(as_of, baseline)
+    run_id = run_id_at(period.end)
+    fired = checkpoint(fired_series(series.where(period.holds("bucket")), sigmas=sigmas))
+    tagged = fired.withColumns({"run_id": F.lit(run_id), "slot": F.lit(period.end)})
+    store = Store(series.sparkSession, output)
     with store.revision():
         replace_run(store, ALERT_RUN, run_id, alert_outputs(tagged, channel, dashboard_url, sigmas, template))
     return published_alerts(store, job=[ALERT_RUN], run_id=[run_id])

@@ -36,14 +36,14 @@ def upsert_feed_users(store: Store, delivery: Delivery, feed: DataFrame) -> None
         return
     # An event is a user's history of length one, so events and stored users merge in a single aggregation.
     day, number = utc_day("time"), F.lit(delivery.number)
-    histories = store.read(FEED_USERS).union(events.select("user_id", day, day, F.lit(1), number, number))
-    merged = histories.groupBy("user_id").agg(
+    histories = events.select("user_id", day, day, F.lit(1), number, number)
+    merged = (
         *(F.min(name).alias(name) for name in ("start_day", "first_delivery")),
         *(F.max(name).alias(name) for name in ("last_day", "last_delivery")),
         *sums("events"),
     )
     with store.revision(batch):
-        store.write(FEED_USERS, merged)
+        store.write(FEED_USERS, store.read(FEED_USERS).union(histories).groupBy("user_id").agg(*merged))
 
 
 def upsert_cohort_activity(store: Store, delivery: Delivery, feed: DataFrame) -> None:
@@ -84,4 +84,5 @@ def _cell_changes(active_days: DataFrame) -> DataFrame:
     new_start = F.least(old_start, F.array_min("added"))
     entered = cells(new_start, "added", 1)
     moved = F.concat(entered, cells(new_start, "known", 1), cells(old_start, "known", -1))
-    return active_days.where("size(added) > 0").select(F.inline(F.when(new_start < old_start, moved).otherwise(entered)))
+    changes = F.when(new_start < old_start, moved).otherwise(entered)
+    return active_days.where("size(added) > 0").select(F.inline(changes))

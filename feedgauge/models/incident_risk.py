@@ -19,7 +19,9 @@ _RECENT_BUCKETS = 3
 _PENALTY = 0.01
 
 
-def incident_classifier(events: DataFrame, labels: DataFrame, scored: Period, history: timedelta = 8 * WEEK) -> DataFrame:
+def incident_classifier(
+    events: DataFrame, labels: DataFrame, scored: Period, history: timedelta = 8 * WEEK
+) -> DataFrame:
     """`(source, bucket, is_incident, score)` for every bucket of `scored`, from a model of the `history` before it.
 
     The features say how far each count lies above or below the same time of day in the previous two weeks, now and

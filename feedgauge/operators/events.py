@@ -42,8 +42,8 @@ def per_source(events: DataFrame, condense: Callable[[DataFrame], DataFrame]) ->
     The optimizer drops the other table from each branch, so nothing is read twice. Each scan is then compiled together
     with its aggregation, and no text is hashed per event, which saves about a third against grouping by `source`.
     """
-    parts = (condense(events.where(F.col("source") == name)).select(F.lit(name).alias("source"), "*") for name in SOURCES)
-    return reduce(DataFrame.union, parts)
+    parts = {source: condense(events.where(F.col("source") == source)) for source in SOURCES}
+    return reduce(DataFrame.union, (part.select(F.lit(source).alias("source"), "*") for source, part in parts.items()))
 
 
 def within(events: DataFrame, period: Period) -> DataFrame:

@@ -20,7 +20,7 @@ def usable_incidents(labels: DataFrame) -> DataFrame:
 
 
 def with_incidents(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair each `(source, bucket)` row once with every incident that overlaps it. Other pairs have a null `incident_id`.
+    """Repeat each `(source, bucket)` row once per incident that overlaps it, and otherwise with a null `incident_id`.
 
     This is a range join on equal keys. An incident is filed in the bins of time that it touches, at the finest width
     that needs few of them, and a bucket looks into its own bin of each width.
@@ -47,7 +47,8 @@ def with_incidents(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_incident_flag(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `is_incident` to distinct `(source, bucket)` rows: whether any incident overlaps the bucket."""
-    return with_incidents(buckets, labels).groupBy(buckets.columns).agg((F.count("incident_id") > 0).alias("is_incident"))
+    is_incident = F.count("incident_id") > 0
+    return with_incidents(buckets, labels).groupBy(buckets.columns).agg(is_incident.alias("is_incident"))
 
 
 def detector_backtest(

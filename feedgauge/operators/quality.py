@@ -33,7 +33,7 @@ def event_quality_audit(events: DataFrame, users: DataFrame) -> DataFrame:
         "unknown_user": F.col("user_id").isNotNull() & F.col("registered").isNull(),
     }
     arrival_day = utc_day(arrived_at).alias("arrival_day")
-    tallies = F.count("*").alias("total_rows"), *(F.count_if(defect).alias(name) for name, defect in row_defects.items())
+    tallies = [F.count_if(holds).alias(name) for name, holds in {"total_rows": F.lit(True), **row_defects}.items()]
     per_user = per_source(events, lambda rows: rows.groupBy(arrival_day, "user_id").agg(*tallies))
     days = (
         per_user.join(users.select("user_id", F.lit(True).alias("registered")), "user_id", "left")

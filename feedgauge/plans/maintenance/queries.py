@@ -88,7 +88,7 @@ def cohort_activity_upsert(
     return store.read(cohort_upserts.COHORT_ACTIVITY)
 
 
-def _deliver(job: Callable[..., None], events: Sequence[DataFrame], output: str | None, cuts: Sequence[Moment]) -> Store:
+def _deliver(job: Callable, events: Sequence[DataFrame], output: str | None, cuts: Sequence[Moment]) -> Store:
     spark = events[0].sparkSession
     store = Store(spark, output_or_scratch(spark, output))
     for delivery in cut_at(cuts):

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task keep a sketch for each of a few weeks' buckets, where by default it would sort all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams hold a state row per active user, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -68,6 +68,8 @@ class Store:
     def read(self, table: Table, **only: Collection[object]) -> DataFrame:
         """The table's current rows; none if it was never written. `only` names the partition values to list."""
         versions = self._visible(table, only, newest_only=not table.accumulates)
+        if self._open_revision and any(version.revision > self._open_revision for version in versions):
+            raise RuntimeError(f"{table.name} has a newer revision: another writer is at work, or the clock went back")
         if not versions:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
             return self.spark.range(1).limit(0).select(*nulls)
@@ -127,7 +129,8 @@ class Store:
         is_visible = cache(lambda revision: revision == self._open_revision or self._files.exists(_marker(revision)))
         found = []
         for _, versions in groupby(sorted(self._list(table, only), reverse=True), lambda version: version.partition):
-            found += islice((version for version in versions if is_visible(version.revision)), 1 if newest_only else None)
+            visible = (version for version in versions if is_visible(version.revision))
+            found += islice(visible, 1) if newest_only else visible
         return found
 
     def _list(self, table: Table, only: dict[str, Collection[object]]) -> list[_Version]:

@@ -76,7 +76,7 @@ def conform(rows: DataFrame, schema: Schema, table: str, optional: Collection[st
         elif (converted := _convert(name, kind, wanted)) is None:
             problems.append(f"column {name} is {kind}, not {wanted}")
         else:
-            columns.append(converted.alias(name))
+            columns.append(converted)
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return rows.select(columns)
@@ -105,7 +105,7 @@ def _convert(name: str, kind: str, wanted: str) -> Column | None:
     if kind == wanted:
         return F.col(name)
     if kind == "void" or kind in _WIDENS_FROM.get(wanted, ()):
-        return F.col(name).cast(wanted)
+        return F.col(name).cast(wanted).alias(name)
     if (kind, wanted) == ("timestamp_ntz", "timestamp"):
-        return from_utc_text(F.col(name).cast("string"))
+        return from_utc_text(F.col(name).cast("string")).alias(name)
     return None

@@ -132,7 +132,8 @@ def test_joint_anomaly_score(spark, folder, points):
 
 
 def test_joint_score_needs_two_training_buckets(spark):
-    feed = feed_frame(spark, [(1, "view", time) for time in ("2024-01-01 05:00", "2024-01-09 05:00", "2024-01-09 06:00")])
+    times = ("2024-01-01 05:00", "2024-01-09 05:00", "2024-01-09 06:00")
+    feed = feed_frame(spark, [(1, "view", time) for time in times])
     assert sorted_rows(joint_anomaly_score(combine(feed), "2024-01-09")) == [
         (at("2024-01-09 05:00"), 1, None, False),
         (at("2024-01-09 06:00"), 0, None, False),

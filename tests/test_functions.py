@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.functions import numbers, periods
+from feedgauge.functions import periods
+from feedgauge.functions.numbers import (
+    deviation_pct,
+    format_fixed,
+    format_percent,
+    format_plain,
+    ratio,
+    round_half_even,
+)
 from feedgauge.functions.periods import as_utc
 from feedgauge.functions.templates import render
 from feedgauge.sinks.publications import due_time_of, run_id_at, run_id_of
@@ -28,8 +36,8 @@ def evaluate(spark, kind, values, *expressions):
 
 
 def test_calendar_is_utc(spark):
-    day = periods.utc_day("x")
-    results = evaluate(spark, "timestamp", TIMES, day, periods.week_of(day), periods.floor_time("x"), periods.slot_of_day("x"))
+    day, floored, slot = periods.utc_day("x"), periods.floor_time("x"), periods.slot_of_day("x")
+    results = evaluate(spark, "timestamp", TIMES, day, periods.week_of(day), floored, slot)
     for time, result in zip(map(at, TIMES), results, strict=True):
         bucket = time.replace(minute=time.minute // 15 * 15, second=0, microsecond=0)
         monday = time.date() - timedelta(days=time.weekday())
@@ -51,17 +59,23 @@ def test_periods_leave_out_what_is_still_open():
 
 def test_ratios_are_rounded_like_numpy_and_printed_like_python(spark):
     values = [likes / views for likes in range(120) for views in range(1, 81)] + [0.5075, 0.205, 0.215, 12345678.9]
-    results = evaluate(spark, "double", values, numbers.round_half_even("x", 3), numbers.format_fixed("x"), numbers.format_percent("x"))
+    results = evaluate(spark, "double", values, round_half_even("x", 3), format_fixed("x"), format_percent("x"))
     assert results == [(np.round(value, 3), f"{value:.2f}", f"{value:.0%}") for value in values]
 
 
 def test_plain_numbers_have_no_exponent_or_padding(spark):
-    results = evaluate(spark, "double", [2.0, 1.83, 0.001, 3e10, None], numbers.format_plain("x"), numbers.format_plain("x", 1))
-    assert results == [("2", "2.0"), ("1.83", "1.83"), ("0.001", "0.001"), ("30000000000", "30000000000.0"), (None, None)]
+    results = evaluate(spark, "double", [2.0, 1.83, 0.001, 3e10, None], format_plain("x"), format_plain("x", 1))
+    assert results == [
+        ("2", "2.0"),
+        ("1.83", "1.83"),
+        ("0.001", "0.001"),
+        ("30000000000", "30000000000.0"),
+        (None, None),
+    ]
 
 
 def test_undefined_ratios_are_null(spark):
-    assert evaluate(spark, "bigint", [0], numbers.ratio(F.lit(1), "x"), numbers.deviation_pct("x", "x")) == [(None, None)]
+    assert evaluate(spark, "bigint", [0], ratio(F.lit(1), "x"), deviation_pct("x", "x")) == [(None, None)]
 
 
 def test_template_shows_null_fields(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from feedgauge.jobs import archive, cohort_upserts, metric_upserts
+from feedgauge.jobs.alerts import run_alerts, run_alerts_on_series
 from feedgauge.jobs.deliveries import cut_at
 from feedgauge.jobs.loading import FEED_EXPORT, load_lines
 from feedgauge.operators.daily import feed_daily_metrics
@@ -12,7 +13,7 @@ from feedgauge.plans.catalog import sql_definitions
 from feedgauge.plans.defaults import DAILY_CUTS, QUARTER_HOUR_CUTS, event_tables
 from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import EXPORT_LINES
-from tests.building import frame, write_tables
+from tests.building import burst, feed_frame, frame, message_frame, steady_traffic, write_tables
 from tests.comparing import assert_matches_sql, rows_of, sorted_rows
 from tests.crashing import crash_after_writes
 
@@ -78,6 +79,14 @@ def test_untouched_months_are_not_rewritten(spark, folder, output):
     assert sorted(revisions) == ["month=2023-12", "month=2024-01", "month=2024-01"]
 
 
+def test_alerts_from_stored_buckets_equal_those_from_events(spark, output):
+    feed = feed_frame(spark, steady_traffic("2024-01-14", 250, "view") + burst("2024-01-16 10:31", "view"))
+    store, run = Store(spark, output), (output, "2024-01-16 10:45", "on-call")
+    metric_upserts.upsert_bucket_metrics(store, *cut_at([]), feed, message_frame(spark))
+    from_events = sorted_rows(run_alerts(feed, message_frame(spark), *run))
+    assert sorted_rows(run_alerts_on_series(metric_upserts.BUCKET_METRICS.read(store), *run)) == from_events != []
+
+
 def test_archive_keeps_every_row_and_lets_jobs_skip_other_days(spark, folder, output):
     store, (feed, messages) = Store(spark, output), event_tables(spark, folder)
     archive.archive_delivery(store, *cut_at([]), feed, messages)

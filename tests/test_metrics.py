@@ -119,7 +119,8 @@ def test_a_returning_user_is_in_no_new_cohort(feed):
 
 def test_cohorts_may_reach_far_back(spark):
     days = [date(2023, 9, 1) + timedelta(days=offset) for offset in (0, 1, 62, 63, 64, 65, 127, 128, 137)]
-    feed = feed_frame(spark, [(1, "view", str(day)) for day in days] + [(2, "view", "2020-01-01"), (2, "view", "2023-12-01")])
+    veteran = [(2, "view", "2020-01-01"), (2, "view", "2023-12-01")]
+    feed = feed_frame(spark, [(1, "view", str(day)) for day in days] + veteran)
     assert rows_of(retention.cohort_activity(feed, AS_OF, cohorts=200)) == [(days[0], day, 1) for day in days]
 
 

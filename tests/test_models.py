@@ -17,7 +17,7 @@ from feedgauge.plans.estimates import queries
 from feedgauge.sources.schemas import INCIDENT_LABELS
 from feedgauge.sources.tables import Tables
 from tests.building import feed_frame, frame
-from tests.comparing import at, records
+from tests.comparing import at, records, rows_of
 
 CUT_OFF = "2024-01-09"
 
@@ -47,7 +47,8 @@ def return_chances(spark, sample_folder):
 
 
 def test_forecast_beats_repeating_last_week(spark, sample_folder, forecast):
-    last_week = table(count_series(fill_buckets(bucket_counts(all_events(spark, sample_folder)), whole_days(CUT_OFF, 7))))
+    counts = bucket_counts(all_events(spark, sample_folder))
+    last_week = table(count_series(fill_buckets(counts, whole_days(CUT_OFF, 7))))
     assert len(forecast) == 5 * 672
     assert ((0 <= forecast.lower) & (forecast.lower <= forecast.forecast) & (forecast.forecast <= forecast.upper)).all()
     for _, series in forecast.assign(naive=last_week.value).groupby(["source", "metric"]):
@@ -122,8 +123,8 @@ def test_impact_recovers_a_planted_outage_and_flood(spark):
         (3, "feed", start + 600 * BUCKET, None),
     ]
     estimate = incident_impact_estimate(combine(feed_frame(spark, rows)), frame(spark, INCIDENT_LABELS, labels))
-    found = {(row["incident_id"], row["metric"]): (round(row["impact"]), row["is_significant"]) for row in records(estimate)}
-    assert found == {
+    found = rows_of(estimate.select("incident_id", "metric", F.round("impact"), "is_significant"))
+    assert {row[:2]: row[2:] for row in found} == {
         (1, "active_users"): (-80, True),
         (1, "views"): (-80, True),
         (1, "likes"): (0, False),

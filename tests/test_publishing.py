@@ -43,7 +43,8 @@ def test_feed_report_retry_and_rerun(spark, feed, output, store):
     assert runs_in(store, OUTBOX) == [("feed_report", "2024-01-15_10-58-00", 1)]
 
     run_feed_report(feed, output, "2024-01-16 10:58", "team")
-    assert sorted_rows(store.read(OUTBOX).select("channel", "message_key")) == [("team", "2024-01-14"), ("team", "2024-01-15")]
+    sent = sorted_rows(store.read(OUTBOX).select("channel", "message_key"))
+    assert sent == [("team", "2024-01-14"), ("team", "2024-01-15")]
 
     assert run_feed_report(feed_frame(spark), output, "2024-01-16 10:58", "team").isEmpty()
     assert runs_in(store, OUTBOX) == [("feed_report", "2024-01-15_10-58-00", 1)]
@@ -65,10 +66,11 @@ def test_app_report_retry_with_display_names(feed, messages, output):
 
 
 def test_bad_input_stops_a_job_before_it_writes(feed, messages, output):
+    times_as_text = messages.withColumn("time", messages.time.cast("string"))
     for job in (
         lambda: run_feed_report(feed.drop("action"), output, "2024-01-16", "team"),
         lambda: run_app_report(feed, messages.drop("receiver_id"), output, "2024-01-16"),
-        lambda: run_alerts(feed, messages.withColumn("time", messages.time.cast("string")), output, "2024-01-16", "team"),
+        lambda: run_alerts(feed, times_as_text, output, "2024-01-16", "team"),
     ):
         with pytest.raises(SchemaError):
             job()
@@ -93,10 +95,14 @@ def test_alert_run_with_one_silent_source_then_an_empty_rerun(spark, feed, outpu
 
 def test_catch_up_fills_only_missed_runs_and_only_once(spark, feed, messages, output, store):
     run_alerts(feed, messages, output, "2024-01-16 10:45", "on-call", LINK)
-    log = [(1, "alert_run", *["2024-01-16 10:45"] * 2, "success"), (2, "alert_run", *["2024-01-16 11:30"] * 2, "failed")]
+    log = [
+        (1, "alert_run", "2024-01-16 10:45", "2024-01-16 10:46", "success"),
+        (2, "alert_run", "2024-01-16 11:30", "2024-01-16 11:31", "failed"),
+    ]
     for _ in range(2):
         caught_up = catch_up_alerts(feed, messages, frame(spark, JOB_RUNS, log), output, "late", LINK)
-        assert sorted_rows(caught_up.select("slot", "source", "dashboard_url")) == [(at("2024-01-16 11:15"), "messenger", None)] * 2
+        alerts = sorted_rows(caught_up.select("slot", "source", "dashboard_url"))
+        assert alerts == [(at("2024-01-16 11:15"), "messenger", None)] * 2
     assert sorted_rows(store.read(OUTBOX).groupBy("run_id", "channel").count()) == [
         ("2024-01-16_10-45-00", "on-call", 2),
         ("2024-01-16_11-15-00", "late", 2),

@@ -47,11 +47,10 @@ def test_bucket_audiences(spark, folder, events):
 def test_large_audiences_leave_the_window_after_exactly_one_day(spark):
     # 200,000 users in the first bucket, then one other user 23:45 and 24:00 hours later.
     seconds = F.when(F.col("id") == 0, 85_500).when(F.col("id") == 1, 86_400).otherwise(0) + 7200
-    feed = spark.range(200_002).select(
-        F.greatest("id", F.lit(1)).alias("user_id"), F.lit("view").alias("action"), F.timestamp_seconds(seconds).alias("time")
-    )
+    feed = spark.range(200_002).select(F.greatest("id", F.lit(1)), F.lit("view"), F.timestamp_seconds(seconds))
+    estimates = sketches.approx_bucket_audiences(combine(feed.toDF("user_id", "action", "time")))
     many = pytest.approx(200_000, rel=0.03)
-    assert [row[3:] for row in sorted_rows(sketches.approx_bucket_audiences(combine(feed)))] == [(many, many), (1, many), (1, 1)]
+    assert [row[3:] for row in sorted_rows(estimates)] == [(many, many), (1, many), (1, 1)]
 
 
 def test_weekly_reach_from_stored_sketches(spark, folder, events):

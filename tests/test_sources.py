@@ -42,11 +42,12 @@ MESSAGE_CASES = {
     f' {{ {TIME_KEY} ,\n"reciever_id": null, "receiver_id": -9223372036854775808 }} ': (None, -(2**63)),
     f'{{"USER_ID":7,"client":{{"user_id":"x","a":1,"a":2}},"seal":5,{TIME_KEY}}}': (None, None),
     f'{{"user\\u005fid":7,"user_id":7,{TIME_KEY}}}': (7, None),
-    **dict.fromkeys([None, "", "null", "7", '"{}"', "[{}]", "{", "{'user_id':7}", '{"a":NaN}', '{"a":07}'], "bad_shape"),
+    **dict.fromkeys([None, "", "null", "7", '"{}"', "[{}]", "{"], "bad_shape"),
+    **dict.fromkeys(["{'user_id':7}", '{"a":NaN}', '{"a":07}', '{"a":1,}', '{"a":"\\q"}'], "bad_shape"),
     **{f"{{{TIME_KEY}}}{rest}": "bad_shape" for rest in (" x", "}", "]", ",", ",{}", "{}", ',{"seal":"0"}]')},
     **{
         f'{{"user_id":{user},{TIME_KEY}}}': "bad_id"
-        for user in ('"7"', '""', "7.0", "7e0", "true", "[7]", "{}", "9223372036854775808")
+        for user in ('"7"', '""', "7.0", "7e0", "true", "[7]", "{}", '{"a":1,"a":2}', "9223372036854775808")
     },
     f'{{"reciever_id":"8","receiver_id":8,{TIME_KEY}}}': "bad_id",
     '{"user_id":"x"}': "bad_id",
@@ -69,7 +70,8 @@ def test_narrow_ids_are_widened_and_zoneless_times_read_as_utc(spark):
 
 
 def test_all_schema_problems_are_reported_at_once(spark):
-    with pytest.raises(SchemaError, match="user_id is double, not bigint; column action is missing; column time is string"):
+    problems = "user_id is double, not bigint; column action is missing; column time is string"
+    with pytest.raises(SchemaError, match=problems):
         as_feed_actions(spark.sql("SELECT 7D AS user_id, 'today' AS time"))
 
 

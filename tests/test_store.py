@@ -20,7 +20,7 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "odd [name] {here} 100%"))
 
 
-def write(store, rows, batch=""):
+def write(store, rows, batch="unnamed"):
     with store.revision(batch):
         for table in (REPLACED, ADDED):
             store.write(table, frame(store.spark, SCHEMA, rows))
@@ -58,6 +58,12 @@ def test_an_unfinished_revision_is_seen_only_by_its_writer(store):
     assert store.holds("first_1") and not store.holds("second")
 
 
+def test_a_merge_that_would_be_hidden_by_a_newer_revision_fails(store):
+    with pytest.raises(RuntimeError, match="newer revision"), store.revision():
+        write(Store(store.spark, store.root), [("a", 1)])
+        store.read(REPLACED)
+
+
 def test_an_unwritten_table_is_empty_but_typed(store):
     assert (store.read(ADDED).dtypes, store.read(ADDED).count()) == (list(SCHEMA.items()), 0)
 

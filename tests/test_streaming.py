@@ -138,7 +138,8 @@ def test_streamed_verdicts_equal_the_batch_ones(spark, feed, messages, output):
     for rows in (first, [*second, (1, "view", "2024-01-02 09:00")]):
         feed.add(*rows)
         wait_for(closed_buckets.start_verdicts(feed.stream, messages.stream, output))
-    expected = rows_of(rolling_anomalies(alert_series(bucket_counts(combine(feed_frame(spark, first + second))))).drop("std"))
+    series = alert_series(bucket_counts(combine(feed_frame(spark, first + second))))
+    expected = rows_of(rolling_anomalies(series).drop("std"))
     assert any(verdict[-1] for verdict in expected)
     assert_same_rows(rows_of(closed_buckets.read_verdicts(spark, output)), expected)
 
@@ -148,7 +149,7 @@ def test_alert_service_sends_each_alert_once_and_never_revises(spark, feed, mess
 
     def alerts_after_catching_up():
         wait_for(service.start(feed.stream, messages.stream))
-        return [(row["metric"], row["bucket"], row["value"], row["chart_points"]) for row in records(service.alerts(spark))]
+        return sorted_rows(service.alerts(spark).select("metric", "bucket", "value", "chart_points"))
 
     feed.add(*steady_traffic("2024-01-01", 40, "view"), *burst("2024-01-01 10:00", "view", users=20))
     assert alerts_after_catching_up() == []
