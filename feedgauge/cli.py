@@ -80,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     command("app-report", _app_report, *batch, "--as-of").add_argument(
         "--display-name", nargs=2, action="append", default=[], metavar=("SERIES", "NAME"), help="rename a series"
     )
-    command("alert-run", _alert_run, *batch, "--as-of", *addressed)
+    command("alert-run", _alert_run, *batch, "--as-of", *addressed).add_argument(
+        "--stored", action="store_true", help="test the bucket metrics delivered to --output and read no events"
+    )
     command("alert-catch-up", _alert_catch_up, *batch, *addressed)
     command("alert-rules", _alert_rules, *batch)
     command("alert-service", _alert_service, *folders, *addressed, *pace)
@@ -118,9 +120,12 @@ def _app_report(spark: SparkSession, args: Arguments) -> None:
 
 def _alert_run(spark: SparkSession, args: Arguments) -> None:
     """Test the newest bucket of the six metrics and publish the alerts."""
-    published = alerts.run_alerts(
-        *_events(spark, args), args.output, _as_of(args), args.channel, args.dashboard_url, sigmas=args.sigmas
-    )
+    run = args.output, _as_of(args), args.channel, args.dashboard_url
+    if args.stored:
+        series = metric_upserts.stored_series(Store(spark, args.output))
+        published = alerts.run_alerts_on_series(series, *run, sigmas=args.sigmas)
+    else:
+        published = alerts.run_alerts(*_events(spark, args), *run, sigmas=args.sigmas)
     _show(published.select("message_key", "text"))
 
 

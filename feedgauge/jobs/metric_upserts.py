@@ -1,8 +1,8 @@
 """Keep stored daily and 15-minute metrics right as new and late events are delivered.
 
-Distinct users cannot be added up across deliveries. So each delivery is reduced to one row per period and user, and
-those parts are kept by day. The periods that a delivery touches are then recounted from their parts; no event is read
-twice, and the parts of other days are not read at all.
+A delivery's counts are simply added to the stored ones. Its distinct users are added too, less those whom earlier
+deliveries already brought to the same period. To find those, each delivery is kept as one row per period and member,
+partitioned by day. No event is read twice, and only the members of the touched days are looked at.
 """
 
 from pyspark.sql import DataFrame
@@ -12,99 +12,75 @@ from feedgauge.functions.periods import utc_day
 from feedgauge.jobs.deliveries import Delivery
 from feedgauge.operators.daily import MESSENGER_METRICS
 from feedgauge.operators.events import combine, timed
-from feedgauge.operators.measures import APP_BUCKET, FEED_DAILY, MESSENGER_DAILY, sums
+from feedgauge.operators.measures import APP_BUCKET, FEED_DAILY, MESSENGER_DAILY
 from feedgauge.operators.series import alert_series, user_bucket_counts
 from feedgauge.sinks.metric_tables import MetricTable
 from feedgauge.sinks.store import Store, Table
 from feedgauge.sources.schemas import as_feed_actions, as_message_actions
 
-_AUDIENCES = (*FEED_DAILY.distinct, *MESSENGER_DAILY.distinct)
-_DAILY_COUNTS = (*FEED_DAILY.counts, *MESSENGER_DAILY.counts)
-
 DAILY_METRICS = MetricTable(
-    "daily_metrics", {"day": "date"}, dict.fromkeys([*FEED_DAILY.names, *MESSENGER_METRICS, "last_delivery"], "bigint")
-)
-DAILY_PARTS = Table(
-    "daily_metrics_parts",
-    {"day": "date", "audience": "string", **dict.fromkeys(["member", *_DAILY_COUNTS, "delivery"], "bigint")},
-    ("day",),
-    accumulates=True,
+    "daily_metrics",
+    key={"day": "date"},
+    values=dict.fromkeys([*FEED_DAILY.names, *MESSENGER_METRICS, "last_delivery"], "bigint"),
 )
 BUCKET_METRICS = MetricTable(
     "bucket_metrics",
-    {"source": "string", "metric": "string", "bucket": "timestamp"},
-    {"value": "double", "first_delivery": "bigint", "last_delivery": "bigint"},
-)
-BUCKET_PARTS = Table(
-    "bucket_metrics_parts",
-    {
-        "day": "date",
-        "source": "string",
-        "bucket": "timestamp",
-        **dict.fromkeys(["user_id", *APP_BUCKET.counts, "delivery"], "bigint"),
-    },
-    ("day",),
-    sort_by=("source", "bucket"),
-    accumulates=True,
+    key={"source": "string", "bucket": "timestamp"},
+    values=dict.fromkeys([*APP_BUCKET.names, "first_delivery", "last_delivery"], "bigint"),
 )
 
 
 def upsert_daily_metrics(store: Store, delivery: Delivery, feed: DataFrame, messages: DataFrame) -> None:
     """Merge a delivery into `DAILY_METRICS`."""
-    parts = _daily_parts(delivery.rows_of(as_feed_actions(feed)), delivery.rows_of(as_message_actions(messages)))
-    batch = delivery.batch_for(DAILY_METRICS.name)
-    if store.holds(batch):
-        return
-    with store.revision(batch):
-        store.write(DAILY_PARTS, parts.withColumn("delivery", F.lit(delivery.number)))
-        days = store.touched(DAILY_PARTS)
-        recounted = (
-            store.read(DAILY_PARTS, day=days)
-            .groupBy("day", "audience", "member")
-            .agg(*sums(*_DAILY_COUNTS), F.max("delivery").alias("delivery"))
-            .groupBy("day")
-            .agg(
-                *(F.count(F.when(F.col("audience") == name, F.col("member"))).alias(name) for name in _AUDIENCES),
-                *sums(*_DAILY_COUNTS),
-                F.max("delivery").alias("last_delivery"),
-            )
-        )
-        DAILY_METRICS.upsert(store, recounted, days)
+    feed, messages = (
+        timed(delivery.rows_of(events)).withColumn("day", utc_day("time"))
+        for events in (as_feed_actions(feed), as_message_actions(messages))
+    )
+    readers = feed.groupBy("day", "user_id").agg(*FEED_DAILY.row_counts())
+    senders = messages.groupBy("day", "user_id").agg(*MESSENGER_DAILY.row_counts())
+    receivers = messages.select("day", F.col("receiver_id").alias("user_id")).distinct()
+    members = (
+        readers.withColumn("audience", F.lit("dau"))
+        .unionByName(senders.withColumn("audience", F.lit("message_senders")), allowMissingColumns=True)
+        .unionByName(receivers.withColumn("audience", F.lit("message_receivers")), allowMissingColumns=True)
+    )
+    _merge(store, delivery, DAILY_METRICS, members, [*FEED_DAILY.distinct, *MESSENGER_DAILY.distinct])
 
 
 def upsert_bucket_metrics(store: Store, delivery: Delivery, feed: DataFrame, messages: DataFrame) -> None:
-    """Merge a delivery into `BUCKET_METRICS`, whose rows any detector can read as its series."""
+    """Merge a delivery into `BUCKET_METRICS`."""
     events = delivery.rows_of(combine(as_feed_actions(feed), as_message_actions(messages)))
-    batch = delivery.batch_for(BUCKET_METRICS.name)
-    if store.holds(batch):
-        return
-    with store.revision(batch):
-        tags = {"day": utc_day("bucket"), "delivery": F.lit(delivery.number)}
-        store.write(BUCKET_PARTS, user_bucket_counts(events).withColumns(tags))
-        days = store.touched(BUCKET_PARTS)
-        parts = store.read(BUCKET_PARTS, day=days)
-        touched = parts.where(F.col("delivery") == delivery.number).select("source", "bucket").distinct()
-        recounted = (
-            parts.join(touched, ["source", "bucket"], "left_semi")
-            .groupBy("source", "bucket")
-            .agg(
-                F.count_distinct("user_id").alias("active_users"),
-                *sums(*APP_BUCKET.counts),
-                F.min("delivery").alias("first_delivery"),
-                F.max("delivery").alias("last_delivery"),
-            )
-        )
-        BUCKET_METRICS.upsert(store, alert_series(recounted), days)
+    members = user_bucket_counts(events).withColumns({"day": utc_day("bucket"), "audience": F.lit("active_users")})
+    _merge(store, delivery, BUCKET_METRICS, members, list(APP_BUCKET.distinct))
 
 
-def _daily_parts(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per day, audience and member of it, with the member's views, likes or messages."""
+def stored_series(store: Store) -> DataFrame:
+    """`BUCKET_METRICS` as the six alert series, which any detector can read in place of the events."""
+    series = alert_series(BUCKET_METRICS.read(store))
+    return series.select("source", "metric", "bucket", "value", "first_delivery", "last_delivery")
 
-    def per_member(events: DataFrame, audience: str, member: str):
-        keys = utc_day("time").alias("day"), F.lit(audience).alias("audience"), F.col(member).alias("member")
-        return timed(events).groupBy(*keys)
 
-    readers = per_member(feed, "dau", "user_id").agg(*FEED_DAILY.row_counts())
-    senders = per_member(messages, "message_senders", "user_id").agg(*MESSENGER_DAILY.row_counts())
-    receivers = per_member(messages, "message_receivers", "receiver_id").agg(F.lit(0).alias("messages_sent"))
-    return readers.unionByName(senders.union(receivers), allowMissingColumns=True).fillna(0, list(_DAILY_COUNTS))
+def _merge(store: Store, delivery: Delivery, metrics: MetricTable, members: DataFrame, audiences: list[str]) -> None:
+    """Add `members` to the metrics. Each row is one `user_id` in one period and `audience`, with their counts."""
+    batch = delivery.batch_for(metrics.name)
+    if store.holds(batch):
+        return
+    membership = [*metrics.key, "audience", "user_id"]
+    kept = Table(f"{metrics.name}_members", dict(members.dtypes), ("day",), accumulates=True)
+    with store.revision(batch):
+        store.write(kept, members)
+        # Read back, the delivery has a known size. If that is small, Spark probes the earlier members without
+        # shuffling them.
+        delivered, days = store.written(kept), store.touched(kept)
+        earlier = Store(store.spark, store.root).read(kept, day=days).select(membership)
+        repeated = earlier.join(delivered, membership, "left_semi").distinct()
+        signed = delivered.withColumn("sign", F.col("user_id").isNotNull().cast("long")).unionByName(
+            repeated.withColumn("sign", F.lit(-1)), allowMissingColumns=True
+        )
+        changes = signed.withColumns(
+            {
+                **{name: F.when(F.col("audience") == name, F.col("sign")) for name in audiences},
+                **dict.fromkeys(["first_delivery", "last_delivery"], F.lit(delivery.number)),
+            }
+        )
+        metrics.add(store, changes.fillna(0), days, first_delivery=F.min, last_delivery=F.max)

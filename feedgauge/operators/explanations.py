@@ -126,23 +126,23 @@ def _slice_shares(by_segment: DataFrame, dimensions: Sequence[str]) -> DataFrame
         F.col("n") * _own_count("now") - _own_count("total")
     )
     traffic = F.when(is_rate, F.col("total_views")).otherwise(_own_count("total"))
-    subsets = [[*_ALERT, *used] for size in range(len(dimensions) + 1) for used in combinations(dimensions, size)]
-    slices = (
-        by_segment.select(*_ALERT, *dimensions, excess.alias("excess"), traffic.alias("traffic"))
-        .groupingSets(subsets, *_ALERT, *dimensions)
+    wholes = {f"whole_{name}": F.sum(name).over(alert) for name in ("excess", "traffic")}
+    subsets = [list(used) for size in range(len(dimensions) + 1) for used in combinations(dimensions, size)]
+    values = (F.when(F.array_contains("used", name), F.col(name)).alias(name) for name in dimensions)
+    everybody = F.size("used") == 0
+    # Unlike a cube, exploding keeps each alert's rows in their partition, so the whole search needs no more shuffles.
+    return (
+        by_segment.withColumns({"excess": excess, "traffic": traffic})
+        .withColumns(wholes)
+        .withColumn("used", F.explode(F.lit(subsets)))
+        .groupBy(*_ALERT, *wholes, "used", *values)
         .agg(*sums("excess", "traffic"))
-    )
-    used = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in dimensions)))
-    everybody = F.size(used) == 0
-
-    def part_of_whole(name: str) -> Column:
-        return F.when(everybody, 1.0).otherwise(ratio(name, F.max(F.when(everybody, F.col(name))).over(alert)))
-
-    return slices.select(
-        *_ALERT,
-        *dimensions,
-        F.size(used).alias("depth"),
-        F.when(everybody, "none").otherwise(F.array_join(used, ",")).alias("sliced_by"),
-        part_of_whole("excess").alias("share"),
-        part_of_whole("traffic").alias("usual_share"),
+        .select(
+            *_ALERT,
+            *dimensions,
+            F.size("used").alias("depth"),
+            F.when(everybody, "none").otherwise(F.array_join("used", ",")).alias("sliced_by"),
+            F.when(everybody, 1.0).otherwise(ratio("excess", "whole_excess")).alias("share"),
+            ratio("traffic", "whole_traffic").alias("usual_share"),
+        )
     )

@@ -69,7 +69,7 @@ def bucket_metrics_upsert(
 ) -> DataFrame:
     """Maintain the table of the six 15-minute series."""
     store = _deliver(metric_upserts.upsert_bucket_metrics, event_tables(spark, folder), output, cuts)
-    return metric_upserts.BUCKET_METRICS.read(store)
+    return metric_upserts.stored_series(store)
 
 
 def first_seen_day_upsert(

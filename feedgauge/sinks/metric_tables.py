@@ -4,7 +4,7 @@ Such a table has a few rows per day, so it is partitioned by month. A merge rewr
 and carries their other rows over as they are.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +47,9 @@ class MetricTable:
         """Insert `rows`, which lie on `days`, in place of any stored rows with the same key."""
         self._merge(store, rows, days, [F.max_by(name, "is_new").alias(name) for name in self.values])
 
-    def add(self, store: Store, changes: DataFrame, days: Collection[str]) -> None:
-        """Add `changes`, which lie on `days`, to the stored values of their keys."""
-        self._merge(store, changes, days, [F.sum(name).alias(name) for name in self.values])
+    def add(self, store: Store, changes: DataFrame, days: Collection[str], **merge_by: Callable[[str], Column]) -> None:
+        """Add `changes`, which lie on `days`, to the stored values. `merge_by` gives a value another aggregate."""
+        self._merge(store, changes, days, [merge_by.get(name, F.sum)(name).alias(name) for name in self.values])
 
     def _merge(self, store: Store, rows: DataFrame, days: Collection[str], merged: list[Column]) -> None:
         columns = [*self.key, *self.values]

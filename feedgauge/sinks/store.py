@@ -70,11 +70,7 @@ class Store:
         versions = self._visible(table, only, newest_only=not table.accumulates)
         if self._open_revision and any(version.revision > self._open_revision for version in versions):
             raise RuntimeError(f"{table.name} has a newer revision: another writer is at work, or the clock went back")
-        if not versions:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
-            return self.spark.range(1).limit(0).select(*nulls)
-        reader = self.spark.read.schema(ddl(table.schema)).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(escape_glob(version.folder) for version in versions)).select(*table.schema)
+        return self._load(table, versions)
 
     def holds(self, batch: str) -> bool:
         """Whether a finished revision has applied this batch of input."""
@@ -113,10 +109,13 @@ class Store:
         """Make the open revision replace a partition even if `write` had no rows for it."""
         self._files.make_folder(self._new_folder(table, partition))
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that the open revision has written."""
+        return self._load(table, self._own(table))
+
     def touched(self, table: Table) -> list[str]:
         """The values of the table's last partition column that the open revision has written."""
-        mine = (version for version in self._list(table, {}) if version.revision == self._revision_id())
-        return sorted({version.partition.rpartition("=")[2] for version in mine})
+        return sorted({version.partition.rpartition("=")[2] for version in self._own(table)})
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished revisions that later ones have replaced, for a retention policy to expire."""
@@ -124,6 +123,16 @@ class Store:
         current = self._visible(table, {}, newest_only=not table.accumulates)
         return sorted(version.folder for version in set(finished) - set(current))
 
+    def _load(self, table: Table, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
+            return self.spark.range(1).limit(0).select(*nulls)
+        reader = self.spark.read.schema(ddl(table.schema)).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*(escape_glob(version.folder) for version in versions)).select(*table.schema)
+
+    def _own(self, table: Table) -> list[_Version]:
+        return self._list(table, {_REVISION: [self._revision_id()]})
+
     def _visible(self, table: Table, only: dict[str, Collection[object]], newest_only: bool) -> list[_Version]:
         """Markers are looked up from the newest revision down, so old revisions cost a read nothing but their names."""
         is_visible = cache(lambda revision: revision == self._open_revision or self._files.exists(_marker(revision)))

@@ -37,7 +37,7 @@ JOBS = {
         metric_upserts.upsert_bucket_metrics,
         True,
         QUARTER_HOUR_CUTS,
-        metric_upserts.BUCKET_METRICS.read,
+        metric_upserts.stored_series,
     ),
     "first_seen_day_upsert": (
         cohort_upserts.upsert_feed_users,
@@ -84,7 +84,7 @@ def test_alerts_from_stored_buckets_equal_those_from_events(spark, output):
     store, run = Store(spark, output), (output, "2024-01-16 10:45", "on-call")
     metric_upserts.upsert_bucket_metrics(store, *cut_at([]), feed, message_frame(spark))
     from_events = sorted_rows(run_alerts(feed, message_frame(spark), *run))
-    assert sorted_rows(run_alerts_on_series(metric_upserts.BUCKET_METRICS.read(store), *run)) == from_events != []
+    assert sorted_rows(run_alerts_on_series(metric_upserts.stored_series(store), *run)) == from_events != []
 
 
 def test_archive_keeps_every_row_and_lets_jobs_skip_other_days(spark, folder, output):
