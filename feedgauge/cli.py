@@ -19,7 +19,7 @@ from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.tables import Tables
 from feedgauge.streaming import closed_buckets, inbox, ingest, live_metrics, new_users
-from feedgauge.streaming.alert_service import AlertService
+from feedgauge.streaming.alert_service import start_alert_service
 from feedgauge.streaming.runner import wait_for
 
 Arguments = argparse.Namespace
@@ -120,21 +120,19 @@ def _app_report(spark: SparkSession, args: Arguments) -> None:
 
 def _alert_run(spark: SparkSession, args: Arguments) -> None:
     """Test the newest bucket of the six metrics and publish the alerts."""
-    run = args.output, _as_of(args), args.channel, args.dashboard_url
+    run = args.output, _as_of(args), _alert_settings(args)
     if args.stored:
         series = metric_upserts.stored_series(Store(spark, args.output))
-        published = alerts.run_alerts_on_series(series, *run, sigmas=args.sigmas)
+        published = alerts.run_alerts_on_series(series, *run)
     else:
-        published = alerts.run_alerts(*_events(spark, args), *run, sigmas=args.sigmas)
+        published = alerts.run_alerts(*_events(spark, args), *run)
     _show(published.select("message_key", "text"))
 
 
 def _alert_catch_up(spark: SparkSession, args: Arguments) -> None:
     """Publish the alerts of the runs that the scheduler's log shows as missed."""
     job_runs = Tables(spark, args.input).job_runs()
-    published = alerts.catch_up_alerts(
-        *_events(spark, args), job_runs, args.output, args.channel, args.dashboard_url, sigmas=args.sigmas
-    )
+    published = alerts.catch_up_alerts(*_events(spark, args), job_runs, args.output, _alert_settings(args))
     _show(published.select("message_key", "text"))
 
 
@@ -146,8 +144,8 @@ def _alert_rules(spark: SparkSession, args: Arguments) -> None:
 
 def _alert_service(spark: SparkSession, args: Arguments) -> None:
     """Publish alerts continuously as event files arrive."""
-    service = AlertService(args.output, args.channel, args.dashboard_url, args.sigmas)
-    wait_for(service.start(*_stream_inputs(spark, args, ["feed", "messages"]), args.every))
+    streams = _stream_inputs(spark, args, ["feed", "messages"])
+    wait_for(start_alert_service(*streams, args.output, _alert_settings(args), args.every))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -206,6 +204,10 @@ def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC).replace(second=0, microsecond=0)
 
 
+def _alert_settings(args: Arguments) -> alerts.AlertSettings:
+    return alerts.AlertSettings(args.channel, args.dashboard_url, args.sigmas)
+
+
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.from_archive:
         return archive.archived_feed(Store(spark, args.from_archive))

@@ -1,6 +1,7 @@
 """The 15-minute alert job, its catch-up after downtime, and the run of a table of rules."""
 
 import logging
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -59,58 +60,37 @@ RULE_ALERTS = Table(
 UNUSABLE_RULES = Table("unusable_rules", {**ALERT_RULES, "reason": "string"})
 
 
-def run_alerts(
-    feed: DataFrame,
-    messages: DataFrame,
-    output: str,
-    as_of: Moment,
-    channel: str,
-    dashboard_url: str | None = None,
-    *,
-    sigmas: float = SIGMAS,
-    baseline: timedelta = BASELINE,
-    template: str = ALERT_TEMPLATE,
-) -> DataFrame:
+@dataclass(frozen=True)
+class AlertSettings:
+    """Whom alerts go to, how they read, and how strict the test is."""
+
+    channel: str
+    dashboard_url: str | None = None
+    sigmas: float = SIGMAS
+    baseline: timedelta = BASELINE
+    template: str = ALERT_TEMPLATE
+
+
+def run_alerts(feed: DataFrame, messages: DataFrame, output: str, as_of: Moment, settings: AlertSettings) -> DataFrame:
     """Test the newest bucket of the six metrics, publish a message and a chart per alert, and read them back."""
-    series = recent_series(combine(as_feed_actions(feed), as_message_actions(messages)), as_of, baseline)
-    return run_alerts_on_series(
-        series, output, as_of, channel, dashboard_url, sigmas=sigmas, baseline=baseline, template=template
-    )
+    events = combine(as_feed_actions(feed), as_message_actions(messages))
+    return run_alerts_on_series(recent_series(events, as_of, settings.baseline), output, as_of, settings)
 
 
-def run_alerts_on_series(
-    series: DataFrame,
-    output: str,
-    as_of: Moment,
-    channel: str,
-    dashboard_url: str | None = None,
-    *,
-    sigmas: float = SIGMAS,
-    baseline: timedelta = BASELINE,
-    template: str = ALERT_TEMPLATE,
-) -> DataFrame:
+def run_alerts_on_series(series: DataFrame, output: str, as_of: Moment, settings: AlertSettings) -> DataFrame:
     """`run_alerts` on series that are already computed, such as the stored bucket metrics. No events are read."""
-    period = closed_buckets(as_of, baseline)
+    period = closed_buckets(as_of, settings.baseline)
     run_id = run_id_at(period.end)
-    fired = checkpoint(fired_series(series.where(period.holds("bucket")), sigmas=sigmas))
+    fired = checkpoint(fired_series(series.where(period.holds("bucket")), sigmas=settings.sigmas))
     tagged = fired.withColumns({"run_id": F.lit(run_id), "slot": F.lit(period.end)})
     store = Store(series.sparkSession, output)
     with store.revision():
-        replace_run(store, ALERT_RUN, run_id, alert_outputs(tagged, channel, dashboard_url, sigmas, template))
+        replace_run(store, ALERT_RUN, run_id, alert_outputs(tagged, settings))
     return published_alerts(store, job=[ALERT_RUN], run_id=[run_id])
 
 
 def catch_up_alerts(
-    feed: DataFrame,
-    messages: DataFrame,
-    job_runs: DataFrame,
-    output: str,
-    channel: str,
-    dashboard_url: str | None = None,
-    *,
-    sigmas: float = SIGMAS,
-    baseline: timedelta = BASELINE,
-    template: str = ALERT_TEMPLATE,
+    feed: DataFrame, messages: DataFrame, job_runs: DataFrame, output: str, settings: AlertSettings
 ) -> DataFrame:
     """Publish the alerts of the quarter-hours at which no logged run succeeded, each under the run that was missed.
 
@@ -119,15 +99,17 @@ def catch_up_alerts(
     events = combine(as_feed_actions(feed), as_message_actions(messages))
     logged = conform(job_runs, JOB_RUNS, "job_runs").where(F.col("job") == ALERT_RUN)
     span = time_span(logged, "scheduled_at")
-    counts = checkpoint(bucket_counts(within(events, Period(span.start - baseline, span.end))))
+    counts = checkpoint(bucket_counts(within(events, Period(span.start - settings.baseline, span.end))))
     served = successful_attempts(logged, ALERT_RUN).select(F.col("scheduled_at").alias("slot"))
     missed = (
         counts.select("source", shift("bucket", BUCKET).alias("slot"))
         .where(span.holds("slot"))
         .join(served, "slot", "left_anti")
     )
-    fired = checkpoint(fired_at_slots(missed, lambda looks: looks.join(counts, ["source", "bucket"]), sigmas, baseline))
-    outputs = alert_outputs(fired.withColumn("run_id", run_id_of("slot")), channel, dashboard_url, sigmas, template)
+    fired = checkpoint(
+        fired_at_slots(missed, lambda rows: rows.join(counts, ["source", "bucket"]), settings.sigmas, settings.baseline)
+    )
+    outputs = alert_outputs(fired.withColumn("run_id", run_id_of("slot")), settings)
     store = Store(feed.sparkSession, output)
     with store.revision():
         for table, rows in outputs.items():
@@ -148,16 +130,14 @@ def run_alert_rules(feed: DataFrame, messages: DataFrame, rules: DataFrame, outp
     return store.read(RULE_ALERTS)
 
 
-def alert_outputs(
-    fired: DataFrame, channel: str, dashboard_url: str | None, sigmas: float, template: str
-) -> dict[Table, DataFrame]:
+def alert_outputs(fired: DataFrame, settings: AlertSettings) -> dict[Table, DataFrame]:
     """The rows to publish for the points of fired series, which carry their `run_id` and `slot`."""
     key = F.concat_ws("/", *SERIES_KEY, utc_text("slot"))
-    verdicts = latest_verdicts(fired, ("run_id", *CHECK_KEY), sigmas)
-    alerts = alert_messages(verdicts, dashboard_url, template).withColumn("message_key", key)
+    verdicts = latest_verdicts(fired, ("run_id", *CHECK_KEY), settings.sigmas)
+    alerts = alert_messages(verdicts, settings.dashboard_url, settings.template).withColumn("message_key", key)
     return {
         ALERTS: alerts,
-        OUTBOX: alerts.withColumn("channel", F.lit(channel)),
+        OUTBOX: alerts.withColumn("channel", F.lit(settings.channel)),
         CHARTS: fired.select("run_id", *chart_point(key, "metric", utc_text("bucket"), "value")),
     }
 

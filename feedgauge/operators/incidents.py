@@ -1,6 +1,7 @@
 """Labelled incidents, and how well different alert settings would have caught them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,5 +94,29 @@ def detector_backtest(
     )
 
 
+def incident_detection_delay(verdicts: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
+    """How soon each detector noticed each incident, since a late alert is nearly as bad as none.
+
+    `verdicts` holds each detector's `(source, bucket, is_anomaly)` rows under its name. An alert goes out when its
+    bucket ends; `alerted_at` and `delay_minutes` are null if no alerted bucket overlaps the incident.
+    """
+    alerts = reduce(
+        DataFrame.union,
+        (rows.where("is_anomaly").select(F.lit(name), "source", "bucket") for name, rows in verdicts.items()),
+    ).toDF("detector", "source", "bucket")
+    first_alerts = (
+        with_incidents(alerts, labels)
+        .groupBy("incident_id", "detector")
+        .agg(shift(F.min("bucket"), BUCKET).alias("alerted_at"))
+    )
+    delay_minutes = (F.unix_micros("alerted_at") - F.unix_micros("started_at")) / 60e6
+    return (
+        usable_incidents(labels)
+        .withColumn("detector", _each(list(verdicts), "string"))
+        .join(first_alerts, ["incident_id", "detector"], "left")
+        .select("incident_id", "detector", "source", "started_at", "alerted_at", delay_minutes.alias("delay_minutes"))
+    )
+
+
 def _each(values: Sequence, kind: str) -> Column:
     return F.explode(F.lit(list(values)).cast(f"array<{kind}>"))

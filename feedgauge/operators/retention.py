@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import bitsets
-from feedgauge.functions.numbers import format_percent, ratio
-from feedgauge.functions.periods import DAY, Moment, before, floor_moment, utc_day, whole_days
+from feedgauge.functions.numbers import format_percent, ratio, whole_quotient
+from feedgauge.functions.periods import DAY, Moment, before, floor_moment, utc_day, week_of, whole_days
 from feedgauge.operators.events import identified, with_segments, within
 
 COHORTS = 15
@@ -128,3 +128,20 @@ def retention_decay_fit(
     )
     fits = (F.exp(F.col("intercept") + F.col("slope") * math.log(n)).alias(f"fit_day_{n}") for n in offsets)
     return lines.where(F.col("points") >= min_points).select("start_day", "cohort_size", "points", *fits)
+
+
+def weekly_retention(feed: DataFrame, as_of: Moment) -> DataFrame:
+    """The share of each weekly cohort that is active `week_n` weeks later, which is steadier than daily retention.
+
+    The week of `as_of` is unfinished and left out, so the last offset of a cohort is not too low.
+    """
+    today = floor_moment(as_of, DAY)
+    finished = identified(within(feed, before(today - today.weekday() * DAY)))
+    cells = (
+        finished.select("user_id", week_of(utc_day("time")).alias("week"))
+        .distinct()
+        .withColumn("start_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("start_week", whole_quotient(F.datediff("week", "start_week"), F.lit(7)).alias("week_n"))
+        .agg(F.count("*").alias("users"))
+    )
+    return cells.withColumn("retention", ratio("users", F.max("users").over(Window.partitionBy("start_week"))))

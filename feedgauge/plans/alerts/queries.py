@@ -8,6 +8,7 @@ from feedgauge.operators import anomalies, baselines, detectors, explanations, i
 from feedgauge.operators.events import combine
 from feedgauge.operators.series import alert_series, bucket_counts, count_series
 from feedgauge.plans.defaults import AS_OF, DASHBOARD_URL, all_events, event_tables, output_or_scratch
+from feedgauge.scratch import checkpoint
 from feedgauge.sources.tables import Tables
 
 
@@ -103,6 +104,16 @@ def detector_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.detector_backtest(alert_series(_counts(spark, folder)), Tables(spark, folder).incident_labels())
 
 
+def incident_detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes until the sigma test and the quartile test first noticed each labelled incident."""
+    counts = checkpoint(_counts(spark, folder))
+    verdicts = {
+        "sigma": anomalies.rolling_anomalies(alert_series(counts)),
+        "quartile": detectors.quartile_anomalies(count_series(counts)),
+    }
+    return incidents.incident_detection_delay(verdicts, Tables(spark, folder).incident_labels())
+
+
 def clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's normal range per hour of day, with outliers removed."""
     return baselines.clipped_baseline(alert_series(_counts(spark, folder)))

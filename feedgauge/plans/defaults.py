@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.jobs.alerts import AlertSettings
 from feedgauge.operators.events import combine
 from feedgauge.scratch import new_folder
 from feedgauge.sources.tables import Tables
@@ -15,8 +16,8 @@ DAILY_CUTS = ("2024-01-14 10:58", "2024-01-15 10:58", "2024-01-16 10:58")
 QUARTER_HOUR_CUTS = ("2024-01-16 10:15", "2024-01-16 10:30", "2024-01-16 10:45")
 
 REPORT_CHANNEL = "product-reports"
-ALERT_CHANNEL = "on-call"
 DASHBOARD_URL = "https://dashboards.example.com/feed"
+ALERT_SETTINGS = AlertSettings("on-call", DASHBOARD_URL)
 
 
 def event_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,8 @@ from feedgauge.jobs.alerts import catch_up_alerts, run_alerts
 from feedgauge.jobs.app_report import backfill_messenger_charts, run_app_report
 from feedgauge.jobs.feed_report import backfill_feed_messages, run_feed_report
 from feedgauge.plans.defaults import (
-    ALERT_CHANNEL,
     ALERT_RUN_DUE,
+    ALERT_SETTINGS,
     AS_OF,
     DASHBOARD_URL,
     FEED_REPORT_DUE,
@@ -36,7 +36,7 @@ def app_report(spark: SparkSession, folder: str, as_of: Moment = AS_OF, output:
 def alert_run(spark: SparkSession, folder: str, as_of: Moment = ALERT_RUN_DUE, output: str | None = None) -> DataFrame:
     """Test the six metrics once, and publish a message and a chart for each alert."""
     output = output_or_scratch(spark, output)
-    published = run_alerts(*event_tables(spark, folder), output, as_of, ALERT_CHANNEL, DASHBOARD_URL)
+    published = run_alerts(*event_tables(spark, folder), output, as_of, ALERT_SETTINGS)
     has_link = F.col("text").contains(DASHBOARD_URL).alias("has_link")
     return published.select("source", "metric", "bucket", "value", "deviation_pct", "chart_points", has_link, "text")
 
@@ -44,7 +44,7 @@ def alert_run(spark: SparkSession, folder: str, as_of: Moment = ALERT_RUN_DUE, o
 def alert_catch_up(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the alerts of the runs that failed or never started."""
     job_runs, output = Tables(spark, folder).job_runs(), output_or_scratch(spark, output)
-    published = catch_up_alerts(*event_tables(spark, folder), job_runs, output, ALERT_CHANNEL, DASHBOARD_URL)
+    published = catch_up_alerts(*event_tables(spark, folder), job_runs, output, ALERT_SETTINGS)
     return published.select("slot", "source", "metric", "bucket", "value", "mean")
 
 

@@ -42,3 +42,8 @@ def retention_curve(spark: SparkSession, folder: str, as_of: Moment = AS_OF) ->
 def retention_decay_fit(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
     """Each cohort's retention on days 1, 7 and 30 by a fitted power law."""
     return retention.retention_decay_fit(Tables(spark, folder).feed_actions(), as_of)
+
+
+def weekly_retention(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Retention by weekly cohort and week offset, over all finished weeks."""
+    return retention.weekly_retention(Tables(spark, folder).feed_actions(), as_of)

@@ -10,6 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.

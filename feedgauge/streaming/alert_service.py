@@ -7,7 +7,6 @@ on a backlog in one batch sends the same alerts as running live.
 Each micro-batch is one run in the outbox. Its alerts and the baselines for the next batch are committed together.
 """
 
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.periods import BUCKET, floor_time, shift
-from feedgauge.jobs.alerts import alert_outputs, published_alerts
-from feedgauge.operators.anomalies import BASELINE, SIGMAS, fired_at_slots
+from feedgauge.jobs.alerts import AlertSettings, alert_outputs, published_alerts
+from feedgauge.operators.anomalies import fired_at_slots
 from feedgauge.operators.measures import APP_BUCKET, sums
 from feedgauge.operators.replay import add_up_as_seen, increments
-from feedgauge.operators.reports import ALERT_TEMPLATE
 from feedgauge.scratch import cached
 from feedgauge.sinks.publications import replace_run
 from feedgauge.sinks.store import Store, Table
@@ -37,59 +35,55 @@ _INCREMENT = {**_KEY, **dict.fromkeys(APP_BUCKET.names, "bigint")}
 BASELINES = Table("alert_service_baselines", {**_INCREMENT, "clock": "timestamp", "previous_clock": "timestamp"})
 
 
-@dataclass(frozen=True)
-class AlertService:
-    """Where the service publishes and how it tests."""
+def start_alert_service(
+    feed: DataFrame, messages: DataFrame, output: str, settings: AlertSettings, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume the service on two streams of events."""
 
-    output: str
-    channel: str
-    dashboard_url: str | None = None
-    sigmas: float = SIGMAS
-    baseline: timedelta = BASELINE
-    template: str = ALERT_TEMPLATE
-
-    def start(self, feed: DataFrame, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the service on two streams of events."""
-        updates = both_with_counters(self._prepare(feed), self._prepare(messages), BUCKET, self.baseline)
-        return start(updates.writeStream.outputMode("update").foreachBatch(self._run), self.output, JOB, every)
-
-    def alerts(self, spark: SparkSession) -> DataFrame:
-        """All alerts that the service has published, read back with their messages."""
-        return published_alerts(Store(spark, self.output), job=[JOB])
-
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        in_some_baseline = F.col("arrived_at") < shift(floor_time("time"), self.baseline)
-        time = F.when(in_some_baseline, F.col("time"))
-        return events.withColumns({"time": time, "arrival": floor_time("arrived_at")})
-
-    def _run(self, batch: DataFrame, batch_id: int) -> None:
-        store, run_id = Store(batch.sparkSession, self.output), f"batch-{batch_id}"
+    def run(batch: DataFrame, batch_id: int) -> None:
+        store, run_id = Store(batch.sparkSession, output), f"batch-{batch_id}"
         with cached(increments(batch, APP_BUCKET, ["source", "bucket"], is_first_sighting())) as grown:
             # A replayed batch is computed as well, because that is what makes Spark save its state.
             if grown.count() > 0 and not store.holds(f"{JOB}-{run_id}"):
                 with store.revision(f"{JOB}-{run_id}"):
-                    store.write(BASELINES, self._advance(store.read(BASELINES), grown))
-                    self._publish(store, run_id)
-
-    def _advance(self, stored: DataFrame, grown: DataFrame) -> DataFrame:
-        """Forget what has left the baseline, add the new increments and move the clocks."""
-        kept = stored.where(F.coalesce("bucket", "arrival") >= shift("clock", -self.baseline))
-        source = Window.partitionBy("source")
-        return (
-            kept.unionByName(grown, allowMissingColumns=True)
-            .groupBy(*_KEY)
-            .agg(*sums(*APP_BUCKET.names), F.max("clock").alias("clock"))
-            .withColumns({"previous_clock": F.max("clock").over(source), "clock": F.max("arrival").over(source)})
-        )
-
-    def _publish(self, store: Store, run_id: str) -> None:
-        """Test each bucket whose end the clock has reached in this batch, on its baseline as that stood then."""
-        known, slot = store.read(BASELINES), shift("bucket", BUCKET)
-        is_due = (slot <= F.col("clock")) & F.coalesce(slot > F.col("previous_clock"), F.lit(True))
-        due = known.where(is_due).select("source", slot.alias("slot")).distinct()
-        seen = partial(add_up_as_seen, grown=known.select(*_INCREMENT), measures=APP_BUCKET, seen_at="slot")
-        points = fired_at_slots(due, seen, self.sigmas, self.baseline)
-        with cached(points.withColumn("run_id", F.lit(run_id))) as fired:
-            if fired.count() > 0:
-                outputs = alert_outputs(fired, self.channel, self.dashboard_url, self.sigmas, self.template)
-                replace_run(store, JOB, run_id, outputs)
+                    store.write(BASELINES, _advance(store.read(BASELINES), grown, settings.baseline))
+                    _publish(store, run_id, settings)
+
+    streams = (_with_arrival(events, settings.baseline) for events in (feed, messages))
+    updates = both_with_counters(*streams, BUCKET, settings.baseline)
+    return start(updates.writeStream.outputMode("update").foreachBatch(run), output, JOB, every)
+
+
+def read_service_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts that the service has published, read back with their messages."""
+    return published_alerts(Store(spark, output), job=[JOB])
+
+
+def _with_arrival(events: DataFrame, baseline: timedelta) -> DataFrame:
+    """Add the quarter-hour of `arrival`, and blank the time of events that come too late for any baseline."""
+    in_some_baseline = F.col("arrived_at") < shift(floor_time("time"), baseline)
+    return events.withColumns({"time": F.when(in_some_baseline, F.col("time")), "arrival": floor_time("arrived_at")})
+
+
+def _advance(stored: DataFrame, grown: DataFrame, baseline: timedelta) -> DataFrame:
+    """Forget what has left the baseline, add the new increments and move the clocks."""
+    kept = stored.where(F.coalesce("bucket", "arrival") >= shift("clock", -baseline))
+    source = Window.partitionBy("source")
+    return (
+        kept.unionByName(grown, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(*sums(*APP_BUCKET.names), F.max("clock").alias("clock"))
+        .withColumns({"previous_clock": F.max("clock").over(source), "clock": F.max("arrival").over(source)})
+    )
+
+
+def _publish(store: Store, run_id: str, settings: AlertSettings) -> None:
+    """Test each bucket whose end the clock has reached in this batch, on its baseline as that stood then."""
+    known, slot = store.read(BASELINES), shift("bucket", BUCKET)
+    is_due = (slot <= F.col("clock")) & F.coalesce(slot > F.col("previous_clock"), F.lit(True))
+    due = known.where(is_due).select("source", slot.alias("slot")).distinct()
+    seen = partial(add_up_as_seen, grown=known.select(*_INCREMENT), measures=APP_BUCKET, seen_at="slot")
+    points = fired_at_slots(due, seen, settings.sigmas, settings.baseline)
+    with cached(points.withColumn("run_id", F.lit(run_id))) as fired:
+        if fired.count() > 0:
+            replace_run(store, JOB, run_id, alert_outputs(fired, settings))

@@ -64,7 +64,7 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
 def _closed(events: DataFrame, source: str, measures: Measures) -> DataFrame:
     """Aggregate per bucket and user first: counting those rows gives exact users without a set in the state."""
     return (
-        events.withColumns({"source": F.lit(source), "bucket": floor_time("time")})
+        events.withColumn("bucket", floor_time("time"))
         .where(F.col("bucket") == floor_time("arrived_at"))
         .withWatermark("bucket", interval(_TICK))
         .groupBy("bucket", "user_id")
@@ -107,7 +107,7 @@ def _start_per_source(
     every: str | None,
 ) -> list[StreamingQuery]:
     queries = []
-    for source, events in {FEED: combine(feed=feed), MESSENGER: combine(messages=messages)}.items():
+    for source, events in ((FEED, combine(feed=feed)), (MESSENGER, combine(messages=messages))):
         writer = results(events, source).writeStream.format("parquet").option("path", f"{output}/{name}/{source}")
         queries.append(start(writer, output, f"{name}-{source}", every))
     return queries

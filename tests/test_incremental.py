@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from feedgauge.jobs import archive, cohort_upserts, metric_upserts
-from feedgauge.jobs.alerts import run_alerts, run_alerts_on_series
+from feedgauge.jobs.alerts import AlertSettings, run_alerts, run_alerts_on_series
 from feedgauge.jobs.deliveries import cut_at
 from feedgauge.jobs.loading import FEED_EXPORT, load_lines
 from feedgauge.operators.daily import feed_daily_metrics
@@ -81,7 +81,7 @@ def test_untouched_months_are_not_rewritten(spark, folder, output):
 
 def test_alerts_from_stored_buckets_equal_those_from_events(spark, output):
     feed = feed_frame(spark, steady_traffic("2024-01-14", 250, "view") + burst("2024-01-16 10:31", "view"))
-    store, run = Store(spark, output), (output, "2024-01-16 10:45", "on-call")
+    store, run = Store(spark, output), (output, "2024-01-16 10:45", AlertSettings("on-call"))
     metric_upserts.upsert_bucket_metrics(store, *cut_at([]), feed, message_frame(spark))
     from_events = sorted_rows(run_alerts(feed, message_frame(spark), *run))
     assert sorted_rows(run_alerts_on_series(metric_upserts.stored_series(store), *run)) == from_events != []

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from feedgauge.jobs.alerts import UNUSABLE_RULES, catch_up_alerts, run_alert_rules, run_alerts
+from feedgauge.jobs.alerts import UNUSABLE_RULES, AlertSettings, catch_up_alerts, run_alert_rules, run_alerts
 from feedgauge.jobs.app_report import backfill_messenger_charts, run_app_report
 from feedgauge.jobs.feed_report import backfill_feed_messages, run_feed_report
 from feedgauge.sinks.publications import CHARTS, OUTBOX
@@ -15,6 +15,7 @@ from tests.comparing import at, records, sorted_rows
 from tests.crashing import crash_after_writes
 
 LINK = "https://dashboards.example.com/feed"
+ON_CALL = AlertSettings("on-call", LINK)
 
 
 @pytest.fixture
@@ -70,7 +71,7 @@ def test_bad_input_stops_a_job_before_it_writes(feed, messages, output):
     for job in (
         lambda: run_feed_report(feed.drop("action"), output, "2024-01-16", "team"),
         lambda: run_app_report(feed, messages.drop("receiver_id"), output, "2024-01-16"),
-        lambda: run_alerts(feed, times_as_text, output, "2024-01-16", "team"),
+        lambda: run_alerts(feed, times_as_text, output, "2024-01-16", ON_CALL),
     ):
         with pytest.raises(SchemaError):
             job()
@@ -78,7 +79,7 @@ def test_bad_input_stops_a_job_before_it_writes(feed, messages, output):
 
 
 def test_alert_run_with_one_silent_source_then_an_empty_rerun(spark, feed, output, store):
-    alerts = records(run_alerts(feed, message_frame(spark), output, "2024-01-16 10:46", "on-call", LINK))
+    alerts = records(run_alerts(feed, message_frame(spark), output, "2024-01-16 10:46", ON_CALL))
     assert [(alert["metric"], alert["value"], alert["chart_points"]) for alert in alerts] == [
         ("active_users", 42, 96),
         ("views", 42, 96),
@@ -89,18 +90,18 @@ def test_alert_run_with_one_silent_source_then_an_empty_rerun(spark, feed, outpu
         "Bucket from 2024-01-16 10:30:00 UTC\n"
         f"Dashboard: {LINK}"
     )
-    run_alerts(feed_frame(spark), message_frame(spark), output, "2024-01-16 10:45", "on-call", LINK)
+    run_alerts(feed_frame(spark), message_frame(spark), output, "2024-01-16 10:45", ON_CALL)
     assert runs_in(store, OUTBOX) == runs_in(store, CHARTS) == []
 
 
 def test_catch_up_fills_only_missed_runs_and_only_once(spark, feed, messages, output, store):
-    run_alerts(feed, messages, output, "2024-01-16 10:45", "on-call", LINK)
+    run_alerts(feed, messages, output, "2024-01-16 10:45", ON_CALL)
     log = [
         (1, "alert_run", "2024-01-16 10:45", "2024-01-16 10:46", "success"),
         (2, "alert_run", "2024-01-16 11:30", "2024-01-16 11:31", "failed"),
     ]
     for _ in range(2):
-        caught_up = catch_up_alerts(feed, messages, frame(spark, JOB_RUNS, log), output, "late", LINK)
+        caught_up = catch_up_alerts(feed, messages, frame(spark, JOB_RUNS, log), output, AlertSettings("late", LINK))
         alerts = sorted_rows(caught_up.select("slot", "source", "dashboard_url"))
         assert alerts == [(at("2024-01-16 11:15"), "messenger", None)] * 2
     assert sorted_rows(store.read(OUTBOX).groupBy("run_id", "channel").count()) == [
@@ -112,7 +113,7 @@ def test_catch_up_fills_only_missed_runs_and_only_once(spark, feed, messages, ou
 def test_backfills_replace_their_runs_and_keep_everything_else(spark, feed, messages, output, store):
     due = "2024-01-15 10:59"
     log = frame(spark, JOB_RUNS, [(1, "feed_report", due, due, "success"), (2, "app_report", due, due, "success")])
-    run_alerts(feed, messages, output, "2024-01-16 10:45", "on-call")
+    run_alerts(feed, messages, output, "2024-01-16 10:45", ON_CALL)
     run_app_report(feed, messages, output, due)
     alert_messages, all_charts = sorted_rows(store.read(OUTBOX)), sorted_rows(store.read(CHARTS))
 

@@ -7,6 +7,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from feedgauge.jobs.alerts import AlertSettings
 from feedgauge.jobs.loading import FEED_EXPORT
 from feedgauge.operators.anomalies import rolling_anomalies
 from feedgauge.operators.events import combine
@@ -14,7 +15,7 @@ from feedgauge.operators.series import alert_series, bucket_counts
 from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import APP_USERS
 from feedgauge.streaming import closed_buckets, inbox, ingest, live_metrics, new_users
-from feedgauge.streaming.alert_service import BASELINES, AlertService
+from feedgauge.streaming.alert_service import BASELINES, read_service_alerts, start_alert_service
 from feedgauge.streaming.runner import wait_for
 from tests.building import TABLES, arrow_table, burst, feed_frame, frame, steady_traffic
 from tests.comparing import assert_same_rows, at, records, rows_of, sorted_rows
@@ -145,11 +146,9 @@ def test_streamed_verdicts_equal_the_batch_ones(spark, feed, messages, output):
 
 
 def test_alert_service_sends_each_alert_once_and_never_revises(spark, feed, messages, output):
-    service = AlertService(output, "on-call", "https://dashboards.example.com/feed")
-
     def alerts_after_catching_up():
-        wait_for(service.start(feed.stream, messages.stream))
-        return sorted_rows(service.alerts(spark).select("metric", "bucket", "value", "chart_points"))
+        wait_for(start_alert_service(feed.stream, messages.stream, output, AlertSettings("on-call")))
+        return sorted_rows(read_service_alerts(spark, output).select("metric", "bucket", "value", "chart_points"))
 
     feed.add(*steady_traffic("2024-01-01", 40, "view"), *burst("2024-01-01 10:00", "view", users=20))
     assert alerts_after_catching_up() == []
