@@ -53,10 +53,12 @@ def cohort_activity(feed: DataFrame, as_of: Moment, cohorts: int = COHORTS) -> D
         .where(~bitsets.contains("active", F.lit(0)))
     )
     return (
-        newcomers.select(bitsets.members("active", today + 1).alias("bits"))
-        .select(F.array_min("bits").alias("first_bit"), F.explode("bits").alias("bit"))
+        newcomers.groupBy("active")
+        .count()
+        .withColumn("bits", bitsets.members("active", today + 1))
+        .select("count", F.array_min("bits").alias("first_bit"), F.explode("bits").alias("bit"))
         .groupBy(F.date_add(long_ago, "first_bit").alias("start_day"), F.date_add(long_ago, "bit").alias("day"))
-        .agg(F.count("*").alias("users"))
+        .agg(F.sum("count").alias("users"))
         .where(F.col("start_day") < F.date_add(long_ago, today))
         .orderBy("start_day", "day")
     )
