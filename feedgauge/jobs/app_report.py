@@ -10,7 +10,7 @@ from feedgauge.jobs.backfill import logged_runs
 from feedgauge.operators.daily import audience_ratio, messenger_daily_metrics
 from feedgauge.operators.measures import MESSENGER_DAILY
 from feedgauge.operators.replay import APP_REPORT
-from feedgauge.operators.reports import audience_ratio_series, chart_point, messenger_daily_long
+from feedgauge.operators.reports import audience_ratio_series, chart_point, messenger_daily_long, with_display_names
 from feedgauge.operators.retention import COHORTS, cohort_activity, retention_cells
 from feedgauge.sinks.publications import CHARTS, RUN, due_time_of, replace_run, replace_runs, run_id_at
 from feedgauge.sinks.store import Store
@@ -40,11 +40,9 @@ def run_app_report(
         .union(cells.select(chart_point(F.lit("retention"), "start_day", "day_n", "retention", "label")))
         .union(ratios.select(chart_point(F.lit("audience_ratio"), F.lit("users_ratio"), "date", "value", "label")))
     )
-    if display_names:
-        points = points.replace(dict(display_names), subset=["series"])
     store, run_id = Store(feed.sparkSession, output), run_id_at(as_of)
     with store.revision():
-        replace_run(store, APP_REPORT, run_id, {CHARTS: points})
+        replace_run(store, APP_REPORT, run_id, {CHARTS: with_display_names(points, display_names)})
     return store.read(CHARTS, job=[APP_REPORT], run_id=[run_id]).drop(*RUN)
 
 

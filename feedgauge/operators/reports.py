@@ -44,11 +44,10 @@ def feed_weekly_panels(daily: DataFrame) -> DataFrame:
     )
 
 
-def messenger_daily_long(daily: DataFrame, display_names: Mapping[str, str] | None = None) -> DataFrame:
+def messenger_daily_long(daily: DataFrame) -> DataFrame:
     """One `(date, type, value)` row per bar of the messenger chart. Other columns are carried along."""
     carried = [name for name in daily.columns if name not in MESSENGER_METRICS]
-    bars = daily.unpivot(carried, list(MESSENGER_METRICS), "type", "value")
-    return bars.replace(dict(display_names), subset=["type"]) if display_names else bars
+    return daily.unpivot(carried, list(MESSENGER_METRICS), "type", "value")
 
 
 def audience_ratio_series(ratios: DataFrame) -> DataFrame:
@@ -82,3 +81,8 @@ def chart_point(
         column(y).cast("double").alias("y"),
         (format_plain(y) if label is None else column(label)).alias("label"),
     ]
+
+
+def with_display_names(points: DataFrame, display_names: Mapping[str, str] | None) -> DataFrame:
+    """Rename the series of chart points. Those that the mapping leaves out keep their names."""
+    return points.replace(dict(display_names), subset=["series"]) if display_names else points

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same plans for every delivery or micro-batch, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task keep a sketch for each of a few weeks' buckets, where by default it would sort all its rows.

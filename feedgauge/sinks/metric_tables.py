@@ -56,4 +56,5 @@ class MetricTable:
         stored = store.read(self.table, month={day[:_MONTH_LENGTH] for day in days})
         both = stored.select(*columns, F.lit(False).alias("is_new")).union(rows.select(*columns, F.lit(True)))
         month = F.substring(self.day.cast("string"), 1, _MONTH_LENGTH)
-        store.write(self.table, both.groupBy(*self.key).agg(*merged).withColumn("month", month))
+        # One file per month, also in stateful streams, where Spark does not rebalance a write.
+        store.write(self.table, both.groupBy(*self.key).agg(*merged).withColumn("month", month).repartition("month"))

@@ -84,6 +84,6 @@ def _publish(store: Store, run_id: str, settings: AlertSettings) -> None:
     due = known.where(is_due).select("source", slot.alias("slot")).distinct()
     seen = partial(add_up_as_seen, grown=known.select(*_INCREMENT), measures=APP_BUCKET, seen_at="slot")
     points = fired_at_slots(due, seen, settings.sigmas, settings.baseline)
-    with cached(points.withColumn("run_id", F.lit(run_id))) as fired:
+    with cached(points.repartition("slot").withColumn("run_id", F.lit(run_id))) as fired:
         if fired.count() > 0:
             replace_run(store, JOB, run_id, alert_outputs(fired, settings))
