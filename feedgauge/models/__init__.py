@@ -1 +1 @@
-"""Operators that learn from one part of history and judge another."""
+"""Operators that learn from one part of history and score another."""

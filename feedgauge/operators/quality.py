@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import BUCKET, DAY, floor_time, shift, utc_day
 from feedgauge.operators.events import FEED, per_source, timed
-from feedgauge.operators.measures import FEED_DAILY, IS_LIKE, IS_VIEW, sums
+from feedgauge.operators.measures import IS_LIKE, IS_VIEW, sums
 
 REPORT_DUE = timedelta(hours=10, minutes=58)
 
@@ -51,18 +51,21 @@ def event_quality_audit(events: DataFrame, users: DataFrame) -> DataFrame:
 def report_restatements(feed: DataFrame, due: timedelta = REPORT_DUE) -> DataFrame:
     """Each day's figures as the report `due` after the next midnight saw them, beside the final ones."""
     in_time = F.col("arrived_at") < shift(floor_time("time", DAY), DAY + due)
-    conditions = {"dau": F.col("user_id").isNotNull(), **{name: F.expr(sql) for name, sql in FEED_DAILY.counts.items()}}
-    figures = {}
-    for name, condition in conditions.items():
-        for version, counted in (("reported", condition & in_time), ("final", condition)):
-            rows = F.count_if(counted)
-            figures[f"{version}_{name}"] = F.least(rows, F.lit(1)) if name in FEED_DAILY.distinct else rows
-    reported, final = (F.array(*(f"{version}_{name}" for name in conditions)) for version in ("reported", "final"))
-    return (
+    per_user = (
         timed(feed)
         .groupBy(utc_day("time").alias("day"), "user_id")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("day")
-        .agg(*sums(*figures))
-        .withColumn("is_restated", reported != final)
+        .agg(
+            F.bool_or(in_time).alias("seen_in_time"),
+            F.count_if(F.expr(IS_VIEW) & in_time).alias("reported_views"),
+            F.count_if(F.expr(IS_VIEW)).alias("final_views"),
+            F.count_if(F.expr(IS_LIKE) & in_time).alias("reported_likes"),
+            F.count_if(F.expr(IS_LIKE)).alias("final_likes"),
+        )
     )
+    days = per_user.groupBy("day").agg(
+        F.count(F.when(F.col("seen_in_time"), F.col("user_id"))).alias("reported_dau"),
+        F.count("user_id").alias("final_dau"),
+        *sums("reported_views", "final_views", "reported_likes", "final_likes"),
+    )
+    differs = "reported_dau != final_dau OR reported_views != final_views OR reported_likes != final_likes"
+    return days.withColumn("is_restated", F.expr(differs))

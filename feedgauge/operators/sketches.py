@@ -1,6 +1,6 @@
 """Estimates from fixed-size summaries, for when shuffling one row per user costs more than the answer is worth.
 
-Each task summarises its own rows, and only the summaries are shuffled.
+Each task summarises its own rows and only the summaries are shuffled, except where users' countries must be looked up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,20 +24,19 @@ def approx_bucket_audiences(events: DataFrame, register_bits: int = REGISTER_BIT
     """
     summary = F.count("*").alias("events"), F.hll_sketch_agg("user_id", register_bits).alias("users")
     buckets = per_source(timed(events), lambda rows: rows.groupBy(floor_time("time").alias("bucket")).agg(*summary))
+    # Each bucket appears twice: at its own time, and carried over to the same time of the next day.
     carried = F.col("carried")
-    both_days = buckets.withColumn("carried", F.explode(F.lit([False, True]))).withColumn(
-        "clock", F.when(carried, shift("bucket", DAY)).otherwise(F.col("bucket"))
-    )
+    clock = F.when(carried, shift("bucket", DAY)).otherwise(F.col("bucket"))
     day = Window.partitionBy("source", utc_day("clock"))
-    forwards = day.orderBy("clock", "carried").rowsBetween(Window.unboundedPreceding, 0)
-    backwards = day.orderBy(F.desc("clock"), "carried").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.hll_union_agg(F.when(~carried, F.col("users"))).over(forwards)
-    # Starting with an empty sketch keeps the precision on a day that has no day before it.
-    nobody = F.hll_sketch_agg(F.lit(None).cast("long"), register_bits).over(backwards)
-    day_before = F.hll_union_agg(F.when(carried, F.col("users")).otherwise(F.col("nobody"))).over(backwards)
+    forwards = day.orderBy("clock", "carried").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = day.orderBy(F.desc("clock"), "carried").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = F.when(F.hll_sketch_estimate("day_before") > 0, F.hll_union("so_far", "day_before"))
     return (
-        both_days.withColumn("nobody", nobody)
-        .withColumn("users_24h", F.hll_sketch_estimate(F.hll_union(so_far, day_before)))
+        buckets.withColumn("carried", F.explode(F.lit([False, True])))
+        .withColumn("clock", clock)
+        .withColumn("so_far", F.hll_union_agg(F.when(~carried, F.col("users"))).over(forwards))
+        .withColumn("day_before", F.hll_union_agg(F.when(carried, F.col("users"))).over(backwards))
+        .withColumn("users_24h", F.hll_sketch_estimate(F.coalesce(both, "so_far")))
         .where(~carried)
         .select("source", "bucket", "events", F.hll_sketch_estimate("users").alias("active_users"), "users_24h")
     )
