@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.operators.graph import connected_components, undirected
 from feedgauge.scratch import new_folder, through_parquet
 
 
@@ -13,50 +14,9 @@ def messenger_circles(messages: DataFrame) -> DataFrame:
     in which adaptive execution can split the key of a hub account or a giant circle over many tasks.
     """
     folder = new_folder(messages.sparkSession, "circles")
-    links = through_parquet(_undirected(messages, "user_id", "receiver_id"), f"{folder}/links")
-    members = through_parquet(_components(links, folder), f"{folder}/members")
+    links = through_parquet(undirected(messages, "user_id", "receiver_id"), f"{folder}/links")
+    members = through_parquet(connected_components(links, folder), f"{folder}/members")
     sizes = members.groupBy("group").agg(F.min("node").alias("circle_id"), F.count("*").alias("circle_size"))
     return members.join(through_parquet(sizes, f"{folder}/sizes"), "group").select(
         F.col("node").alias("user_id"), "circle_id", "circle_size", F.col("degree").alias("contacts")
     )
-
-
-def _components(edges: DataFrame, folder: str) -> DataFrame:
-    """`(node, group, degree)`, by randomised contraction (Bögeholz, Brand and Todor, 2020).
-
-    Each step merges nodes into groups and keeps only the edges between groups. The graph shrinks by a constant factor
-    per step on average, whatever its shape, so even a long chain takes a logarithmic number of ever cheaper steps.
-    Each hash serves two steps: a hub takes the lowest hash around it in the first, and so wins all its neighbours next.
-    """
-    merges = []
-    while not merges or not edges.isEmpty():
-        step = len(merges)
-        merges.append(through_parquet(_choose_groups(edges, seed=step // 2), f"{folder}/groups-{step}"))
-        between_groups = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        edges = through_parquet(_undirected(between_groups, "a", "b"), f"{folder}/edges-{step}")
-    final = merges.pop()
-    while merges:
-        final = _relabel(merges.pop(), "group", final)
-    return final
-
-
-def _undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    linked = pairs.where(F.col(one) != F.col(other))
-    return linked.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
-
-
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node joins the group of whichever has the lowest hash among itself and its neighbours."""
-    a_first = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lower")
-    )
-    return ends.groupBy("node").agg(
-        F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("group"), F.count("*").alias("degree")
-    )
-
-
-def _relabel(rows: DataFrame, name: str, groups: DataFrame) -> DataFrame:
-    """Replace the node in column `name` by its group, where it has one."""
-    renamed = groups.select(F.col("node").alias(name), F.col("group").alias("replacement"))
-    return rows.join(renamed, name, "left").withColumn(name, F.coalesce("replacement", name)).drop("replacement")

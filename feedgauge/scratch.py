@@ -12,6 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.sinks.files import hadoop_path
+
+BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -29,6 +33,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for tables that only the block itself reads. It is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, so that several consumers share one scan of the events and see the same values."""
     context = rows.sparkSession.sparkContext
@@ -43,6 +58,14 @@ def through_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Prepare a stored table of short, fixed-width rows for a join that should not sort the other, wider side.
+
+    It is broadcast if a count shows at most `BROADCAST_ROWS` rows. Beyond that both sides are shuffled.
+    """
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block. Lost parts are recomputed from their lineage."""

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
@@ -12,13 +13,19 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 class Files:
     """The files below one folder. Arguments are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system, _ = hadoop_path(spark, root)
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern."""
@@ -29,9 +36,13 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(f"{self._root}/{name}"))
 
-    def create(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._path(f"{self._root}/{name}"), False).close()
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._system.create(self._path(f"{self._root}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents, unless they exist."""
