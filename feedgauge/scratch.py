@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.sinks.files import hadoop_path
 
@@ -58,12 +59,14 @@ def through_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Prepare a stored table of short, fixed-width rows for a join that should not sort the other, wider side.
+def lookup_side(table: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Prepare a stored table for a join that should not sort the other, wider side.
 
-    It is broadcast if a count shows at most `BROADCAST_ROWS` rows. Beyond that both sides are shuffled.
+    It is broadcast only if a count shows at most `BROADCAST_ROWS` short rows; beyond that both sides are shuffled.
+    `weight` says for how many short rows one of its rows counts, such as the length of an array in it.
     """
-    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
+    rows = table.agg(F.sum(F.lit(weight))).first()[0] or 0
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "shuffle_hash")
 
 
 @contextmanager
