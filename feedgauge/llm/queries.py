@@ -1,16 +1,23 @@
 """Each operator over the whole tables of a folder, with the settings that the corpus is built with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm import kneser_ney, packing, token_files
+from feedgauge.llm import kneser_ney, packing, quality_classifier, quality_rules, token_files
+from feedgauge.llm.chat_format import format_chats
 from feedgauge.llm.corpus import is_held_out, texts
+from feedgauge.llm.decontamination import find_overlaps
+from feedgauge.llm.jaccard_join import similarity_classes
+from feedgauge.llm.license_notices import standard_templates
+from feedgauge.llm.licenses import scan_licenses
+from feedgauge.llm.secret_ledger import BASE_RULES, SecretLedger
 from feedgauge.llm.tokenizing import tokenizer_file
 from feedgauge.scratch import new_folder
 from feedgauge.sources.tables import Tables
 
 # An unpruned model grows faster with each order: one of pairs is about the size of the corpus itself.
 LANGUAGE_MODEL_ORDER = 2
+QUALITY_FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +58,67 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standard license notices in each document, with their place and how fully they are there."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"), standard_templates(spark)).drop("text_hash")
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold 13 words of a benchmark item with at most two of them changed, per item."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_overlaps(docs, benchmark).drop("text_hash")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of secrets as `kind:start:end`, with counts and a digest of those of the base rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    ledger = SecretLedger(spark, new_folder(spark, "secret-ledger"))
+    return ledger.scan(read_table(spark, sf_dir, "documents"), keys=["doc_id"]).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's component and links under a Jaccard similarity of 0.9 of three-word shingles."""
+    classes = similarity_classes(read_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's basic measures, whether it is too short or repetitive, and whether it passes all rules."""
+    docs = read_table(spark, sf_dir, "documents")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    is_short = F.col("n_words") < quality_rules.MIN_WORDS
+    is_repetitive = F.col("n_repeat_words") > quality_rules.MAX_REPEATED_SHARE * F.col("n_words")
+    judged = quality_rules.apply_cascade(docs, quality_rules.plan_cascade(docs), report=measures)
+    return judged.select("doc_id", *measures, (is_short | is_repetitive).alias("base_failed"), "kept")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
+    """A classifier that has not seen one fifth of the labels, so that those can measure it."""
+    return quality_classifier.train(docs, labels.where(~is_held_out(QUALITY_FOLDS)))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of good quality, and the verdict."""
+    docs = texts(read_table(spark, sf_dir, "documents"))
+    score = quality_model(docs, read_table(spark, sf_dir, "labels")).score(docs)
+    scored = docs.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.THRESHOLD).cast("int"))
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as ChatML, after the cheapest repair of its roles."""
+    return format_chats(read_table(spark, sf_dir, "conversations"))
