@@ -2,20 +2,34 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import as_utc, whole_days
-from feedgauge.jobs import alerts, app_report, archive, cohort_upserts, feed_report, loading, metric_upserts
+from feedgauge.jobs import (
+    alerts,
+    app_report,
+    archive,
+    cohort_upserts,
+    feed_report,
+    from_database,
+    loading,
+    metric_upserts,
+)
+from feedgauge.jobs.chart_export import export_charts
 from feedgauge.jobs.deliveries import Delivery
 from feedgauge.jobs.sketch_rollup import store_audience_sketches
 from feedgauge.operators.anomalies import SIGMAS
 from feedgauge.operators.events import within
 from feedgauge.plans.catalog import named_queries
 from feedgauge.session import build_session
+from feedgauge.sinks.publications import copy_for_plain_readers
 from feedgauge.sinks.store import Store
+from feedgauge.sources.database import EventDatabase
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.tables import Tables
 from feedgauge.streaming import closed_buckets, inbox, ingest, live_metrics, new_users
@@ -40,10 +54,12 @@ _STREAMS = {
     "closed-buckets": (closed_buckets.start_closed_buckets, ["feed", "messages"]),
     "verdicts": (closed_buckets.start_verdicts, ["feed", "messages"]),
 }
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of input tables, or the export's files"},
     "--output": {"required": True, "help": "folder of output tables"},
     "--from-archive": {"metavar": "FOLDER", "help": "take the events from this archive and not from --input"},
+    "--display-name": {**_PAIRS, "metavar": ("SERIES", "NAME"), "help": "rename a series of the charts"},
     "--as-of": {"type": as_utc, "help": "the run's time in ISO form, UTC unless it names a zone (default: now)"},
     "--channel": {"required": True, "help": "whom messages are addressed to"},
     "--dashboard-url": {"help": "link to add to feed alerts"},
@@ -76,13 +92,28 @@ def _parser() -> argparse.ArgumentParser:
 
     folders, pace = ("--input", "--output"), ("--every", "--files-per-batch")
     batch, addressed = (*folders, "--from-archive"), ("--channel", "--dashboard-url", "--sigmas")
-    command("feed-report", _feed_report, *batch, "--as-of", "--channel")
-    command("app-report", _app_report, *batch, "--as-of").add_argument(
-        "--display-name", nargs=2, action="append", default=[], metavar=("SERIES", "NAME"), help="rename a series"
+
+    def scheduled(name: str, run: Callable[[SparkSession, Arguments], None], *options: str) -> argparse.ArgumentParser:
+        sub = command(name, run, "--output", "--from-archive", "--as-of", "--display-name", *options)
+        origin = sub.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--input", help="folder of input tables")
+        origin.add_argument("--database", type=Path, metavar="FILE", help="JSON settings of the events' SQL database")
+        return sub
+
+    scheduled("feed-report", _feed_report, "--channel")
+    scheduled("app-report", _app_report).add_argument(
+        "--stored", action="store_true", help="take retention from the cohorts delivered to --output"
     )
-    command("alert-run", _alert_run, *batch, "--as-of", *addressed).add_argument(
+    scheduled("alert-run", _alert_run, *addressed).add_argument(
         "--stored", action="store_true", help="test the bucket metrics delivered to --output and read no events"
     )
+    command("alert-cooldown", _alert_cooldown, *batch, *addressed).add_argument(
+        "--minutes", type=int, default=60, help="how long a metric stays quiet after an alert"
+    )
+    command("chart-export", _chart_export, *batch, "--as-of", "--display-name").add_argument(
+        "--title", **_PAIRS, metavar=("CHART", "TITLE"), help="give a chart another title"
+    )
+    command("plain-copy", _plain_copy, "--output")
     command("alert-catch-up", _alert_catch_up, *batch, *addressed)
     command("alert-rules", _alert_rules, *batch)
     command("alert-service", _alert_service, *folders, *addressed, *pace)
@@ -102,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:32}{function.__doc__}" for name, function in named_queries().items())
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries listed below")
-    query.add_argument("--as-of", type=as_utc, help="the run's time, if the query has one (default: a fixed day)")
+    query.add_argument("--as-of", type=as_utc, help="the run's time, if the query has one (default: now)")
     query.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new path")
     query.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print otherwise")
     return parser
@@ -110,12 +141,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _feed_report(spark: SparkSession, args: Arguments) -> None:
     """Publish yesterday's feed summary and the week's trend."""
-    _show(feed_report.run_feed_report(_feed(spark, args), args.output, _as_of(args), args.channel))
+    job, events = (from_database, _database(spark, args)) if args.database else (feed_report, _feed(spark, args))
+    _show(job.run_feed_report(events, args.output, _as_of(args), args.channel, display_names=dict(args.display_name)))
 
 
 def _app_report(spark: SparkSession, args: Arguments) -> None:
     """Publish the charts of messenger activity, retention and the audience ratio."""
-    _show(app_report.run_app_report(*_events(spark, args), args.output, _as_of(args), dict(args.display_name)))
+    job, events = (from_database, [_database(spark, args)]) if args.database else (app_report, _events(spark, args))
+    cohorts = Store(spark, args.output).read(cohort_upserts.COHORT_ACTIVITY) if args.stored else None
+    _show(job.run_app_report(*events, args.output, _as_of(args), dict(args.display_name), stored_cohorts=cohorts))
 
 
 def _alert_run(spark: SparkSession, args: Arguments) -> None:
@@ -124,11 +158,29 @@ def _alert_run(spark: SparkSession, args: Arguments) -> None:
     if args.stored:
         series = metric_upserts.stored_series(Store(spark, args.output))
         published = alerts.run_alerts_on_series(series, *run)
+    elif args.database:
+        published = from_database.run_alerts(_database(spark, args), *run)
     else:
         published = alerts.run_alerts(*_events(spark, args), *run)
     _show(published.select("message_key", "text"))
 
 
+def _alert_cooldown(spark: SparkSession, args: Arguments) -> None:
+    """Publish the alerts of all history, holding back a metric's repeats."""
+    run = args.output, _alert_settings(args), timedelta(minutes=args.minutes)
+    _show(alerts.run_alerts_with_cooldown(*_events(spark, args), *run).groupBy("source", "metric", "is_sent").count())
+
+
+def _chart_export(spark: SparkSession, args: Arguments) -> None:
+    """Export all charts with titles and readable names as one plain Parquet file."""
+    _show(export_charts(*_events(spark, args), args.output, _as_of(args), dict(args.title), dict(args.display_name)))
+
+
+def _plain_copy(spark: SparkSession, args: Arguments) -> None:
+    """Copy the current outbox and charts to plain Parquet files, for readers without Spark."""
+    copy_for_plain_readers(Store(spark, args.output))
+
+
 def _alert_catch_up(spark: SparkSession, args: Arguments) -> None:
     """Publish the alerts of the runs that the scheduler's log shows as missed."""
     job_runs = Tables(spark, args.input).job_runs()
@@ -191,9 +243,10 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Print or save the result of a named query."""
     query = named_queries()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
+    is_timed = "as_of" in inspect.signature(query).parameters
+    if args.as_of and not is_timed:
         raise SystemExit(f"{args.name} covers all history and takes no --as-of")
-    result = query(spark, args.input, **({"as_of": args.as_of} if args.as_of else {}))
+    result = query(spark, args.input, **({"as_of": _as_of(args)} if is_timed else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -205,7 +258,12 @@ def _as_of(args: Arguments) -> datetime:
 
 
 def _alert_settings(args: Arguments) -> alerts.AlertSettings:
-    return alerts.AlertSettings(args.channel, args.dashboard_url, args.sigmas)
+    names = dict(getattr(args, "display_name", ()))
+    return alerts.AlertSettings(args.channel, args.dashboard_url, args.sigmas, display_names=names)
+
+
+def _database(spark: SparkSession, args: Arguments) -> EventDatabase:
+    return EventDatabase(spark, **json.loads(args.database.read_text(encoding="utf-8")))
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The 15-minute alert job, its catch-up after downtime, and the run of a table of rules."""
+"""The 15-minute alert job, its catch-up after downtime, its replay with a cooldown, and a table of rules."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import BUCKET, Moment, Period, closed_buckets, shift, utc_text
@@ -17,13 +18,14 @@ from feedgauge.operators.anomalies import (
     latest_verdicts,
     recent_series,
 )
+from feedgauge.operators.cooldown import COOLDOWN, fired_in_every_run, with_cooldown
 from feedgauge.operators.events import combine, time_span, within
 from feedgauge.operators.replay import ALERT_RUN, successful_attempts
-from feedgauge.operators.reports import ALERT_TEMPLATE, alert_messages, chart_point
+from feedgauge.operators.reports import ALERT_TEMPLATE, alert_messages, chart_point, with_display_names
 from feedgauge.operators.rules import rule_driven_alerts, unusable_rules
 from feedgauge.operators.series import SERIES_KEY, alert_series, bucket_counts
 from feedgauge.scratch import checkpoint
-from feedgauge.sinks.publications import CHARTS, OUTBOX, RUN, replace_run, run_id_at, run_id_of
+from feedgauge.sinks.publications import CHARTS, OUTBOX, RUN, replace_run, replace_runs, run_id_at, run_id_of
 from feedgauge.sinks.store import Store, Table
 from feedgauge.sources.schemas import ALERT_RULES, JOB_RUNS, as_feed_actions, as_message_actions, conform
 
@@ -59,6 +61,21 @@ RULE_ALERTS = Table(
 )
 UNUSABLE_RULES = Table("unusable_rules", {**ALERT_RULES, "reason": "string"})
 
+ALERT_COOLDOWN = "alert_cooldown"
+# Every alert of the latest replay with a cooldown, also those that were held back.
+COOLDOWN_LOG = Table(
+    "cooldown_log",
+    {
+        "run_at": "timestamp",
+        "source": "string",
+        "metric": "string",
+        "bucket": "timestamp",
+        "value": "double",
+        "is_sent": "boolean",
+        "last_sent_at": "timestamp",
+    },
+)
+
 
 @dataclass(frozen=True)
 class AlertSettings:
@@ -69,6 +86,7 @@ class AlertSettings:
     sigmas: float = SIGMAS
     baseline: timedelta = BASELINE
     template: str = ALERT_TEMPLATE
+    display_names: Mapping[str, str] | None = None
 
 
 def run_alerts(feed: DataFrame, messages: DataFrame, output: str, as_of: Moment, settings: AlertSettings) -> DataFrame:
@@ -94,7 +112,8 @@ def catch_up_alerts(
 ) -> DataFrame:
     """Publish the alerts of the quarter-hours at which no logged run succeeded, each under the run that was missed.
 
-    Only the bucket that ended at a missed slot is tested, since an older one already had its own run.
+    Only the bucket that ended at a missed slot is tested, since an older one already had its own run. A missed run that
+    was published before is replaced even if it no longer has an alert, so catching up again equals doing it afresh.
     """
     events = combine(as_feed_actions(feed), as_message_actions(messages))
     logged = conform(job_runs, JOB_RUNS, "job_runs").where(F.col("job") == ALERT_RUN)
@@ -112,11 +131,31 @@ def catch_up_alerts(
     outputs = alert_outputs(fired.withColumn("run_id", run_id_of("slot")), settings)
     store = Store(feed.sparkSession, output)
     with store.revision():
-        for table, rows in outputs.items():
-            store.write(table, rows, ALERT_RUN)
+        earlier = store.read(ALERTS, job=[ALERT_RUN]).where(span.holds("slot")).join(served, "slot", "left_anti")
+        replace_runs(store, ALERT_RUN, _run_ids(earlier), outputs)
     return published_alerts(store, job=[ALERT_RUN]).join(missed, ["source", "slot"], "left_semi")
 
 
+def run_alerts_with_cooldown(
+    feed: DataFrame, messages: DataFrame, output: str, settings: AlertSettings, cooldown: timedelta = COOLDOWN
+) -> DataFrame:
+    """Make every quarter-hour's run over all history, and publish each series' alerts at most once per `cooldown`.
+
+    Returns the log of all alerts, sent or held. Running again replaces all of this job's messages.
+    """
+    counts = bucket_counts(combine(as_feed_actions(feed), as_message_actions(messages)))
+    fired = fired_in_every_run(alert_series(counts), settings.sigmas, settings.baseline)
+    decided = checkpoint(with_cooldown(fired, cooldown))
+    sent = alert_messages(decided.where("is_sent"), settings.dashboard_url, settings.template).withColumns(
+        {"run_id": run_id_of("slot"), "channel": F.lit(settings.channel), "message_key": _message_key()}
+    )
+    store = Store(feed.sparkSession, output)
+    with store.revision():
+        replace_runs(store, ALERT_COOLDOWN, _run_ids(store.read(OUTBOX, job=[ALERT_COOLDOWN])), {OUTBOX: sent})
+        store.write(COOLDOWN_LOG, decided.withColumnRenamed("slot", "run_at"))
+    return store.read(COOLDOWN_LOG)
+
+
 def run_alert_rules(feed: DataFrame, messages: DataFrame, rules: DataFrame, output: str) -> DataFrame:
     """Run a table of rules over all history. Stores and returns the alerts, and stores the rules that it rejects."""
     series = alert_series(bucket_counts(combine(as_feed_actions(feed), as_message_actions(messages))))
@@ -132,13 +171,14 @@ def run_alert_rules(feed: DataFrame, messages: DataFrame, rules: DataFrame, outp
 
 def alert_outputs(fired: DataFrame, settings: AlertSettings) -> dict[Table, DataFrame]:
     """The rows to publish for the points of fired series, which carry their `run_id` and `slot`."""
-    key = F.concat_ws("/", *SERIES_KEY, utc_text("slot"))
+    key = _message_key()
     verdicts = latest_verdicts(fired, ("run_id", *CHECK_KEY), settings.sigmas)
     alerts = alert_messages(verdicts, settings.dashboard_url, settings.template).withColumn("message_key", key)
+    points = fired.select("run_id", *chart_point(key, "metric", utc_text("bucket"), "value"))
     return {
         ALERTS: alerts,
         OUTBOX: alerts.withColumn("channel", F.lit(settings.channel)),
-        CHARTS: fired.select("run_id", *chart_point(key, "metric", utc_text("bucket"), "value")),
+        CHARTS: with_display_names(points, settings.display_names),
     }
 
 
@@ -151,3 +191,12 @@ def published_alerts(store: Store, **runs: list[str]) -> DataFrame:
         .join(store.read(OUTBOX, **runs), key)
         .join(charts.agg(F.count("*").alias("chart_points")), key)
     )
+
+
+def _message_key() -> Column:
+    return F.concat_ws("/", *SERIES_KEY, utc_text("slot"))
+
+
+def _run_ids(published: DataFrame) -> list[str]:
+    """At most one per quarter-hour that had an alert."""
+    return [run_id for (run_id,) in published.select("run_id").distinct().collect()]

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import Moment
+from feedgauge.functions.periods import Moment, whole_days
 from feedgauge.jobs.backfill import logged_runs
-from feedgauge.operators.daily import audience_ratio, messenger_daily_metrics
-from feedgauge.operators.measures import MESSENGER_DAILY
+from feedgauge.operators.daily import feed_daily_metrics, messenger_daily_metrics
+from feedgauge.operators.measures import MESSENGER_DAILY, users_ratio
 from feedgauge.operators.replay import APP_REPORT
 from feedgauge.operators.reports import audience_ratio_series, chart_point, messenger_daily_long, with_display_names
 from feedgauge.operators.retention import COHORTS, cohort_activity, retention_cells
+from feedgauge.scratch import checkpoint
 from feedgauge.sinks.publications import CHARTS, RUN, due_time_of, replace_run, replace_runs, run_id_at
 from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import as_feed_actions, as_message_actions
@@ -26,26 +27,41 @@ def run_app_report(
     *,
     days: int = 7,
     cohorts: int = COHORTS,
+    stored_cohorts: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the three charts due at `as_of` to the chart table below `output`, and return them as read back.
 
-    `display_names` renames series, for example `{"messages_sent": "Messages"}`.
+    `display_names` renames series, for example `{"messages_sent": "Messages"}`. Retention reads all the feed's
+    history, unless `stored_cohorts` is the cohort table that deliveries keep. Then only the last `days` are read.
     """
     feed, messages = as_feed_actions(feed), as_message_actions(messages)
-    bars = messenger_daily_long(messenger_daily_metrics(messages, as_of, days))
-    cells = retention_cells(cohort_activity(feed, as_of, cohorts))
-    ratios = audience_ratio_series(audience_ratio(feed, messages, as_of, days))
-    points = (
-        bars.select(_messenger_point())
-        .union(cells.select(chart_point(F.lit("retention"), "start_day", "day_n", "retention", "label")))
-        .union(ratios.select(chart_point(F.lit("audience_ratio"), F.lit("users_ratio"), "date", "value", "label")))
-    )
+    if stored_cohorts is None:
+        activity = cohort_activity(feed, as_of, cohorts)
+    else:
+        joined = whole_days(as_of, cohorts)
+        is_recent = (F.col("start_day") >= joined.start.date()) & (F.col("start_day") < joined.end.date())
+        activity = stored_cohorts.where(is_recent & (F.col("day") <= joined.end.date()))
+    messenger_days = checkpoint(messenger_daily_metrics(messages, as_of, days))
+    points = app_chart_points(feed_daily_metrics(feed, as_of, days), messenger_days, activity)
     store, run_id = Store(feed.sparkSession, output), run_id_at(as_of)
     with store.revision():
         replace_run(store, APP_REPORT, run_id, {CHARTS: with_display_names(points, display_names)})
     return store.read(CHARTS, job=[APP_REPORT], run_id=[run_id]).drop(*RUN)
 
 
+def app_chart_points(feed_days: DataFrame, messenger_days: DataFrame, activity: DataFrame) -> DataFrame:
+    """The points of the three charts, from both services' daily metrics and the cohort table."""
+    ratios = feed_days.join(messenger_days, "date").withColumn("users_ratio", users_ratio("dau", "message_senders"))
+    ratio_point = chart_point(F.lit("audience_ratio"), F.lit("users_ratio"), "date", "value", "label")
+    cell_point = chart_point(F.lit("retention"), "start_day", "day_n", "retention", "label")
+    return (
+        messenger_daily_long(messenger_days)
+        .select(_messenger_point())
+        .union(retention_cells(activity).select(cell_point))
+        .union(audience_ratio_series(ratios).select(ratio_point))
+    )
+
+
 def backfill_messenger_charts(messages: DataFrame, job_runs: DataFrame, output: str, *, days: int = 7) -> DataFrame:
     """Publish the messenger chart of every logged app report run, as its last successful attempt saw the events.
 

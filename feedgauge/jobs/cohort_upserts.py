@@ -1,4 +1,8 @@
-"""Keep users' first days and the cohort table right across deliveries, without reading earlier events again."""
+"""Keep users' first days and the cohort table right across deliveries, without reading earlier events again.
+
+A delivery writes only its own users, as one more piece of a table of users. Readers merge a user's pieces, and every
+few deliveries the pieces are folded into one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +11,7 @@ from feedgauge.functions.periods import utc_day
 from feedgauge.jobs.deliveries import Delivery
 from feedgauge.operators.events import identified
 from feedgauge.operators.measures import sums
+from feedgauge.scratch import lookup_side
 from feedgauge.sinks.store import Store, Table
 from feedgauge.sources.schemas import as_feed_actions
 
@@ -20,12 +25,17 @@ FEED_USERS = Table(
         "first_delivery": "bigint",
         "last_delivery": "bigint",
     },
+    accumulates=True,
 )
 COHORT_ACTIVITY = Table("cohort_activity", {"start_day": "date", "day": "date", "users": "bigint"})
 
-# Each user's active days, at most one entry per day of the calendar: those that were `known` before the latest
-# delivery, and those that it `added`.
-ACTIVE_DAYS = Table("cohort_active_days", {"user_id": "bigint", "known": "array<date>", "added": "array<date>"})
+# Each user's active days, at most one entry per day of the calendar.
+ACTIVE_DAYS = Table("cohort_active_days", {"user_id": "bigint", "days": "array<date>"}, accumulates=True)
+
+
+def read_feed_users(store: Store) -> DataFrame:
+    """One row per user, with their first and last day and delivery and their number of events."""
+    return _merge_users(store.read(FEED_USERS))
 
 
 def upsert_feed_users(store: Store, delivery: Delivery, feed: DataFrame) -> None:
@@ -34,16 +44,12 @@ def upsert_feed_users(store: Store, delivery: Delivery, feed: DataFrame) -> None
     batch = delivery.batch_for(FEED_USERS.name)
     if store.holds(batch):
         return
-    # An event is a user's history of length one, so events and stored users merge in a single aggregation.
+    # An event is a user's history of length one, so events merge just as stored pieces do.
     day, number = utc_day("time"), F.lit(delivery.number)
-    histories = events.select("user_id", day, day, F.lit(1), number, number)
-    merged = (
-        *(F.min(name).alias(name) for name in ("start_day", "first_delivery")),
-        *(F.max(name).alias(name) for name in ("last_day", "last_delivery")),
-        *sums("events"),
-    )
+    histories = events.select("user_id", day, day, F.lit(1), number, number).toDF(*FEED_USERS.schema)
     with store.revision(batch):
-        store.write(FEED_USERS, store.read(FEED_USERS).union(histories).groupBy("user_id").agg(*merged))
+        store.write(FEED_USERS, _merge_users(histories))
+    store.compact(FEED_USERS, _merge_users)
 
 
 def upsert_cohort_activity(store: Store, delivery: Delivery, feed: DataFrame) -> None:
@@ -56,19 +62,35 @@ def upsert_cohort_activity(store: Store, delivery: Delivery, feed: DataFrame) ->
     batch = delivery.batch_for(COHORT_ACTIVITY.name)
     if store.holds(batch):
         return
+    user_days = events.select("user_id", utc_day("time").alias("day")).distinct().repartition("user_id")
     with store.revision(batch):
-        store.write(ACTIVE_DAYS, _add_days(store.read(ACTIVE_DAYS), events))
-        cells = store.read(COHORT_ACTIVITY).unionByName(_cell_changes(store.read(ACTIVE_DAYS)))
+        earlier = store.read(ACTIVE_DAYS)
+        store.write(ACTIVE_DAYS, user_days.groupBy("user_id").agg(F.collect_list("day").alias("days")))
+        changes = _cell_changes(_known_and_added(earlier, store.written(ACTIVE_DAYS)))
+        cells = store.read(COHORT_ACTIVITY).unionByName(changes)
         store.write(COHORT_ACTIVITY, cells.groupBy("start_day", "day").agg(*sums("users")).where("users > 0"))
+    store.compact(ACTIVE_DAYS, _merge_days)
 
 
-def _add_days(active_days: DataFrame, events: DataFrame) -> DataFrame:
-    stored = active_days.select("user_id", F.concat("known", "added").alias("stored"))
-    user_days = events.select("user_id", utc_day("time").alias("day")).distinct().repartition("user_id")
-    delivered = user_days.groupBy("user_id").agg(F.collect_list("day").alias("delivered"))
-    known, seen = (F.coalesce(name, F.array()) for name in ("stored", "delivered"))
-    return stored.join(delivered, "user_id", "full").select(
-        "user_id", known.alias("known"), F.array_except(seen, known).alias("added")
+def _merge_users(histories: DataFrame) -> DataFrame:
+    merged = histories.groupBy("user_id").agg(
+        *(F.min(name).alias(name) for name in ("start_day", "first_delivery")),
+        *(F.max(name).alias(name) for name in ("last_day", "last_delivery")),
+        *sums("events"),
+    )
+    return merged.select(*FEED_USERS.schema)
+
+
+def _merge_days(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("user_id").agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+
+
+def _known_and_added(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For the delivery's users alone, the days that were `known` before it and those that it `added`."""
+    stored = _merge_days(earlier.join(lookup_side(delivered.select("user_id")), "user_id", "left_semi"))
+    known = F.coalesce("stored", F.array())
+    return delivered.join(stored.toDF("user_id", "stored"), "user_id", "left").select(
+        known.alias("known"), F.array_except("days", known).alias("added")
     )
 
 

@@ -12,6 +12,8 @@ from feedgauge.sinks.store import Store, Table
 from feedgauge.sources.exports import ACCEPTED, parse_feed_lines, parse_message_lines, read_export
 from feedgauge.sources.schemas import EVENT_DAY, EVENT_EXTRAS, EXPORT_LINES, FEED_ACTIONS, MESSAGE_ACTIONS, Schema
 
+_ID_RANGE_BITS = 20
+
 
 @dataclass(frozen=True, eq=False)
 class Export:
@@ -29,8 +31,9 @@ class Export:
 
     @property
     def quarantine(self) -> Table:
-        """The rejected lines, with their payload and the reason."""
-        return Table(f"{self.name}_quarantine", {**EXPORT_LINES, "status": "string"}, accumulates=True)
+        """The rejected lines, with their payload and the reason, laid out by ranges of about a million ids."""
+        schema = {**EXPORT_LINES, "status": "string", "id_range": "bigint"}
+        return Table(f"{self.name}_quarantine", schema, ("id_range",), accumulates=True)
 
 
 FEED_EXPORT = Export("feed_actions", FEED_ACTIONS, parse_feed_lines)
@@ -51,18 +54,19 @@ def load_lines(store: Store, export: Export, lines: DataFrame) -> None:
     Copies of a line are identical and so fall on the same event day. Looking for earlier copies therefore reads only
     the ids of the days and the id range at hand, however much has been loaded before.
     """
-    with cached(export.parse(lines).distinct().withColumn(EVENT_DAY, utc_day("time"))) as parsed:
-        extent = F.min("line_id"), F.max("line_id"), F.collect_set(F.col(EVENT_DAY).cast("string"))
-        first_id, last_id, days = parsed.agg(*extent).first()
+    places = {EVENT_DAY: utc_day("time"), "id_range": F.shiftright("line_id", _ID_RANGE_BITS)}
+    with cached(export.parse(lines).distinct().withColumns(places)) as parsed:
+        extent = F.min("line_id"), F.max("line_id"), *(F.collect_set(F.col(name).cast("string")) for name in places)
+        first_id, last_id, days, id_ranges = parsed.agg(*extent).first()
         if first_id is None:
             return
         known = (
             store.read(export.events, event_day=days)
             .select("line_id")
-            .union(store.read(export.quarantine).select("line_id"))
+            .union(store.read(export.quarantine, id_range=id_ranges).select("line_id"))
             .where(F.col("line_id").between(first_id, last_id))
         )
         fresh = parsed.join(known, "line_id", "left_anti")
         with store.revision():
             store.write(export.events, fresh.where(F.col("status") == ACCEPTED))
-            store.write(export.quarantine, fresh.where(F.col("status") != ACCEPTED).hint("rebalance"))
+            store.write(export.quarantine, fresh.where(F.col("status") != ACCEPTED))

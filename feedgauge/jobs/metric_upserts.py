@@ -2,7 +2,8 @@
 
 A delivery's counts are simply added to the stored ones. Its distinct users are added too, less those whom earlier
 deliveries already brought to the same period. To find those, each delivery is kept as one row per period and member,
-partitioned by day. No event is read twice, and only the members of the touched days are looked at.
+partitioned by day and sorted by period. No event is read twice, and only the members of the touched periods are
+looked at. A day that has gathered many deliveries is compacted.
 """
 
 from pyspark.sql import DataFrame
@@ -66,13 +67,16 @@ def _merge(store: Store, delivery: Delivery, metrics: MetricTable, members: Data
     if store.holds(batch):
         return
     membership = [*metrics.key, "audience", "user_id"]
-    kept = Table(f"{metrics.name}_members", dict(members.dtypes), ("day",), accumulates=True)
+    kept = Table(f"{metrics.name}_members", dict(members.dtypes), ("day",), tuple(membership), accumulates=True)
+    counts = [name for name in members.columns if name not in (*membership, "day")]
     with store.revision(batch):
         store.write(kept, members)
         # Read back, the delivery has a known size. If that is small, Spark probes the earlier members without
         # shuffling them.
         delivered, days = store.written(kept), store.touched(kept)
         earlier = Store(store.spark, store.root).read(kept, day=days).select(membership)
+        if "bucket" in metrics.key and earlier.inputFiles():
+            earlier = earlier.where(_in_buckets_of(delivered))
         repeated = earlier.join(delivered, membership, "left_semi").distinct()
         signed = delivered.withColumn("sign", F.col("user_id").isNotNull().cast("long")).unionByName(
             repeated.withColumn("sign", F.lit(-1)), allowMissingColumns=True
@@ -84,3 +88,10 @@ def _merge(store: Store, delivery: Delivery, metrics: MetricTable, members: Data
             }
         )
         metrics.add(store, changes.fillna(0), days, first_delivery=F.min, last_delivery=F.max)
+    store.compact(kept, lambda pieces: pieces.groupBy(membership).agg(*sums(*counts)), day=days)
+
+
+def _in_buckets_of(rows: DataFrame) -> str:
+    """A condition that lets Parquet skip all other buckets. It lists at most 96 for each day that `rows` touch."""
+    starts = [start for (start,) in rows.select(F.unix_seconds("bucket")).distinct().collect()]
+    return f"bucket IN ({', '.join(f'timestamp_seconds({start})' for start in starts)})"

@@ -12,14 +12,15 @@ from feedgauge.scratch import checkpoint
 
 USAGE = ("active_days", "views", "likes", "messages_sent")
 
-_CELL_WIDTH = 0.1
+# The fit has settled when no centre moves by more than this share of the points' spread.
+_TOLERANCE = 1e-3
 
 
 def usage_clusters(events: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
     """Each user's usage counts and k-means `cluster`, numbered from the lightest use to the heaviest.
 
-    A user's point is the logarithm of 1 plus each count. The centres are fitted to the weighted means of a fine grid
-    of cells, whose number hardly grows with the audience, so iterating is cheap. Each user then joins the nearest.
+    A user's point is the logarithm of 1 plus each count. The centres are fitted to all distinct points, weighted by
+    their users. Each user then joins the nearest. With fewer distinct points than clusters, each is its own.
     """
     usage = checkpoint(
         identified(events)
@@ -28,22 +29,19 @@ def usage_clusters(events: DataFrame, clusters: int = 5, restarts: int = 3) -> D
         .select("user_id", *USAGE)
     )
     point = [F.log1p(name) for name in USAGE]
-    cells = checkpoint(
-        usage.groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in point)).alias("cell"))
-        .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("users"))
-        .sortWithinPartitions("cell")
-    )
-    return usage.withColumn("cluster", _nearest(point, sorted(_centres(cells, clusters, restarts), key=sum)))
-
-
-def _centres(cells: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
-    """The best of several fits. With no more cells than clusters, each cell is a cluster of its own."""
-    first_cells = cells.take(clusters + 1)
-    if len(first_cells) <= clusters:
-        return [cell.features.toArray().tolist() for cell in first_cells]
-    k_means = KMeans(k=clusters, weightCol="users", maxIter=100, tol=1e-3)
-    best = min((k_means.setSeed(seed).fit(cells) for seed in range(restarts)), key=lambda fit: fit.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    points = checkpoint(usage.groupBy(*USAGE).agg(F.count("*").alias("users")).sortWithinPartitions(*USAGE))
+    return usage.withColumn("cluster", _nearest(point, sorted(_centres(points, point, clusters, restarts), key=sum)))
+
+
+def _centres(points: DataFrame, point: list[Column], clusters: int, restarts: int) -> list[list[float]]:
+    """The best of several fits."""
+    (spread,) = points.agg(F.sqrt(sum(map(F.var_pop, point)))).first()
+    if spread is None:
+        return []
+    k_means = KMeans(k=clusters, weightCol="users", maxIter=100, tol=_TOLERANCE * spread)
+    features = points.withColumn("features", array_to_vector(F.array(*point)))
+    fits = (k_means.setSeed(seed).fit(features) for seed in range(restarts))
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

@@ -2,47 +2,71 @@
 
 A count is modelled as the day's level times the shape of the day. The level follows a straight trend with a factor
 per weekday. Floods are capped and days with an outage are left out before anything is averaged.
+
+All history is used. Days without any event are not filled in, so a stray timestamp adds one day and not decades.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import ratio, relative_change
-from feedgauge.functions.periods import DAY, HOUR, WEEK, Moment, Period, floor_moment, shift, slot_of_day, utc_day
+from feedgauge.functions.periods import (
+    BUCKET,
+    DAY,
+    HOUR,
+    MICROSECOND,
+    WEEK,
+    Moment,
+    Period,
+    before,
+    floor_moment,
+    floor_time,
+    seconds,
+    shift,
+    slot_of_day,
+    utc_day,
+)
 from feedgauge.operators.events import time_span, within
 from feedgauge.operators.incidents import usable_incidents, with_incident_flag, with_incidents
-from feedgauge.operators.series import SERIES_KEY, bucket_counts, count_series, fill_buckets
+from feedgauge.operators.series import COUNT_METRICS, SERIES_KEY, bucket_counts, count_series, fill_buckets, fill_days
 from feedgauge.scratch import checkpoint
 
-HISTORY = 8 * WEEK
+HALF_LIFE = 8 * WEEK
 
 _CAP_QUANTILE = 0.95
 _SMOOTHING_SLOTS = 2
 _OUTAGE_LEVEL = 0.5
 _LEVEL_ERROR = 0.05
+# A day with less than this share of the mean day's audience holds only stray timestamps.
+_STRAY_LEVEL = 0.05
 
 
 def metric_forecast(
-    events: DataFrame, as_of: Moment, horizon: timedelta = WEEK, history: timedelta = HISTORY, coverage: float = 0.96
+    events: DataFrame,
+    as_of: Moment,
+    horizon: timedelta = WEEK,
+    half_life: timedelta = HALF_LIFE,
+    coverage: float = 0.96,
 ) -> DataFrame:
-    """Forecast every bucket of the count series from the day of `as_of` on, using only the days before it.
+    """Forecast every bucket of the count series from the day of `as_of` on, from all the days before it.
 
-    The band is the range that held `coverage` of the past errors, widened for the error of the level. `actual` is
-    what the events say so far, for comparison.
+    A day's weight halves with each `half_life` of age. The band is the range that held `coverage` of the past errors,
+    widened for the error of the level. `actual` is what the events say so far, for comparison.
     """
     start = floor_moment(as_of, DAY)
-    period = Period(start - history, start + horizon)
     is_past = F.col("bucket") < F.lit(start)
-    series = count_series(fill_buckets(bucket_counts(within(events, period)), period))
+    counts = checkpoint(bucket_counts(within(events, before(start + horizon))))
+    past = fill_days(counts, counts.where(is_past).select(utc_day("bucket").alias("day")))
+    series = count_series(past.union(fill_buckets(counts, Period(start, start + horizon))))
     forecast = F.col("forecast")
     noise = F.sqrt(forecast + 1)
     past_error = F.when(F.col("own_level").isNotNull(), (F.col("known") - forecast) / noise)
     tails = F.percentile(past_error, [(1 - coverage) / 2, (1 + coverage) / 2]).over(Window.partitionBy(*SERIES_KEY))
     below, above = F.least(F.col("tails")[0], F.lit(0)), F.greatest(F.col("tails")[1], F.lit(0))
     return (
-        with_normal_traffic(series.withColumn("known", F.when(is_past, F.col("value"))))
+        with_normal_traffic(series.withColumn("known", F.when(is_past, F.col("value"))), half_life)
         .withColumn("forecast", F.col("usual_level") * F.col("shape"))
         .withColumn("tails", tails)
         .where(~is_past)
@@ -57,16 +81,19 @@ def metric_forecast(
     )
 
 
-def incident_impact_estimate(events: DataFrame, labels: DataFrame, history: timedelta = HISTORY) -> DataFrame:
+def incident_impact_estimate(events: DataFrame, labels: DataFrame) -> DataFrame:
     """What each incident added to or took from each count of its source, over the buckets that it overlaps.
 
     `expected` is learned from the buckets outside all incidents, at the level of the incident's own day. `impact` is
     `actual` minus `expected`; for `active_users` it is in users times buckets. `margin` is three standard errors of
-    ordinary noise, and an incident within it left no clear trace. Incidents without a usable period get no rows, nor
-    do the parts of one that lie outside the events' time span.
+    ordinary noise, and an incident within it left no clear trace. Incidents without a usable period get no rows.
+
+    Before the events begin and after they end, an outage cannot be told from missing data. Such buckets are counted
+    as `unpriced_buckets`, and an incident that has no others gets null estimates.
     """
     counts = checkpoint(bucket_counts(events))
-    buckets = with_incident_flag(fill_buckets(counts, _span_around_incidents(counts, labels, history)), labels)
+    filled = fill_days(counts, _days_to_price(counts, labels)).where(time_span(counts, "bucket").holds("bucket"))
+    buckets = with_incident_flag(filled, labels)
     series = count_series(buckets).withColumn("known", F.when(~F.col("is_incident"), F.col("value")))
     expected, impact = F.col("expected"), F.col("actual") - F.col("expected")
     # The median squared error of a normal variable is 0.455 times its variance. Unlabelled incidents cannot move it.
@@ -77,7 +104,7 @@ def incident_impact_estimate(events: DataFrame, labels: DataFrame, history: time
         .withColumn("expected", F.coalesce("own_level", "usual_level") * F.col("shape"))
         .withColumn("variance", dispersion * (expected + 1))
     )
-    return (
+    priced = (
         with_incidents(fitted, labels)
         .where("incident_id IS NOT NULL")
         .groupBy("incident_id", *SERIES_KEY)
@@ -87,18 +114,25 @@ def incident_impact_estimate(events: DataFrame, labels: DataFrame, history: time
             F.sum("expected").alias("expected"),
             (3 * F.sqrt(F.sum("variance"))).alias("margin"),
         )
+    )
+    return (
+        _incident_series(labels)
+        .join(priced, ["incident_id", *SERIES_KEY], "left")
+        .fillna(0, ["buckets"])
         .withColumns(
             {
                 "impact": impact,
                 "relative_impact": relative_change("actual", "expected"),
                 "is_significant": F.abs(impact) > F.col("margin"),
+                "unpriced_buckets": F.col("length") - F.col("buckets"),
             }
         )
+        .drop("length")
     )
 
 
-def with_normal_traffic(series: DataFrame) -> DataFrame:
-    """Fit the model to the non-null `known` values of gap-free series.
+def with_normal_traffic(series: DataFrame, half_life: timedelta | None = None) -> DataFrame:
+    """Fit the model to the non-null `known` values of filled days, weighted by age if there is a `half_life`.
 
     Adds the bucket's `shape`, the day's `usual_level` by trend and weekday, and its `own_level`, which is null unless
     most of the day is known and it was no outage.
@@ -106,19 +140,23 @@ def with_normal_traffic(series: DataFrame) -> DataFrame:
     known = F.col("known")
     cap = F.percentile(known, _CAP_QUANTILE).over(Window.partitionBy(*SERIES_KEY, slot_of_day("bucket", HOUR)))
     is_alive = F.max(known).over(Window.partitionBy(*SERIES_KEY, "day")) > 0
+    newest = F.max(F.when(known.isNotNull(), F.col("day"))).over(Window.partitionBy(*SERIES_KEY))
+    weight = F.lit(1.0) if half_life is None else F.pow(0.5, F.abs("age") / (half_life / DAY))
     points = checkpoint(
         series.withColumns({"day": utc_day("bucket"), "slot": slot_of_day("bucket")})
         .repartition(*SERIES_KEY)
         .withColumn("known", F.when(is_alive, known))
         .withColumn("capped", F.when(known.isNotNull(), F.least(known, cap)))
+        .withColumn("age", F.datediff(newest, "day"))
+        .withColumn("weight", weight)
     )
     shaped = points.join(_day_shape(points), [*SERIES_KEY, "slot"])
-    return shaped.join(_day_levels(shaped), [*SERIES_KEY, "day"]).drop("day", "slot", "capped")
+    return shaped.join(_day_levels(shaped), [*SERIES_KEY, "day"]).drop("day", "slot", "capped", "age", "weight")
 
 
 def _day_shape(points: DataFrame) -> DataFrame:
     nearby = Window.partitionBy(*SERIES_KEY).orderBy("slot").rowsBetween(-_SMOOTHING_SLOTS, _SMOOTHING_SLOTS)
-    slots = points.groupBy(*SERIES_KEY, "slot").agg(F.avg("capped").alias("shape"))
+    slots = points.groupBy(*SERIES_KEY, "slot").agg(_weighted_mean(F.col("capped")).alias("shape"))
     return slots.withColumn("shape", F.coalesce(F.avg("shape").over(nearby), F.lit(0.0)))
 
 
@@ -126,23 +164,40 @@ def _day_levels(shaped: DataFrame) -> DataFrame:
     is_known = F.col("capped").isNotNull()
     level = F.when(F.avg(is_known.cast("int")) > 0.5, ratio(F.sum("capped"), F.sum(F.when(is_known, F.col("shape")))))
     whole, weekday = Window.partitionBy(*SERIES_KEY), Window.partitionBy(*SERIES_KEY, F.weekday("day"))
-    own, age = F.col("own_level"), F.unix_date("day")
-    line = F.regr_intercept(own, age).over(whole) + F.regr_slope(own, age).over(whole) * age
+    own, offset = F.col("own_level"), F.col("offset")
+    spread = _weighted_mean(F.when(own.isNotNull(), offset * offset), whole)
+    slope = F.when(spread > 1e-9, _weighted_mean(offset * own, whole) / spread).otherwise(0.0)
     weekday_factor = F.coalesce(F.median(ratio(own, "trend")).over(weekday), F.lit(1.0))
     return (
-        shaped.groupBy(*SERIES_KEY, "day")
+        shaped.groupBy(*SERIES_KEY, "day", "age", "weight")
         .agg(level.alias("own_level"))
         .withColumn("own_level", F.when(own > _OUTAGE_LEVEL * F.median(own).over(whole), own))
-        .withColumn("trend", F.greatest(F.coalesce(line, F.avg(own).over(whole)), F.lit(0.0)))
+        .withColumn("offset", F.col("age") - _weighted_mean(F.when(own.isNotNull(), F.col("age")), whole))
+        .withColumn("trend", F.greatest(_weighted_mean(own, whole) + slope * offset, F.lit(0.0)))
         .select(*SERIES_KEY, "day", "own_level", (F.col("trend") * weekday_factor).alias("usual_level"))
     )
 
 
-def _span_around_incidents(counts: DataFrame, labels: DataFrame, history: timedelta) -> Period:
-    """The events' time span, cut to `history` around the incidents so that one stray timestamp cannot stretch it."""
-    reach = (
-        usable_incidents(labels)
-        .groupBy("source")
-        .agg(shift(F.min("started_at"), -history).alias("since"), shift(F.max("started_at"), history).alias("until"))
-    )
-    return time_span(counts.join(reach, "source").where("bucket BETWEEN since AND until"), "bucket")
+def _weighted_mean(value: Column, window: WindowSpec | None = None) -> Column:
+    totals = F.sum(value * F.col("weight")), F.sum(F.when(value.isNotNull(), F.col("weight")))
+    return ratio(*(total if window is None else total.over(window) for total in totals))
+
+
+def _days_to_price(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The days with events, and the silent days of incidents between the first and the last day of real traffic."""
+    days = counts.groupBy(utc_day("bucket").alias("day")).agg(F.sum("active_users").alias("audience"))
+    (usual,) = days.agg(F.avg("audience")).first()
+    if usual is None:
+        return days
+    first, last = days.where(F.col("audience") >= _STRAY_LEVEL * usual).agg(F.min("day"), F.max("day")).first()
+    since, until = F.greatest(utc_day("started_at"), F.lit(first)), F.least(utc_day("ended_at"), F.lit(last))
+    of_incidents = usable_incidents(labels).where(since <= until).select(F.explode(F.sequence(since, until)))
+    return days.select("day").union(of_incidents)
+
+
+def _incident_series(labels: DataFrame) -> DataFrame:
+    """Each count of each usable incident's source, with the incident's `length` in buckets."""
+    metrics = F.coalesce(*(F.when(F.col("source") == key, F.lit(list(names))) for key, names in COUNT_METRICS.items()))
+    first, last = (F.unix_seconds(floor_time(time)) for time in ("started_at", shift("ended_at", -MICROSECOND)))
+    length = ((last - first) / seconds(BUCKET) + 1).cast("long").alias("length")
+    return usable_incidents(labels).select("incident_id", "source", F.explode(metrics).alias("metric"), length)

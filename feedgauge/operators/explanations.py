@@ -14,7 +14,16 @@ from feedgauge.operators.measures import APP_BUCKET, sums
 from feedgauge.operators.series import SERIES_KEY, alert_series, count_series, segment_counts
 from feedgauge.scratch import checkpoint
 
+LOCAL, EVEN, UNEXPLAINED = "local", "evenly_spread", "unexplained"
+
 _ALERT = (*SERIES_KEY, "bucket")
+# A suspect has at least twice the odds of its usual share, and lies this many standard errors above it.
+_SUSPECT_ODDS = 2
+_SUSPECT_ERRORS = 3
+# A suspect with half the share of one that is needed is named too, since there is no reason to blame only the other.
+_PEER_SHARE = 0.5
+# A shorter explanation must keep this much of the best one's surprise, or it blames too many users who were not hit.
+_SHARPNESS = 0.8
 
 
 def anomaly_drivers(
@@ -52,40 +61,49 @@ def anomaly_root_cause_search(
 ) -> DataFrame:
     """For every alert, the smallest set of slices that explains it, searched over all subsets of `dimensions`.
 
-    A slice has a `share` of the alert's deviation and a `usual_share` of the baseline's traffic. It is a suspect if
-    the first exceeds the second by `min_surprise`, so being large is not enough. An explanation is a set of suspects,
-    all sliced the same way, whose shares reach `explain`. The one with the fewest slices wins, then the most
-    surprising, then the one with the fewest dimensions. An alert that no suspects explain hit everybody alike, and
-    gets one row with 'all' in each dimension.
+    A slice has a `share` of the alert's deviation and a `usual_share` of the traffic before the alert. It is a suspect
+    if the first is clearly above the second, also against the traffic's ordinary noise, so being large is not enough.
+    An explanation is any number of the largest suspects, all sliced the same way, whose shares together exceed their
+    usual ones by `min_surprise`. Of the sharp ones, that with the fewest slices and then dimensions wins.
+
+    The `finding` is 'local' if their shares reach `explain`, and 'unexplained' if they are only a lead. Where nothing
+    stands out it is 'evenly_spread', in one row with 'all' in each dimension.
 
     For the click-through rate, the deviation is the likes beyond what the views earn at the earlier buckets' rate.
     """
     slices = _slice_shares(_alerts_by_segment(events, users, dimensions, alert_series), dimensions)
-    everybody = F.col("depth") == 0
-    surprise = F.col("share") - F.col("usual_share")
-    suspects = slices.where(everybody | (surprise >= min_surprise))
+    everybody, share, usual = F.col("depth") == 0, F.col("share"), F.col("usual_share")
+    has_odds = share * (1 - usual) >= _SUSPECT_ODDS * usual * (1 - share)
+    suspects = slices.where(everybody | (has_odds & (share - usual > _SUSPECT_ERRORS * F.col("error"))))
 
     same_slicing = Window.partitionBy(*_ALERT, "sliced_by")
     largest_first = same_slicing.orderBy(F.desc("share"), *dimensions)
     explained_before = F.sum("share").over(largest_first.rowsBetween(Window.unboundedPreceding, -1))
+    finding = F.when(everybody, EVEN).when(F.col("explained") >= explain, LOCAL).otherwise(UNEXPLAINED)
     explanations = (
         suspects.withColumn("needed", F.coalesce(explained_before, F.lit(0.0)) < explain)
-        .where("needed")
+        .withColumn("least_needed", F.min(F.when(F.col("needed"), share)).over(same_slicing))
+        .where(share >= _PEER_SHARE * F.col("least_needed"))
         .withColumns(
             {
                 "place": F.row_number().over(largest_first).cast("long"),
                 "slices": F.count("*").over(same_slicing),
                 "explained": F.sum("share").over(same_slicing),
-                "surprise": F.round(F.sum(surprise).over(same_slicing), 9),
+                "surprise": F.round(F.sum(share - usual).over(same_slicing), 9),
             }
         )
-        .where(F.col("explained") >= explain)
+        .where(everybody | (F.col("surprise") >= min_surprise))
+        .withColumn("finding", finding)
+        .withColumn("best", F.max("surprise").over(Window.partitionBy(*_ALERT, "finding")))
+    )
+    is_blunt = F.col("surprise") < _SHARPNESS * F.col("best")
+    best_first = Window.partitionBy(*_ALERT).orderBy(
+        everybody, F.col("finding") != LOCAL, is_blunt, "slices", F.desc("surprise"), "depth", "sliced_by"
     )
-    best_first = Window.partitionBy(*_ALERT).orderBy(everybody, "slices", F.desc("surprise"), "depth", "sliced_by")
     return (
         explanations.withColumn("choice", F.rank().over(best_first))
         .where("choice = 1")
-        .select(*_ALERT, "place", "sliced_by", *dimensions, "share", "usual_share", "explained")
+        .select(*_ALERT, "place", "sliced_by", *dimensions, "share", "usual_share", "explained", "finding")
         .fillna(ALL, list(dimensions))
     )
 
@@ -93,7 +111,10 @@ def anomaly_root_cause_search(
 def _alerts_by_segment(
     events: DataFrame, users: DataFrame, dimensions: Sequence[str], to_series: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """One row per alert and segment, with each count in the alert's bucket (`now_`) and baseline (`total_`)."""
+    """One row per alert and segment, with each count in the alert's bucket (`now_`) and its baseline (`total_`).
+
+    `squares_` is the sum of its squares over the baseline's earlier buckets.
+    """
     segments = checkpoint(segment_counts(events, users, dimensions))
     totals = segments.groupBy("source", "bucket").agg(*sums(*APP_BUCKET.names))
     alerts = rolling_anomalies(to_series(totals)).where("is_anomaly")
@@ -105,17 +126,23 @@ def _alerts_by_segment(
         .agg(
             *(F.sum(F.when(is_now, F.col(name)).otherwise(0)).alias(f"now_{name}") for name in APP_BUCKET.names),
             *(F.sum(name).alias(f"total_{name}") for name in APP_BUCKET.names),
+            *(F.sum(F.when(~is_now, F.pow(name, 2))).alias(f"squares_{name}") for name in APP_BUCKET.names),
         )
     )
 
 
 def _own_count(prefix: str) -> Column:
-    """The count that the row's `metric` names; null for a rate."""
-    return F.coalesce(*(F.when(F.col("metric") == name, F.col(f"{prefix}_{name}")) for name in APP_BUCKET.names))
+    """The count that the row's `metric` names, or the likes for their rate."""
+    named = (F.when(F.col("metric") == name, F.col(f"{prefix}_{name}")) for name in APP_BUCKET.names)
+    return F.coalesce(*named, f"{prefix}_likes")
 
 
 def _slice_shares(by_segment: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """`share` and `usual_share` of every slice of every subset of the dimensions; unused dimensions are null."""
+    """`share`, its standard `error` and `usual_share` of every slice of every subset of the dimensions.
+
+    Unused dimensions are null. The error is that of a count with the variance per event that the segments showed
+    before the alert, and at least that of one such clump of events.
+    """
     alert = Window.partitionBy(*_ALERT)
     is_rate = F.col("metric") == "ctr"
     likes_before, views_before = (
@@ -125,8 +152,17 @@ def _slice_shares(by_segment: DataFrame, dimensions: Sequence[str]) -> DataFrame
     excess = F.when(is_rate, F.col("now_likes") * views_before - F.col("now_views") * likes_before).otherwise(
         F.col("n") * _own_count("now") - _own_count("total")
     )
-    traffic = F.when(is_rate, F.col("total_views")).otherwise(_own_count("total"))
-    wholes = {f"whole_{name}": F.sum(name).over(alert) for name in ("excess", "traffic")}
+    earlier, buckets = _own_count("total") - _own_count("now"), F.col("n") - 1
+    traffic = F.when(is_rate, F.col("total_views") - F.col("now_views")).otherwise(earlier)
+    variation = F.sum(_own_count("squares") - ratio(F.pow(earlier, 2), buckets)).over(alert)
+    wholes = {
+        **{f"whole_{name}": F.sum(name).over(alert) for name in ("excess", "traffic")},
+        "scale": F.when(is_rate, views_before).otherwise(buckets),
+        "level": F.greatest(F.sum(_own_count("now")).over(alert), ratio(F.sum(earlier).over(alert), buckets)),
+        "clump": F.greatest(ratio(variation, F.sum(earlier).over(alert)), F.lit(0.0)),
+    }
+    usual = F.coalesce(ratio("traffic", "whole_traffic"), F.lit(0.0))
+    noise = F.sqrt(F.col("clump") * (usual * F.col("level") + F.col("clump")))
     subsets = [list(used) for size in range(len(dimensions) + 1) for used in combinations(dimensions, size)]
     values = (F.when(F.array_contains("used", name), F.col(name)).alias(name) for name in dimensions)
     everybody = F.size("used") == 0
@@ -143,6 +179,7 @@ def _slice_shares(by_segment: DataFrame, dimensions: Sequence[str]) -> DataFrame
             F.size("used").alias("depth"),
             F.when(everybody, "none").otherwise(F.array_join("used", ",")).alias("sliced_by"),
             F.when(everybody, 1.0).otherwise(ratio("excess", "whole_excess")).alias("share"),
-            ratio("traffic", "whole_traffic").alias("usual_share"),
+            ratio(noise * F.col("scale"), F.abs("whole_excess")).alias("error"),
+            usual.alias("usual_share"),
         )
     )

@@ -18,6 +18,17 @@ ALERT_TEMPLATE = (
     "Current value {value}, a deviation of {deviation_pct}% from the mean\n"
     "Bucket from {bucket} UTC"
 )
+DISPLAY_NAMES = {
+    "dau": "Daily active users",
+    "active_users": "Active users",
+    "views": "Views",
+    "likes": "Likes",
+    "ctr": "Click-through rate",
+    "messages_sent": "Messages",
+    "message_senders": "People writing",
+    "message_receivers": "People written to",
+    "users_ratio": "Feed users per sender",
+}
 
 
 def with_summary_text(daily: DataFrame, template: str = SUMMARY_TEMPLATE) -> DataFrame:
@@ -44,10 +55,14 @@ def feed_weekly_panels(daily: DataFrame) -> DataFrame:
     )
 
 
-def messenger_daily_long(daily: DataFrame) -> DataFrame:
-    """One `(date, type, value)` row per bar of the messenger chart. Other columns are carried along."""
+def messenger_daily_long(daily: DataFrame, display_names: Mapping[str, str] | None = None) -> DataFrame:
+    """One `(date, type, value)` row per bar of the messenger chart. Other columns are carried along.
+
+    `type` is the metric's entry in `display_names`, or else its own name.
+    """
     carried = [name for name in daily.columns if name not in MESSENGER_METRICS]
-    return daily.unpivot(carried, list(MESSENGER_METRICS), "type", "value")
+    bars = [F.col(name).alias((display_names or {}).get(name, name)) for name in MESSENGER_METRICS]
+    return daily.unpivot(carried, bars, "type", "value")
 
 
 def audience_ratio_series(ratios: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import BUCKET, DAY, Moment, Period, closed_buckets, floor_time, seconds
+from feedgauge.functions.periods import BUCKET, DAY, Moment, Period, closed_buckets, day_start, floor_time, seconds
 from feedgauge.operators.events import FEED, MESSENGER, SOURCES, per_source, timed, with_segments, within
 from feedgauge.operators.measures import APP_BUCKET, FEED_BUCKET, MESSENGER_BUCKET, bucket_ctr, measure
 
@@ -56,8 +56,14 @@ def segment_counts(events: DataFrame, users: DataFrame, dimensions: Sequence[str
 def fill_buckets(counts: DataFrame, period: Period) -> DataFrame:
     """Exactly the buckets of `period` for both sources, with zeros where `counts` has no row."""
     starts = counts.sparkSession.range(int(period.start.timestamp()), int(period.end.timestamp()), seconds(BUCKET))
-    grid = starts.select(F.explode(F.lit(list(SOURCES))).alias("source"), F.timestamp_seconds("id").alias("bucket"))
-    return grid.join(counts, ["source", "bucket"], "left").fillna(0, APP_BUCKET.names)
+    return _filled(counts, starts)
+
+
+def fill_days(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """`fill_buckets` for the dates in a `day` column, which may repeat and may lie far apart."""
+    midnight = F.unix_seconds(day_start("day"))
+    starts = F.sequence(midnight, midnight + seconds(DAY - BUCKET), F.lit(seconds(BUCKET)))
+    return _filled(counts, days.select("day").distinct().select(F.explode(starts).alias("id")))
 
 
 def count_series(counts: DataFrame) -> DataFrame:
@@ -76,6 +82,11 @@ def names_series(metrics: Mapping[str, Sequence[str]]) -> Column:
     return reduce(or_, matches)
 
 
+def _filled(counts: DataFrame, starts: DataFrame) -> DataFrame:
+    grid = starts.select(F.explode(F.lit(list(SOURCES))).alias("source"), F.timestamp_seconds("id").alias("bucket"))
+    return grid.join(counts, ["source", "bucket"], "left").fillna(0, APP_BUCKET.names)
+
+
 def _bucket(width: timedelta) -> Column:
     return floor_time("time", width).alias("bucket")
 

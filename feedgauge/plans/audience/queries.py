@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.operators import accounts, audience, circles
+from feedgauge.operators import accounts, audience, circles, replies
 from feedgauge.plans.defaults import all_events
 from feedgauge.sources.tables import Tables
 
@@ -50,3 +50,8 @@ def user_ctr_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def messenger_circles(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of users that messages connect."""
     return circles.messenger_circles(Tables(spark, folder).message_actions())
+
+
+def messenger_reply_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's messages are answered within 24 hours, and how fast."""
+    return replies.messenger_reply_times(Tables(spark, folder).message_actions())

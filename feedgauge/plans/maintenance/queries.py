@@ -77,7 +77,7 @@ def first_seen_day_upsert(
 ) -> DataFrame:
     """Maintain the table of each feed user's first and last day."""
     store = _deliver(cohort_upserts.upsert_feed_users, [Tables(spark, folder).feed_actions()], output, cuts)
-    return store.read(cohort_upserts.FEED_USERS)
+    return cohort_upserts.read_feed_users(store)
 
 
 def cohort_activity_upsert(

@@ -1,3 +1 @@
-SELECT date, unnest(['messages_sent', 'message_senders', 'message_receivers']) AS type,
-       unnest([messages_sent, message_senders, message_receivers]) AS value
-FROM $messenger_daily_metrics
+SELECT date, $display_names[type] AS type, value FROM $messenger_bars

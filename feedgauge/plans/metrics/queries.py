@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import Moment
-from feedgauge.operators import daily, reports, series
+from feedgauge.operators import daily, reports, series, significance
 from feedgauge.plans.defaults import AS_OF, event_tables
 from feedgauge.sources.tables import Tables
 
@@ -30,8 +30,8 @@ def messenger_daily_metrics(spark: SparkSession, folder: str, as_of: Moment = AS
 
 
 def messenger_daily_long(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
-    """The last seven days of the messenger, one row per bar of its chart."""
-    return reports.messenger_daily_long(messenger_daily_metrics(spark, folder, as_of))
+    """The last seven days of the messenger, one row per bar of its chart, under readable names."""
+    return reports.messenger_daily_long(messenger_daily_metrics(spark, folder, as_of), reports.DISPLAY_NAMES)
 
 
 def audience_ratio(spark: SparkSession, folder: str, as_of: Moment = AS_OF) -> DataFrame:
@@ -68,3 +68,8 @@ def feed_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Daily feed metrics by platform, country and origin, with all subtotals."""
     tables = Tables(spark, folder)
     return daily.feed_metrics_by_segment(tables.feed_actions(), tables.app_users())
+
+
+def ctr_change_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each day's click-through rate really differs from that of a week earlier."""
+    return significance.ctr_change_significance(Tables(spark, folder).feed_actions())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import Moment
-from feedgauge.jobs.alerts import catch_up_alerts, run_alerts
+from feedgauge.jobs.alerts import catch_up_alerts, run_alerts, run_alerts_with_cooldown
 from feedgauge.jobs.app_report import backfill_messenger_charts, run_app_report
+from feedgauge.jobs.chart_export import export_charts
 from feedgauge.jobs.feed_report import backfill_feed_messages, run_feed_report
 from feedgauge.plans.defaults import (
     ALERT_RUN_DUE,
@@ -58,3 +59,13 @@ def write_chart_data(spark: SparkSession, folder: str, output: str | None = None
     """Publish the messenger chart of every logged app report run."""
     tables = Tables(spark, folder)
     return backfill_messenger_charts(tables.message_actions(), tables.job_runs(), output_or_scratch(spark, output))
+
+
+def alert_cooldown(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the alerts of all history, holding back a metric's repeats for an hour."""
+    return run_alerts_with_cooldown(*event_tables(spark, folder), output_or_scratch(spark, output), ALERT_SETTINGS)
+
+
+def chart_export(spark: SparkSession, folder: str, as_of: Moment = AS_OF, output: str | None = None) -> DataFrame:
+    """Export all charts with titles and readable names as a plain file, and give its catalogue."""
+    return export_charts(*event_tables(spark, folder), output_or_scratch(spark, output), as_of)

@@ -24,7 +24,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system, _ = hadoop_path(spark, root)
 
     def glob(self, pattern: str) -> list[str]:
@@ -32,6 +33,10 @@ class Files:
         matches = self._system.globStatus(self._path(f"{escape_glob(self._root)}/{pattern}"))
         return [status.getPath().toString() for status in matches or ()]
 
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder."""
+        return [path.rpartition("/")[2] for path in self.glob(f"{escape_glob(folder)}/*")]
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(f"{self._root}/{name}"))
@@ -47,3 +52,14 @@ class Files:
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(f"{self._root}/{name}"))
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give a finished file its final name in one step, also if an older version has that name."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path(f"{self._root}/{draft}"), self._path(f"{self._root}/{name}"), options)
+
+    def remove(self, name: str) -> None:
+        """Remove a folder with all that it holds."""
+        self._system.delete(self._path(f"{self._root}/{name}"), True)

@@ -1,7 +1,7 @@
 """Stored metric tables with one row per key.
 
-Such a table has a few rows per day, so it is partitioned by month. A merge rewrites only the months that it changes,
-and carries their other rows over as they are.
+A table of buckets is partitioned by day and a table of days by month, so a partition has at most about a hundred
+periods. A merge lists and rewrites only the partitions that it changes, and carries their other rows over as they are.
 """
 
 from collections.abc import Callable, Collection
@@ -14,8 +14,6 @@ from feedgauge.functions.periods import utc_day
 from feedgauge.sinks.store import Store, Table
 from feedgauge.sources.schemas import Schema
 
-_MONTH_LENGTH = len("yyyy-MM")
-
 
 @dataclass(frozen=True, eq=False)
 class MetricTable:
@@ -28,7 +26,11 @@ class MetricTable:
     @property
     def table(self) -> Table:
         """The layout in the store."""
-        return Table(self.name, {**self.key, **self.values, "month": "string"}, ("month",))
+        return Table(self.name, {**self.key, **self.values, self._partition: "string"}, (self._partition,))
+
+    @property
+    def _partition(self) -> str:
+        return "month" if "day" in self.key else "date"
 
     @property
     def day(self) -> Column:
@@ -37,7 +39,7 @@ class MetricTable:
 
     def read(self, store: Store) -> DataFrame:
         """The current rows."""
-        return store.read(self.table).drop("month")
+        return store.read(self.table).drop(self._partition)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that `rows` belong to."""
@@ -53,8 +55,13 @@ class MetricTable:
 
     def _merge(self, store: Store, rows: DataFrame, days: Collection[str], merged: list[Column]) -> None:
         columns = [*self.key, *self.values]
-        stored = store.read(self.table, month={day[:_MONTH_LENGTH] for day in days})
+        length = len("yyyy-MM" if "day" in self.key else "yyyy-MM-dd")
+        touched = {day[:length] for day in days}
+        stored = store.read(self.table, **{self._partition: touched})
         both = stored.select(*columns, F.lit(False).alias("is_new")).union(rows.select(*columns, F.lit(True)))
-        month = F.substring(self.day.cast("string"), 1, _MONTH_LENGTH)
-        # One file per month, also in stateful streams, where Spark does not rebalance a write.
-        store.write(self.table, both.groupBy(*self.key).agg(*merged).withColumn("month", month).repartition("month"))
+        period = F.left(self.day.cast("string"), F.lit(length))
+        placed = both.groupBy(*self.key).agg(*merged).withColumn(self._partition, period)
+        # One file per partition, also in stateful streams, where Spark does not rebalance a write.
+        store.write(self.table, placed.repartition(self._partition))
+        for partition in touched:
+            store.cover(self.table, partition)

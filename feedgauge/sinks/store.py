@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables whose partitions are replaced all at once, without deleting anything.
+"""Partitioned Parquet tables whose partitions are replaced all at once.
 
 Overwriting a partition in place deletes before it writes: a crash in between loses rows, and a job that fills two
 tables can be caught with only one of them done. Here each write goes to a new folder inside the partition instead,
@@ -8,17 +8,18 @@ tables can be caught with only one of them done. Here each write goes to a new f
 and the marker file `<root>/_commits/<batch>/<number>` then makes all folders of that revision visible. The batch
 names the input that the revision applied, which is how a repeated delivery or micro-batch is recognised.
 
-Jobs that write different partitions can share a store. A partition must have one writer at a time; revisions are
-numbered by the clock, and the one that started last wins.
+Jobs that write different partitions can share a store. A partition must have one writer at a time. A revision is
+numbered by the clock, but always after all committed ones, so a rerun wins also on a machine whose clock is behind.
 """
 
 import re
 import time
-from collections.abc import Collection, Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby, islice
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,11 @@ from pyspark.sql import functions as F
 from feedgauge.sinks.files import Files, escape_glob
 from feedgauge.sources.schemas import Schema, ddl
 
+# How many additions a partition may gather before `compact` folds them into one.
+MOST_PIECES = 16
+
 _REVISION = "revision"
+_WHOLE = "_whole"
 _PLAIN_VALUE = re.compile(r"[\w.+-]+", re.ASCII)
 
 
@@ -57,19 +62,29 @@ class _Version(NamedTuple):
 
 
 class Store:
-    """The tables below one folder, on any file system that Spark can write to."""
+    """The tables below one folder, on any file system that Spark can write to.
+
+    Nothing is removed unless `keep` is given. Then a long-running job that replaces a partition again and again keeps
+    only its newest `keep` versions, for readers that are under way. This applies only to partitions that were named
+    to `write` or `cover`, and only to versions that this very object wrote.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("the current version must be kept")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._open_revision: str | None = None
+        self._keep = keep
+        self._replaced: set[str] = set()
+        self._own_versions: dict[str, deque[str]] = defaultdict(deque)
 
     def read(self, table: Table, **only: Collection[object]) -> DataFrame:
         """The table's current rows; none if it was never written. `only` names the partition values to list."""
-        versions = self._visible(table, only, newest_only=not table.accumulates)
+        versions = self._visible(table, only)
         if self._open_revision and any(version.revision > self._open_revision for version in versions):
-            raise RuntimeError(f"{table.name} has a newer revision: another writer is at work, or the clock went back")
+            raise RuntimeError(f"{table.name} has a newer revision: another writer is at work")
         return self._load(table, versions)
 
     def holds(self, batch: str) -> bool:
@@ -79,10 +94,13 @@ class Store:
     @contextmanager
     def revision(self, batch: str = "write") -> Iterator[None]:
         """Group writes: other readers see all of them once the block ends, and none of them if it fails."""
-        self._open_revision = f"{time.time_ns():020d}_{_plain(batch)}"
+        number = f"{max(time.time_ns(), self._last_number() + 1):020d}"
+        self._open_revision, self._replaced = f"{number}_{_plain(batch)}", set()
         try:
             yield
+            self._files.make_folder(f"_numbers/{number[:5]}/{number[5:7]}/{number[7:]}")
             self._files.create(_marker(self._open_revision))
+            self._expire()
         finally:
             self._open_revision = None
 
@@ -94,6 +112,7 @@ class Store:
         fixed, free = table.partition_by[: len(partition)], table.partition_by[len(partition) :]
         rows = rows.select([F.col(name).cast(kind) for name, kind in table.schema.items() if name not in fixed])
         if not free:
+            rows = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             rows.write.parquet(f"{self.root}/{self._new_folder(table, partition)}")
             return
         # Rebalancing gives small partitions one file each and still splits a large one over many tasks.
@@ -109,6 +128,16 @@ class Store:
         """Make the open revision replace a partition even if `write` had no rows for it."""
         self._files.make_folder(self._new_folder(table, partition))
 
+    def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame], **only: Collection[object]) -> None:
+        """Replace the additions to each partition that has `MOST_PIECES` of them by what `merge` makes of them all."""
+        for partition, versions in groupby(self._visible(table, only), lambda version: version.partition):
+            if len(versions := list(versions)) >= MOST_PIECES:
+                levels = partition.rsplit("/", len(table.partition_by))[1:]
+                values = tuple(level.partition("=")[2] for level in levels)
+                with self.revision("compaction"):
+                    self.write(table, merge(self._load(table, versions)), *values)
+                    self._files.create(f"{self._new_folder(table, values)}/{_WHOLE}")
+
     def written(self, table: Table) -> DataFrame:
         """The rows that the open revision has written."""
         return self._load(table, self._own(table))
@@ -119,9 +148,22 @@ class Store:
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished revisions that later ones have replaced, for a retention policy to expire."""
-        finished = self._visible(table, {}, newest_only=False)
-        current = self._visible(table, {}, newest_only=not table.accumulates)
-        return sorted(version.folder for version in set(finished) - set(current))
+        finished = {version for version in self._list(table, {}) if self._files.exists(_marker(version.revision))}
+        return sorted(version.folder for version in finished - set(self._visible(table, {})))
+
+    def _last_number(self) -> int:
+        """Numbers are filed in three levels of folders, so finding the highest lists only a few."""
+        digits = []
+        for _ in range(3):
+            digits.append(max(self._files.names("/".join(["_numbers", *digits])), default=""))
+        return int("".join(digits).ljust(20, "0"))
+
+    def _expire(self) -> None:
+        for partition in self._replaced if self._keep else ():
+            own = self._own_versions[partition]
+            own.append(self._revision_id())
+            if len(own) > self._keep:
+                self._files.remove(_Version(partition, own.popleft()).folder)
 
     def _load(self, table: Table, versions: list[_Version]) -> DataFrame:
         if not versions:
@@ -133,23 +175,27 @@ class Store:
     def _own(self, table: Table) -> list[_Version]:
         return self._list(table, {_REVISION: [self._revision_id()]})
 
-    def _visible(self, table: Table, only: dict[str, Collection[object]], newest_only: bool) -> list[_Version]:
+    def _visible(self, table: Table, only: dict[str, Collection[object]]) -> list[_Version]:
         """Markers are looked up from the newest revision down, so old revisions cost a read nothing but their names."""
         is_visible = cache(lambda revision: revision == self._open_revision or self._files.exists(_marker(revision)))
+        compacted = set(self._files.glob(f"{_pattern(table, only)}/{_WHOLE}")) if table.accumulates else ()
         found = []
         for _, versions in groupby(sorted(self._list(table, only), reverse=True), lambda version: version.partition):
-            visible = (version for version in versions if is_visible(version.revision))
-            found += islice(visible, 1) if newest_only else visible
+            for version in filter(lambda version: is_visible(version.revision), versions):
+                found.append(version)
+                if not table.accumulates or f"{version.folder}/{_WHOLE}" in compacted:
+                    break
         return found
 
     def _list(self, table: Table, only: dict[str, Collection[object]]) -> list[_Version]:
-        choices = {name: "{" + ",".join(map(_plain, values)) + "}" for name, values in only.items()}
-        levels = [f"{name}={choices.get(name, '*')}" for name in (*table.partition_by, _REVISION)]
-        folders = self._files.glob("/".join([table.name, *levels]))
+        folders = self._files.glob(_pattern(table, only))
         return [_Version(*folder.rsplit(f"/{_REVISION}=", 1)) for folder in folders]
 
     def _new_folder(self, table: Table, partition: tuple[str, ...]) -> str:
-        return _Version(_partition_folder(table, partition), self._revision_id()).folder
+        version = _Version(_partition_folder(table, partition), self._revision_id())
+        if not table.accumulates:
+            self._replaced.add(version.partition)
+        return version.folder
 
     def _revision_id(self) -> str:
         if self._open_revision is None:
@@ -161,6 +207,11 @@ def _partition_folder(table: Table, partition: tuple[str, ...]) -> str:
     return "/".join([table.name, *(f"{name}={_plain(value)}" for name, value in zip(table.partition_by, partition))])
 
 
+def _pattern(table: Table, only: dict[str, Collection[object]]) -> str:
+    choices = {name: "{" + ",".join(map(_plain, values)) + "}" for name, values in only.items()}
+    return "/".join([table.name, *(f"{name}={choices.get(name, '*')}" for name in (*table.partition_by, _REVISION))])
+
+
 def _marker(revision: str) -> str:
     number, batch = revision.split("_", 1)
     return f"_commits/{batch}/{number}"

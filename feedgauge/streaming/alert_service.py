@@ -4,7 +4,8 @@ A bucket is tested once, when its source's arrivals reach the bucket's end, and
 Late events enter later baselines but never revise an alert. Since that rule speaks only of `arrived_at`, catching up
 on a backlog in one batch sends the same alerts as running live.
 
-Each micro-batch is one run in the outbox. Its alerts and the baselines for the next batch are committed together.
+Each source runs as a query of its own, and each of its micro-batches is one run in the outbox. A batch's alerts and
+the baselines for the next one are committed together.
 """
 
 from datetime import timedelta
@@ -22,8 +23,8 @@ from feedgauge.operators.replay import add_up_as_seen, increments
 from feedgauge.scratch import cached
 from feedgauge.sinks.publications import replace_run
 from feedgauge.sinks.store import Store, Table
-from feedgauge.streaming.runner import start
-from feedgauge.streaming.sightings import both_with_counters, is_first_sighting
+from feedgauge.streaming.runner import start_per_source, start_storing
+from feedgauge.streaming.sightings import is_first_sighting, with_counters
 
 JOB = "alert_service"
 
@@ -32,26 +33,31 @@ _INCREMENT = {**_KEY, **dict.fromkeys(APP_BUCKET.names, "bigint")}
 
 # How each recent bucket's counts grew per quarter-hour of arrival, with the source's latest arrival after and before
 # the last batch. Events that no test can see have a null bucket; they only move the clock.
-BASELINES = Table("alert_service_baselines", {**_INCREMENT, "clock": "timestamp", "previous_clock": "timestamp"})
+BASELINES = Table(
+    "alert_service_baselines", {**_INCREMENT, "clock": "timestamp", "previous_clock": "timestamp"}, ("source",)
+)
 
 
 def start_alert_service(
     feed: DataFrame, messages: DataFrame, output: str, settings: AlertSettings, every: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Start or resume the service on two streams of events."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        store, run_id = Store(batch.sparkSession, output), f"batch-{batch_id}"
-        with cached(increments(batch, APP_BUCKET, ["source", "bucket"], is_first_sighting())) as grown:
+    def run(source: str, store: Store, batch: DataFrame, batch_id: int) -> None:
+        run_id = f"{source}-batch-{batch_id}"
+        with cached(increments(batch, APP_BUCKET, ["bucket"], is_first_sighting())) as grown:
             # A replayed batch is computed as well, because that is what makes Spark save its state.
             if grown.count() > 0 and not store.holds(f"{JOB}-{run_id}"):
                 with store.revision(f"{JOB}-{run_id}"):
-                    store.write(BASELINES, _advance(store.read(BASELINES), grown, settings.baseline))
-                    _publish(store, run_id, settings)
+                    stored, grown = store.read(BASELINES, source=[source]), grown.withColumn("source", F.lit(source))
+                    store.write(BASELINES, _advance(stored, grown, settings.baseline), source)
+                    _publish(store, source, run_id, settings)
 
-    streams = (_with_arrival(events, settings.baseline) for events in (feed, messages))
-    updates = both_with_counters(*streams, BUCKET, settings.baseline)
-    return start(updates.writeStream.outputMode("update").foreachBatch(run), output, JOB, every)
+    def start_one(events: DataFrame, source: str) -> StreamingQuery:
+        updates = with_counters(_with_arrival(events, settings.baseline), BUCKET, settings.baseline)
+        return start_storing(updates, partial(run, source), output, f"{JOB}-{source}", every)
+
+    return start_per_source(start_one, feed, messages)
 
 
 def read_service_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -77,9 +83,9 @@ def _advance(stored: DataFrame, grown: DataFrame, baseline: timedelta) -> DataFr
     )
 
 
-def _publish(store: Store, run_id: str, settings: AlertSettings) -> None:
+def _publish(store: Store, source: str, run_id: str, settings: AlertSettings) -> None:
     """Test each bucket whose end the clock has reached in this batch, on its baseline as that stood then."""
-    known, slot = store.read(BASELINES), shift("bucket", BUCKET)
+    known, slot = store.read(BASELINES, source=[source]), shift("bucket", BUCKET)
     is_due = (slot <= F.col("clock")) & F.coalesce(slot > F.col("previous_clock"), F.lit(True))
     due = known.where(is_due).select("source", slot.alias("slot")).distinct()
     seen = partial(add_up_as_seen, grown=known.select(*_INCREMENT), measures=APP_BUCKET, seen_at="slot")

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.functions.moments import Moments
 from feedgauge.functions.periods import BUCKET, floor_time, shift
 from feedgauge.operators.anomalies import BASELINE, SIGMAS
-from feedgauge.operators.events import FEED, MESSENGER, SOURCES, combine
+from feedgauge.operators.events import SOURCES
 from feedgauge.operators.measures import APP_BUCKET, TRAFFIC, Measures
 from feedgauge.operators.series import SERIES_KEY, alert_series
-from feedgauge.streaming.runner import start
+from feedgauge.streaming.runner import start, start_per_source
 from feedgauge.streaming.sightings import interval
 
 _SCHEMAS = {
@@ -35,7 +35,7 @@ def start_closed_buckets(
     feed: DataFrame, messages: DataFrame, output: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each source's events and active users per bucket, as the bucket closes."""
-    return _start_per_source(partial(_closed, measures=TRAFFIC), feed, messages, output, "closed_buckets", every)
+    return _start_appending(partial(_closed, measures=TRAFFIC), feed, messages, output, "closed_buckets", every)
 
 
 def read_closed_buckets(spark: SparkSession, output: str) -> DataFrame:
@@ -53,7 +53,7 @@ def start_verdicts(
 ) -> list[StreamingQuery]:
     """Append the sigma test's verdict on each metric, as its bucket closes."""
     test = partial(_verdicts, sigmas=sigmas, baseline=baseline)
-    return _start_per_source(test, feed, messages, output, "verdicts", every)
+    return _start_appending(test, feed, messages, output, "verdicts", every)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _verdicts(events: DataFrame, source: str, sigmas: float, baseline: timedelta
     )
 
 
-def _start_per_source(
+def _start_appending(
     results: Callable[[DataFrame, str], DataFrame],
     feed: DataFrame,
     messages: DataFrame,
@@ -106,11 +106,11 @@ def _start_per_source(
     name: str,
     every: str | None,
 ) -> list[StreamingQuery]:
-    queries = []
-    for source, events in ((FEED, combine(feed=feed)), (MESSENGER, combine(messages=messages))):
+    def start_one(events: DataFrame, source: str) -> StreamingQuery:
         writer = results(events, source).writeStream.format("parquet").option("path", f"{output}/{name}/{source}")
-        queries.append(start(writer, output, f"{name}-{source}", every))
-    return queries
+        return start(writer, output, f"{name}-{source}", every)
+
+    return start_per_source(start_one, feed, messages)
 
 
 def _read(spark: SparkSession, output: str, name: str) -> DataFrame:

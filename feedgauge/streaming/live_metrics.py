@@ -1,17 +1,18 @@
 """Metric tables that are always current: the newest period is included, and late events revise theirs."""
 
+import weakref
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.periods import BUCKET, DAY, WEEK, utc_day
-from feedgauge.operators.events import FEED, MESSENGER, with_segments
+from feedgauge.operators.events import SOURCES, with_segments
 from feedgauge.operators.measures import FEED_BUCKET, MESSENGER_BUCKET, TRAFFIC, bucket_ctr, users_ratio
 from feedgauge.sinks.metric_tables import MetricTable
 from feedgauge.sinks.store import Store
-from feedgauge.streaming.runner import start_adding
-from feedgauge.streaming.sightings import arrived_within, both_with_counters, user_changes, with_counters
+from feedgauge.streaming.runner import start_adding, start_per_source
+from feedgauge.streaming.sightings import arrived_within, user_changes, with_counters
 
 _BUCKET = {"bucket": "timestamp"}
 _SEGMENT = {"platform": "string", "country": "string"}
@@ -19,7 +20,10 @@ _SEGMENT = {"platform": "string", "country": "string"}
 FEED_METRICS = MetricTable("live_feed_metrics", _BUCKET, dict.fromkeys(FEED_BUCKET.names, "bigint"))
 MESSENGER_METRICS = MetricTable("live_messenger_metrics", _BUCKET, dict.fromkeys(MESSENGER_BUCKET.names, "bigint"))
 SEGMENT_METRICS = MetricTable("live_segment_metrics", {**_SEGMENT, **_BUCKET}, FEED_METRICS.values)
-AUDIENCES = MetricTable("live_audiences", {"source": "string", "day": "date"}, dict.fromkeys(TRAFFIC.names, "bigint"))
+AUDIENCES = {
+    source: MetricTable(f"live_{source}_audience", {"day": "date"}, dict.fromkeys(TRAFFIC.names, "bigint"))
+    for source in SOURCES
+}
 
 
 def start_feed_metrics(
@@ -53,14 +57,18 @@ def start_segment_metrics(
 ) -> StreamingQuery:
     """Keep the feed's 15-minute metrics current per platform and country.
 
-    Users are looked up after their events are aggregated, so a busy account is a single row in the join.
+    Users are looked up after their events are aggregated, so a busy account is a single row in the join. The register
+    is read, pruned, partitioned and sorted once, and stays on the executors for as long as the returned query is held.
     """
+    register = users.select("user_id", *_SEGMENT).repartition("user_id").sortWithinPartitions("user_id").persist()
 
     def to_changes(batch: DataFrame) -> DataFrame:
-        return with_segments(user_changes(batch, FEED_BUCKET), users, list(_SEGMENT))
+        return with_segments(user_changes(batch, FEED_BUCKET), register, list(_SEGMENT))
 
     updates = with_counters(arrived_within(feed, lateness), BUCKET, lateness)
-    return start_adding(updates, to_changes, SEGMENT_METRICS, output, every)
+    query = start_adding(updates, to_changes, SEGMENT_METRICS, output, every)
+    weakref.finalize(query, register.unpersist).atexit = False
+    return query
 
 
 def read_segment_metrics(spark: SparkSession, output: str) -> DataFrame:
@@ -70,18 +78,21 @@ def read_segment_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 def start_audience_ratio(
     feed: DataFrame, messages: DataFrame, output: str, every: str | None = None, lateness: timedelta = WEEK
-) -> StreamingQuery:
-    """Keep both services' daily audiences current, whichever stream runs ahead."""
+) -> list[StreamingQuery]:
+    """Keep both services' daily audiences current, whichever stream runs ahead or falls silent."""
 
     def to_changes(batch: DataFrame) -> DataFrame:
-        return user_changes(batch, TRAFFIC, ["source"]).withColumn("day", utc_day("bucket"))
+        return user_changes(batch, TRAFFIC).withColumn("day", utc_day("bucket"))
+
+    def start_one(events: DataFrame, source: str) -> StreamingQuery:
+        updates = with_counters(arrived_within(events, lateness), DAY, lateness)
+        return start_adding(updates, to_changes, AUDIENCES[source], output, every)
 
-    updates = both_with_counters(arrived_within(feed, lateness), arrived_within(messages, lateness), DAY, lateness)
-    return start_adding(updates, to_changes, AUDIENCES, output, every)
+    return start_per_source(start_one, feed, messages)
 
 
 def read_audience_ratio(spark: SparkSession, output: str) -> DataFrame:
     """`(day, feed_users, senders, users_ratio)` for the days on which both streams have had events."""
-    audiences = AUDIENCES.read(Store(spark, output)).groupBy("day").pivot("source", [FEED, MESSENGER])
-    both = audiences.max("active_users").toDF("day", "feed_users", "senders").dropna()
+    feed, messenger = (table.read(Store(spark, output)).select("day", "active_users") for table in AUDIENCES.values())
+    both = feed.toDF("day", "feed_users").join(messenger.toDF("day", "senders"), "day")
     return both.withColumn("users_ratio", users_ratio("feed_users", "senders"))

@@ -1,29 +1,58 @@
 """Each day's new and returning feed users, kept current however late an event comes.
 
-A first day can move at any time, so this job has no watermark. Its state is one row per user and one per user and
-active day, and a batch only touches the rows of the users in it.
+A first day can move at any time, so this job has no watermark. Its state is one row per user, with a bit for each of
+their active days, and a batch only touches the rows of the users in it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from feedgauge.functions.periods import utc_day
 from feedgauge.operators.events import identified
 from feedgauge.sinks.metric_tables import MetricTable
 from feedgauge.sinks.store import Store
 from feedgauge.streaming.runner import start_adding
-from feedgauge.streaming.sightings import is_first_sighting
 
 NEW_USERS = MetricTable("live_new_users", {"day": "date"}, {"new_users": "bigint", "dau": "bigint"})
 
+_DAYS_PER_WORD = 63
+
 
 def start_new_users(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table of new and active users per day current."""
-    visits = identified(feed).select("user_id", utc_day("time").alias("day"))
-    counters = visits.groupBy("user_id", "day").agg(F.count("*").alias("rows_so_far"))
-    histories = visits.groupBy("user_id").agg(F.collect_set("day").alias("days"))
-    updates = visits.unionByName(counters, allowMissingColumns=True).unionByName(histories, allowMissingColumns=True)
+
+    # Both functions are nested so that Spark sends them whole, and executors need not have this library.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Thin a busy account out before the shuffle, which a stream cannot do by aggregating."""
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    def remember(_user: tuple, visits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Note a user's days, and report those that are new together with the first day so far."""
+        former, blocks, words = state.getOption or (None, [], [])
+        known, added = dict(zip(blocks, words)), []
+        for day in {day for part in visits for day in part["day"].unique().tolist()}:
+            block, bit = divmod(day, _DAYS_PER_WORD)
+            if not known.get(block, 0) >> bit & 1:
+                known[block] = known.get(block, 0) | 1 << bit
+                added.append(day)
+        if added:
+            state.update((min(added if former is None else [former, *added]), list(known), list(known.values())))
+            yield pd.DataFrame({"former": [former], "added": [added]})
+
+    visits = identified(feed).select("user_id", F.unix_date(utc_day("time")).alias("day"))
+    state = "first int, blocks array<int>, words array<long>"
+    updates = (
+        visits.mapInArrow(without_repeats, "user_id long, day int")
+        .groupBy("user_id")
+        .applyInPandasWithState(remember, "former int, added array<int>", state, "update", "NoTimeout")
+    )
     return start_adding(updates, _changes, NEW_USERS, output, every)
 
 
@@ -35,21 +64,14 @@ def read_new_users(spark: SparkSession, output: str) -> DataFrame:
 
 def _changes(batch: DataFrame) -> DataFrame:
     """A user adds to the audience of each day that is new for them. An earlier first day takes over from the old."""
-    users = (
-        batch.groupBy("user_id", "day")
-        .agg(is_first_sighting().alias("is_new"), F.flatten(F.collect_list("days")).alias("days"))
-        .groupBy("user_id")
-        .agg(
-            F.collect_list(F.when(F.col("is_new"), F.col("day"))).alias("added"),
-            F.flatten(F.collect_list("days")).alias("days"),
-        )
+    day, former = F.col("day"), F.col("former")
+    takes_over = (day == F.col("earliest")) & F.coalesce(day < former, F.lit(True))
+    visit = F.struct(day, takes_over.cast("int").alias("new_users"), F.lit(1).alias("dau"))
+    loss = F.struct(F.when(takes_over, former).alias("day"), F.lit(-1).alias("new_users"), F.lit(0).alias("dau"))
+    return (
+        batch.withColumn("earliest", F.array_min("added"))
+        .withColumn("day", F.explode("added"))
+        .select(F.inline(F.array(visit, loss)))
+        .where(day.isNotNull())
+        .withColumns({"day": F.date_from_unix_date(day), "is_expired": F.lit(False)})
     )
-    first_day, former_first_day = F.array_min("days"), F.array_min(F.array_except("days", "added"))
-    visited = F.transform("added", lambda day: _change(day, dau=1))
-    moved = F.concat(visited, F.array(_change(first_day, new_users=1), _change(former_first_day, new_users=-1)))
-    changes = F.when(first_day == former_first_day, visited).otherwise(moved)
-    return users.select(F.inline(changes)).where("day IS NOT NULL")
-
-
-def _change(day: Column, new_users: int = 0, dau: int = 0) -> Column:
-    return F.struct(day.alias("day"), F.lit(new_users).alias("new_users"), F.lit(dau).alias("dau"))

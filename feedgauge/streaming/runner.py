@@ -1,15 +1,24 @@
 """Starting streaming jobs and waiting for them."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgauge.operators.events import FEED, MESSENGER, combine
 from feedgauge.operators.measures import sums
 from feedgauge.scratch import cached
 from feedgauge.sinks.metric_tables import MetricTable
 from feedgauge.sinks.store import Store
 
+log = logging.getLogger(__name__)
+
+# A reader of a streamed table has this many micro-batches to finish before the version that it listed is removed.
+KEPT_VERSIONS = 10
+
 
 def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -> StreamingQuery:
     """Start a job whose checkpoint lies beside its output, so that starting it again resumes it.
@@ -20,21 +29,55 @@ def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -
     return writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").trigger(**trigger).start()
 
 
+def start_per_source(
+    start_one: Callable[[DataFrame, str], StreamingQuery], feed: DataFrame, messages: DataFrame
+) -> list[StreamingQuery]:
+    """Start a query for each source's events. In a shared one, a silent source would hold the other's watermark."""
+    return [start_one(combine(feed=feed), FEED), start_one(combine(messages=messages), MESSENGER)]
+
+
+def start_storing(
+    updates: DataFrame, apply: Callable[[Store, DataFrame, int], None], output: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Start a job that hands each micro-batch to `apply`, with a store that expires what this run has replaced."""
+    store = None
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal store
+        store = store or Store(batch.sparkSession, output, keep=KEPT_VERSIONS)
+        apply(store, batch, batch_id)
+
+    return start(updates.writeStream.outputMode("update").foreachBatch(run), output, name, every)
+
+
 def start_adding(
     updates: DataFrame, to_changes: Callable[[DataFrame], DataFrame], table: MetricTable, output: str, every: str | None
 ) -> StreamingQuery:
-    """Start a job that reduces each micro-batch of `updates` to changes and adds them to `table`, exactly once."""
+    """Start a job that reduces each micro-batch of `updates` to changes and adds them to `table`, exactly once.
+
+    Changes that are marked `is_expired` go to the table's `quarantine_of` instead, with a warning.
+    """
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        store, name = Store(batch.sparkSession, output), f"{table.name}-batch-{batch_id}"
-        with cached(to_changes(batch).groupBy(*table.key).agg(*sums(*table.values))) as changes:
+    def add(store: Store, batch: DataFrame, batch_id: int) -> None:
+        name = f"{table.name}-batch-{batch_id}"
+        with cached(to_changes(batch).groupBy(*table.key, "is_expired").agg(*sums(*table.values))) as changes:
             # A replayed batch is computed as well, because that is what makes Spark save its state.
-            days = table.days_of(changes)
-            if days and not store.holds(name):
-                with store.revision(name):
-                    table.add(store, changes, days)
+            days = dict(changes.groupBy("is_expired").agg(F.collect_set(table.day.cast("string"))).collect())
+            if not days or store.holds(name):
+                return
+            with store.revision(name):
+                for is_expired, touched in days.items():
+                    target = quarantine_of(table) if is_expired else table
+                    target.add(store, changes.where(F.col("is_expired") == is_expired), touched)
+        if True in days:
+            log.warning("events of %s came out of order, see table %s", sorted(days[True]), quarantine_of(table).name)
+
+    return start_storing(updates, add, output, table.name, every)
+
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(add), output, table.name, every)
+def quarantine_of(table: MetricTable) -> MetricTable:
+    """What a streamed table lacks because it came out of order. Its counts are exact, its users an upper bound."""
+    return replace(table, name=f"{table.name}_quarantine")
 
 
 def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:

@@ -5,14 +5,13 @@ duplicates would send every row of a busy account to one task. Instead Spark kee
 which it pre-aggregates like any other. A user is new to a bucket if their counter equals their rows in this batch.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import floor_time, seconds, shift
-from feedgauge.operators.events import FEED, MESSENGER, timed
+from feedgauge.operators.events import timed
 from feedgauge.operators.measures import Measures
 
 
@@ -43,31 +42,25 @@ def with_counters(events: DataFrame, width: timedelta, lateness: timedelta) -> D
     return placed.withWatermark("arrived_at", delay).unionByName(counters, allowMissingColumns=True)
 
 
-def both_with_counters(feed: DataFrame, messages: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:
-    """`with_counters` for both sources. Each has watermarks of its own, so either stream may run ahead."""
-    feed_rows, message_rows = (
-        with_counters(events, width, lateness).withColumn("source", F.lit(source))
-        for source, events in ((FEED, feed), (MESSENGER, messages))
-    )
-    return feed_rows.unionByName(message_rows, allowMissingColumns=True)
-
-
 def is_first_sighting() -> Column:
     """An aggregate over a counter's row and its events in one batch: whether there were no events before."""
     return F.max("rows_so_far") == F.count_if(F.col("rows_so_far").isNull())
 
 
-def user_changes(batch: DataFrame, measures: Measures, keys: Sequence[str] = ()) -> DataFrame:
-    """What each user in a batch of `with_counters` adds to each metric of their bucket."""
+def user_changes(batch: DataFrame, measures: Measures) -> DataFrame:
+    """What each user in a batch of `with_counters` adds to each metric of their bucket.
+
+    A file that comes out of order can hold events whose counters have expired. Nothing then tells whether their users
+    were counted before, so those rows are marked `is_expired`, with each user as if new.
+    """
+    is_added = F.coalesce("is_new", F.lit(True)) & F.col("user_id").isNotNull()
     is_event = F.col("rows_so_far").isNull()
     return (
-        batch.groupBy(*keys, "bucket", "user_id")
+        batch.groupBy("bucket", "user_id")
         .agg(
             is_first_sighting().alias("is_new"),
             *(F.count_if(is_event & F.expr(condition)).alias(name) for name, condition in measures.counts.items()),
         )
-        # Without a counter the bucket has expired, which only files that come out of order can cause.
-        .where("is_new IS NOT NULL")
-        .withColumns(dict.fromkeys(measures.distinct, (F.col("is_new") & F.col("user_id").isNotNull()).cast("long")))
+        .withColumns({**dict.fromkeys(measures.distinct, is_added.cast("long")), "is_expired": F.isnull("is_new")})
         .drop("is_new")
     )
