@@ -67,7 +67,7 @@ class Encoder:
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
         content, bounds = content.slice(bounds[0], bounds[-1] - bounds[0]), bounds - bounds[0]
-        is_cut = self._cuts(np.frombuffer(content, np.uint8)) if by_word else np.zeros(len(content) + 1, bool)
+        is_cut = self._cuts(np.frombuffer(content, np.uint8), bounds) if by_word else np.zeros(len(content) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
@@ -76,10 +76,12 @@ class Encoder:
         id_bounds = np.frombuffer(ids.buffers()[1], np.int64, len(cuts))[np.searchsorted(cuts, bounds)] // _ID.itemsize
         return Ragged(np.frombuffer(ids.buffers()[2], _ID, id_bounds[-1]), np.diff(id_bounds))
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut before the space that leads a word, around a newline that does, and between a letter and a mark."""
         left, right = data[:-1], data[1:]
         before_word = self._starts_word[right]
+        # White space at the end of a text does not lead the first word of the next one.
+        before_word[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
         last_newline = before_word & (left == ord("\n"))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = last_newline | (before_word & (left == ord(" ")))

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import pre_tokenizers
 
@@ -33,6 +33,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 
 
 @settings(max_examples=400, deadline=None)
+@example(["\n\n", "", ".", "end  ", "next"])
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=5))
 def test_fragments_give_the_ids_of_the_whole_text(both_ways, texts):
     assert_same_ids(*both_ways, texts)
