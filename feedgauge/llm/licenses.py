@@ -129,6 +129,11 @@ def _verify(docs: DataFrame, places: DataFrame, templates: DataFrame) -> DataFra
     since = F.greatest(F.col("earliest") - margin, F.lit(0))
     nearby = F.slice("words", since + 1, F.col("latest") + WINDOW + F.col("length") + margin - since)
     shared = F.array_intersect("nearby", "shingles")
+    # A notice may end in shingles that it has used before, so the match runs on while they are the template's.
+    last_new = F.array_position("nearby", F.try_element_at("shared", F.lit(-1))).cast("int")
+    following = F.slice("nearby", last_new + 1, F.size("shingles"))
+    goes_on = F.transform(following, lambda shingle: F.array_contains("shingles", shingle))
+    end = last_new + F.array_position(F.array_append(goes_on, False), False)
     return (
         keyed_texts(docs)
         .select(F.struct(*ROW_KEY).alias("row"), "text")
@@ -143,7 +148,7 @@ def _verify(docs: DataFrame, places: DataFrame, templates: DataFrame) -> DataFra
             "license",
             (F.size("shared") / F.size(F.array_distinct("shingles"))).alias("containment"),
             (F.col("since") + F.array_position("nearby", F.get("shared", 0)) - 1).alias("start_word"),
-            (F.col("since") + F.array_position("nearby", F.try_element_at("shared", F.lit(-1))) + 1).alias("end_word"),
+            (F.col("since") + end).alias("end_word"),
         )
     )
 
