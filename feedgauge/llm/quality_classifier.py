@@ -7,7 +7,7 @@ junk in a language that it has no labels for. Only the text is an input.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from feedgauge.llm.corpus import text_of, texts
 from feedgauge.llm.ragged import Ragged, hash_columns
 from feedgauge.llm.words import hash_strings, split_words
 from feedgauge.llm.workers import bounded, prepare_workers
-from feedgauge.scratch import cached, lookup_side, new_folder, through_parquet
+from feedgauge.scratch import lookup_side, through_parquet, workspace
 
 THRESHOLD = 0.3
 FEATURE_BITS = 18
@@ -80,43 +80,44 @@ def train(
     *,
     max_examples: int = 50_000,
     epochs: int = 3,
-    shards: int = 6,
+    shard_bytes: int = 12 << 20,
     optimiser: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn `labels.quality`, which is 0 or 1, from the whole texts of at most `max_examples` labelled ids.
 
-    The sample is chosen by a hash of the id. In each epoch `shards` tasks go through their parts of it from the same
-    state, and their states are averaged. Labels with a null or without a document are ignored, and several labels of
-    one id are averaged. Without any example, every text scores 0.5.
+    The sample is chosen by a hash of the id and dealt into shards of about `shard_bytes` of text. A task fits each,
+    and Spark averages their weights. Labels with a null or without a document are ignored, several labels of one id
+    are averaged, and of several texts the first in sort order counts. Without any example, every text scores 0.5.
     """
     spark, lot = docs.sparkSession, F.xxhash64("doc_id")
     prepare_workers(spark)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, state = sorted(_examples(batches), key=itemgetter(0)), np.zeros((2, 1 << FEATURE_BITS))
+        for _, *example in examples * epochs:
+            optimiser.learn(state, *example)
+        weights = optimiser.weights(*state)
+        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0] * len(examples)})
+
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("label")).dropna()
-    chosen = through_parquet(known.orderBy(lot).limit(max_examples), new_folder(spark, "labels"))
-    examples = (
-        texts(docs)
-        .join(lookup_side(chosen), "doc_id")
-        .repartitionById(shards, F.pmod(lot, shards).cast("int"))
-        .sortWithinPartitions(F.xxhash64("doc_id", "text"))
-    )
-    state = np.zeros((2, 1 << FEATURE_BITS))
-    with cached(examples):
-        for _ in range(epochs):
-            ends = examples.mapInArrow(partial(_epoch, optimiser, state), "state binary").collect()
-            state = np.mean([np.frombuffer(end).reshape(state.shape) for (end,) in ends] or [state], axis=0)
-    return QualityModel(optimiser.weights(*state))
-
-
-def _epoch(optimiser: Ftrl, start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    state, examples = start.copy(), 0
+    with workspace(spark, "quality-examples") as folder:
+        chosen = lookup_side(through_parquet(known.orderBy(lot).limit(max_examples), f"{folder}/labels"))
+        labelled = texts(docs).join(chosen, "doc_id").groupBy(lot.alias("lot"), "label")
+        sample = through_parquet(labelled.agg(F.min("text").alias("text")), f"{folder}/sample")
+        count, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        shards = sample.groupBy(F.pmod("lot", F.lit((size or 0) // shard_bytes + 1)))
+        totals = shards.applyInArrow(fit, "feature long, weight double").groupBy("feature").sum("weight").toArrow()
+    features, weights = (column.to_numpy() for column in totals.columns)
+    return QualityModel(np.bincount(features, weights / max(count, 1), 1 << FEATURE_BITS).astype(np.float32))
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
+    """Each row's place in the order of training, its features, their values, and its label."""
     for batch in bounded(batches):
         features, values = _features(batch["text"])
-        values = Ragged(values, features.lengths)
-        for row, label in enumerate(batch["label"].to_numpy()):
-            optimiser.learn(state, features[row], values[row], label)
-        examples += len(batch)
-    if examples:
-        yield pa.record_batch({"state": [state.tobytes()]})
+        columns = features.values.astype(np.int32), values.astype(np.float32)
+        per_row = (np.split(column, features.offsets[1:-1]) for column in columns)
+        yield from zip(batch["lot"].to_pylist(), *per_row, batch["label"].to_pylist())
 
 
 def _features(text: pa.Array) -> tuple[Ragged, np.ndarray]:
