@@ -7,7 +7,7 @@ together. The result is exactly that of encoding the whole text.
 
 import os
 import string
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import islice, pairwise
 
 import numpy as np
@@ -45,16 +45,16 @@ class Encoder:
     """A tokenizer with a bounded memory of fragments. One that a trial shows to look across words gets whole texts."""
 
     def __init__(self, path: str):
-        self._plain, self._joining = load_tokenizer(path), load_tokenizer(path)
+        self._path, self._joining = path, load_tokenizer(path)
+        special = [token.content.encode() for token in self._joining.get_added_tokens_decoder().values()]
         self._joining.add_special_tokens([_SEPARATOR])
         self._separator_id = self._joining.token_to_id(_SEPARATOR)
         self._known: dict[bytes, bytes] = {}
         # Special tokens are found before anything else, so no cut may fall inside or just before one.
-        special = [token.content.encode() for token in self._plain.get_added_tokens_decoder().values()]
         self._starts_word = _byte_set(range(33, 256), but=_WIDE_SPACE_LEADS + bytes(token[0] for token in special))
         self._is_mark = _byte_set(string.punctuation.encode(), but=b"".join(special))
         self._is_letter = _byte_set(string.ascii_letters.encode())
-        whole = self._plain.encode(_TRIAL, add_special_tokens=False).ids
+        whole = _ids(self._joining, _TRIAL).tolist()
         self._by_word = self._encode(pa.array([_TRIAL]), by_word=True).values.tolist() == whole
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -62,6 +62,11 @@ class Encoder:
         ids = self._encode(texts, self._by_word)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """The tokenizer without the separator, for the rare text that holds that code point itself."""
+        return load_tokenizer(self._path)
+
     def _encode(self, texts: pa.Array, by_word: bool) -> Ragged:
         texts = texts.cast(pa.large_binary())
         _, offsets, content = texts.buffers()
@@ -110,7 +115,8 @@ class Encoder:
     def _tokenize(self, fragments: list[bytes]) -> list[bytes]:
         joined = _SEPARATOR.encode().join(fragments).decode()
         if joined.count(_SEPARATOR) >= len(fragments) or len(joined) > _LONGEST_REMEMBERED * _FRAGMENTS_PER_CALL:
-            return [_ids(self._plain, fragment.decode()).tobytes() for fragment in fragments]
+            texts = map(bytes.decode, fragments)
+            return [_ids(self._plain if _SEPARATOR in text else self._joining, text).tobytes() for text in texts]
         ids = _ids(self._joining, joined)
         ends = (np.flatnonzero(ids == self._separator_id) * _ID.itemsize).tolist()
         content = ids.tobytes()

@@ -17,7 +17,7 @@ from feedgauge.scratch import new_folder
 from feedgauge.sinks.files import Files
 
 # Working arrays take some thirty times the text that they are made from.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -54,6 +54,9 @@ def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.searchsorted(ends, ends[-1] * np.arange(1, parts) // parts)
         for start, end in pairwise(np.unique([0, *cuts, len(batch)])):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and its allocators would otherwise keep their peak while it waits for the next.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _zipped_library() -> bytes:
