@@ -1,17 +1,19 @@
 """An exact similarity join of documents in the metric space of their shingle sets (after Jacox and Samet, 2008).
 
 Pivots divide the space into Voronoi regions, sets near a boundary are copied across it, and regions are divided again
-until they are small. Unrelated texts are all about equally far apart, so a fixed number of random pivots would tell
-nothing about them. The first pivots are therefore found among each set's own neighbours:
+until they are small. Unrelated texts are all about equally far apart, so each pivot tells only about its own cluster,
+and a recursion that started from the whole corpus would take a level per handful of clusters. Hence the steps:
 
 1. Equal sets become one. Sets with too many shingles that nobody else has are provably alone, and are done.
-2. A set goes to the first holder of each of its rarest shingles, which is a pivot that any partner goes to as well.
-3. Large regions are split into Voronoi regions, by Spark while they exceed a task and then within it. A dense ball,
-   which no pivots can split, is cut into tiles of bounded size.
-4. Tasks report counts of links and a spanning forest, never the pairs, and the forests are merged into components.
-
-Two sets may meet in several regions. Copies carry `tags` such that in all meetings but one the two share a tag, and
-only that one counts. Shingles and sets are identified by 64-bit hashes.
+2. Sets of one size that differ only in such private shingles, like pages from a template, are equally far from all
+   others. They become one point, however many they are.
+3. Points are dealt to many starting regions by their rarest shingles, so that any two partners share one.
+4. Regions are split into Voronoi regions, by Spark while they exceed a task and then within it. A dense ball, which
+   no pivots can split, is cut into tiles of bounded size.
+5. Tasks report counts of links and a spanning forest, never the pairs, and the forests are merged into components.
+
+Two points may meet in several regions. Copies carry `tags` such that in all meetings but one the two share a tag, and
+only that one counts. Shingles, sets and points are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -36,6 +38,8 @@ from feedgauge.scratch import lookup_side, new_folder, through_parquet, workspac
 LEAST_LOAD = 1024
 # How much more of its shingles than a set can lack are sampled to prove it alone. This affects only the speed.
 _SAMPLE_MARGIN = 0.125
+# About as many sets as two rounds of pivots tell apart.
+_SETS_PER_START = 4 * jaccard_space.PIVOTS
 _SOURCE = "xxhash64(doc_id, text_hash)"
 
 
@@ -57,13 +61,16 @@ def similarity_classes(
     with workspace(spark, "jaccard-join") as folder:
         rows, hopeful = _distinct_sets(docs, shingle_words, exact, folder)
         sets = through_parquet(_with_shingles(docs, hopeful, shingle_words), f"{folder}/sets")
-        regions = _divide(_first_regions(sets, exact, folder), sets, exact, task_load, folder)
-        linked = through_parquet(_join_regions(regions, sets, exact, task_load), f"{folder}/linked")
-        return through_parquet(_classes(rows, linked, folder), new_folder(spark, "similarity-classes"))
+        located = through_parquet(_locate(sets, exact, folder), f"{folder}/located")
+        points = through_parquet(_points(located, exact), f"{folder}/points")
+        shingles = sets.select("set_id", "shingles")
+        regions = _divide(_starting_regions(points), shingles, exact, task_load, folder)
+        reach = _reach(points, _join_regions(regions, shingles, exact, task_load), folder)
+        return through_parquet(_classes(rows, located, reach, folder), new_folder(spark, "similarity-classes"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The first row of each component of `similarity_classes`, with all its columns, and once even if it is repeated."""
+    """The first row of each component of `similarity_classes`, with all its columns, and once even if repeated."""
     classes = similarity_classes(docs, shingle_words=shingle_words, threshold=threshold)
     counted = classes.groupBy(*ROW_KEY, "is_first").count().where("NOT is_first OR count > 1")
     surplus = through_parquet(counted, new_folder(docs.sparkSession, "duplicates"))
@@ -94,7 +101,7 @@ def _distinct_sets(docs: DataFrame, width: int, threshold: Fraction, folder: str
         hopeful = (
             rows.where("n_shingles > 0")
             .groupBy("set_id")
-            .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"), F.expr(f"min({_SOURCE}) source"))
+            .agg(*map(F.expr, ["max(n_shingles) n_shingles", "count(*) copies", f"min({_SOURCE}) source"]))
             .join(own, "set_id", "left")
             .where(_suffices(shareable, threshold))
         )
@@ -109,37 +116,57 @@ def _with_shingles(docs: DataFrame, hopeful: DataFrame, width: int) -> DataFrame
     return sets.where("set_id = wanted").drop("wanted").dropDuplicates(["set_id"])
 
 
-def _first_regions(sets: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
-    """`(region, set_id, load, tags)`, with a region per pivot.
+def _locate(sets: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """Each set's `point`, the number of its shingles that others have too, and its starting `regions`.
 
     Take the rarest shingle that two partners share. Their whole overlap is at least as common, so for both of them it
-    comes where their shingles, counted from the most common down, already suffice for a link.
+    comes where their shingles, counted from the most common down, already suffice for a link. Such a shingle leads to
+    the region of its first holder, which keeps the regions of a cluster few.
     """
-    held = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("pivot"))
+    held = sets.select("set_id", "copies", "n_shingles", F.explode("shingles").alias("shingle"))
+    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
     shared = through_parquet(counted.where("holders > 1"), f"{folder}/shared")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "pivot")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "first_holder")
+    region = F.pmod(F.xxhash64("first_holder"), F.lit(sets.count() // _SETS_PER_START + 1))
     return (
         held.join(shared.hint("shuffle_hash"), "shingle")
-        .groupBy("set_id", "n_shingles", "holders", "pivot")
-        .count()
-        .withColumn("so_far", F.sum("count").over(commonest_first))
-        .where(_suffices(F.col("so_far"), threshold))
-        .groupBy("set_id", F.greatest("n_shingles", F.lit(LEAST_LOAD)).alias("load"))
-        .agg(F.array_sort(F.collect_set("pivot")).alias("pivots"))
-        .select("*", F.posexplode("pivots").alias("earlier", "region"))
-        .select("region", "set_id", "load", F.slice("pivots", 1, F.col("earlier")).alias("tags"))
+        .repartition("set_id")
+        .groupBy("set_id", "copies", "n_shingles", "holders", "first_holder")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("shingle")).alias("digest"))
+        .withColumn("region", F.when(_suffices(F.sum("count").over(commonest_first), threshold), region))
+        .groupBy("set_id", "copies", "n_shingles")
+        .agg(
+            F.xxhash64(F.bit_xor("digest"), "n_shingles").alias("point"),
+            F.sum("count").alias("n_shared"),
+            F.array_sort(F.collect_set("region")).alias("regions"),
+        )
+        .where(F.size("regions") > 0)
     )
 
 
+def _points(located: DataFrame, threshold: Fraction) -> DataFrame:
+    """One set that stands for each point, the rows of all its sets, and whether those sets link with each other."""
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    is_close = F.col("n_shared") * threshold.denominator >= union * threshold.numerator
+    load = F.greatest("n_shingles", F.lit(LEAST_LOAD))
+    alike = located.groupBy("point", "regions", load.alias("load"), is_close.alias("is_close"))
+    return alike.agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
+
+
+def _starting_regions(points: DataFrame) -> DataFrame:
+    placed = points.select("*", F.posexplode("regions").alias("earlier", "region"))
+    return placed.select("region", "set_id", "copies", "load", F.slice("regions", 1, F.col("earlier")).alias("tags"))
+
+
 def _divide(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int, folder: str) -> DataFrame:
     """Split regions beyond `task_load` again and again, but only where that saves comparisons."""
     members, settled = _with_region_load(members, f"{folder}/level-0"), []
     while not (large := members.where(F.col("region_load") > task_load)).isEmpty():
         level = f"{folder}/level-{len(settled) + 1}"
-        children = _with_region_load(_split(large, sets, threshold, task_load), level)
+        children = through_parquet(_split(large, sets, threshold, task_load), f"{level}/members")
+        children = _with_region_load(children, level)
         work_left = F.sum(F.col("load") / F.col("parent_load") * F.col("region_load") / F.col("parent_load"))
-        splits = children.groupBy("parent").agg(work_left.alias("left")).where(F.col("left") <= jaccard_space.WORTHWHILE)
+        splits = children.groupBy("parent").agg((work_left <= jaccard_space.WORTHWHILE).alias("pays")).where("pays")
         split = lookup_side(through_parquet(splits.select("parent"), f"{level}/split"))
         settled.append(members.join(split.toDF("region"), "region", "left_anti"))
         members = children.join(split, "parent", "left_semi").drop("parent", "parent_load")
@@ -147,7 +174,6 @@ def _divide(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load:
 
 
 def _with_region_load(members: DataFrame, folder: str) -> DataFrame:
-    members = through_parquet(members, f"{folder}/members")
     loads = through_parquet(members.groupBy("region").agg(F.sum("load").alias("region_load")), f"{folder}/loads")
     return members.join(lookup_side(loads), "region")
 
@@ -155,6 +181,7 @@ def _with_region_load(members: DataFrame, folder: str) -> DataFrame:
 def _split(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
     """Deal each region out in bounded parts, which all get the same candidates and so choose the same pivots."""
     parts, lot = F.ceil(F.col("region_load") / task_load), F.xxhash64("region", "set_id")
+    carried = ["region", "region_load", "set_id", "copies", "load"]
     candidates = (
         members.groupBy("region", "region_load", F.pmod(lot, jaccard_space.PIVOTS))
         .agg(F.min_by("set_id", lot).alias("set_id"))
@@ -167,18 +194,19 @@ def _split(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load:
         pivots = Ragged.from_arrow(offered.sort_by("set_id")["shingles"])
         homes, goes = jaccard_space.voronoi(Ragged.from_arrow(part["shingles"]), pivots, float(1 - threshold))
         rows, cells = np.nonzero(goes)
-        placed = part.select(["region", "region_load", "set_id", "load", "tags"]).take(rows)
+        placed = part.select([*carried, "tags"]).take(rows)
         return placed.append_column("cell", pa.array(cells)).append_column("is_guest", pa.array(cells != homes[rows]))
 
     dealt = sets.join(lookup_side(members, F.size("tags") + 1), "set_id").withColumn("part", F.pmod(lot, parts))
     offered = sets.join(lookup_side(candidates), "set_id").select("region", "part", "set_id", "shingles")
-    schema = "region long, region_load long, set_id long, load long, tags array<long>, cell long, is_guest boolean"
+    schema = ", ".join([*(f"{name} long" for name in carried), "tags array<long>, cell long, is_guest boolean"])
     both = dealt.groupBy("region", "part").cogroup(offered.toDF(*offered.columns).groupBy("region", "part"))
     child = F.xxhash64("region", "cell")
     return both.applyInArrow(assign, schema).select(
         F.col("region").alias("parent"),
         F.col("region_load").alias("parent_load"),
         "set_id",
+        "copies",
         "load",
         F.when(F.col("is_guest"), F.array_append("tags", child)).otherwise(F.col("tags")).alias("tags"),
         child.alias("region"),
@@ -186,11 +214,11 @@ def _split(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load:
 
 
 def _join_regions(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """`(set_id, anchor, links)` per region or tile: the rows that a set links with there, and a set that it reaches."""
+    """`(set_id, anchor, links)` per region or tile: the first set that a set reaches there, and the rows it links."""
     parts = F.ceil(F.col("region_load") / task_load)
     part, other = F.pmod(F.xxhash64("set_id"), parts), F.col("other")
     # The pairs within a part count in the tile that holds only this part.
-    tags = F.when(part == other, F.col("tags")).otherwise(F.array_append("tags", part))
+    tags = F.when(part == other, F.col("tags")).otherwise(F.array_append("tags", F.xxhash64(part, "region")))
 
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
@@ -210,10 +238,27 @@ def _join_regions(members: DataFrame, sets: DataFrame, threshold: Fraction, task
     )
 
 
-def _classes(rows: DataFrame, linked: DataFrame, folder: str) -> DataFrame:
-    edges = through_parquet(undirected(linked, "set_id", "anchor"), f"{folder}/forest")
-    groups = connected_components(edges, folder).selectExpr("node AS set_id", "`group`")
-    per_set = linked.groupBy("set_id").agg(F.sum("links").alias("links")).join(groups, "set_id")
+def _reach(points: DataFrame, linked: DataFrame, folder: str) -> DataFrame:
+    """For each point, the rows of other points that it links with and, if there are any, the `group` of them all.
+
+    Tasks have merged what they saw, so the only edges left are those between the anchors of one set.
+    """
+    totals = F.sum("links").alias("outside"), F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors")
+    linked = through_parquet(linked.groupBy("set_id").agg(*totals), f"{folder}/linked")
+    bridges = undirected(linked.select("node", F.explode("anchors").alias("anchor")), "node", "anchor")
+    groups = connected_components(through_parquet(bridges, f"{folder}/bridges"), folder)
+    reach = points.join(linked.join(groups, "node", "left"), "set_id", "left").selectExpr(
+        "point", "is_close", "copies AS point_copies", "coalesce(outside, 0) outside", "coalesce(`group`, node) `group`"
+    )
+    return through_parquet(reach, f"{folder}/reach")
+
+
+def _classes(rows: DataFrame, located: DataFrame, reach: DataFrame, folder: str) -> DataFrame:
+    per_set = located.join(lookup_side(reach), "point").selectExpr(
+        "set_id",
+        "coalesce(`group`, if(is_close, point, NULL)) AS `group`",
+        "outside + if(is_close, point_copies - copies, 0) AS links",
+    )
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *ROW_KEY)
     accompanied = through_parquet(
         rows.where("n_shingles > 0")

@@ -77,6 +77,27 @@ def test_each_link_counts_once_through_splits_and_tiles_without_broadcasts(spark
     assert_same_rows(rows_of(found.drop("text_hash", "is_first")), list(plain_classes(rows, 1, Fraction(4, 5))))
 
 
+def test_pages_from_a_template_are_compared_as_one_point(spark, monkeypatch):
+    join, compared = jaccard_join._join_regions, []
+
+    def counting(members, *arguments):
+        compared.append(members.select("set_id").distinct().count())
+        return join(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_join_regions", counting)
+    # Pages of kind a link with each other, those of b only through their bare template, and those of c not at all.
+    templates = {kind: [f"{kind}{number}" for number in range(40)] for kind in "abc"}
+    pages = [
+        " ".join([*templates[kind], *(f"{kind}-{page}-{field}" for field in range(fields))])
+        for kind, fields in zip("abc", (1, 8, 8))
+        for page in (0, *range(100))
+    ]
+    rows = list(enumerate([*pages, " ".join(templates["b"])]))
+    found = similarity_classes(documents(spark, rows))
+    assert_same_rows(rows_of(found.drop("text_hash", "is_first")), list(plain_classes(rows, 5, Fraction(4, 5))))
+    assert compared == [4]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(5, 100))
     docs = documents(spark, [*ODD_ROWS, (None, text), (3, text), (2, f"{text} more"), (4, text.upper()), (5, "")])
