@@ -1,12 +1,14 @@
 """Counts that Spark adds up and stores as sorted hash arrays, which workers memory-map to look keys up.
 
 A table is cut into shards by ranges of the key's hash, so shards are even however frequent one key is. Tasks add up
-their own counts first and send each shard one compressed parcel, which takes a fraction of the bytes and the time of
-a row per key.
+their own counts first and send them as compressed parcels, which take a fraction of the bytes and the time of a row
+per key. To keep parcels large, no sender makes more than `FAN_OUT`. With more shards than that, a parcel holds the
+keys of a `span` of shards and goes to one of them, which adds up what it gets and deals it out again.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import Self
 
@@ -14,16 +16,34 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from feedgauge.llm.flat_files import mapped, new_file
+from feedgauge.llm.flat_files import is_mounted, mapped, new_file
 from feedgauge.llm.ragged import hash_columns, run_starts
 
-# A parcel without content is the receipt for a shard that has been written.
-PARCEL = "table string, shard long, entries long, keys binary, counts binary"
+FAN_OUT = 256
+# A parcel with a span of 0 and no content is the receipt for a shard that has been written.
+PARCEL = "table string, shard long, span long, entries long, keys binary, counts binary"
 _PARCEL = pa.schema(
-    {"table": pa.string(), "shard": pa.int64(), "entries": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    {"table": pa.string(), "shard": pa.int64(), "span": pa.int64(), "entries": pa.int64()}
+    | {"keys": pa.binary(), "counts": pa.binary()}
 )
 
 
+@dataclass(frozen=True)
+class Routing:
+    """The way of parcels to the shards of a table."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def spans(self) -> list[int]:
+        """How many shards a parcel spans in each of the shuffles that it takes. The last is 1."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
 @dataclass(frozen=True)
 class Counts:
     """Distinct keys in the order of their hashes. `keys` and `counts` hold a row per column, all unsigned 64-bit."""
@@ -58,12 +78,12 @@ class Counts:
         keys, counts = np.hstack(keys), np.hstack(counts)
         return cls.summed(keys, counts)
 
-    def parcels(self, table: str, shards: int) -> pa.RecordBatch:
-        """These counts, addressed to the shards of a table."""
-        rows = [
-            (table, shard, part.stop - part.start, _pack(self.keys[:, part]), _pack(self.counts[:, part]))
-            for shard, part in _by_shard(self.hashes, shards)
-        ]
+    def parcels(self, table: str, routing: Routing, sender: int, span: int | None = None) -> pa.RecordBatch:
+        """These counts in parcels of a `span` of shards, by default the widest. Senders take turns within a span."""
+        rows, span = [], span or routing.spans[0]
+        for first, part in _by_shard(self.hashes, routing.shards, span):
+            address = table, first + sender % min(span, routing.shards - first), span
+            rows.append((*address, part.stop - part.start, _pack(self.keys[:, part]), _pack(self.counts[:, part])))
         return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row)) for row in rows], _PARCEL)
 
     def write(self, folder: str, table: str, shard: int) -> pa.RecordBatch:
@@ -72,7 +92,8 @@ class Counts:
         content = pa.record_batch([self.hashes, *narrow], ["hash", *(f"count_{i}" for i in range(len(narrow)))])
         with new_file(_shard_file(folder, table, shard)) as file, pa.ipc.new_file(file, content.schema) as writer:
             writer.write_batch(content)
-        return pa.RecordBatch.from_pylist([{"table": table, "shard": shard, "entries": len(self.hashes)}], _PARCEL)
+        receipt = {"table": table, "shard": shard, "span": 0, "entries": len(self.hashes)}
+        return pa.RecordBatch.from_pylist([receipt], _PARCEL)
 
 
 @dataclass(frozen=True)
@@ -90,12 +111,11 @@ class CountTable:
         order = np.argsort(hashes)
         hashes = hashes[order]
         counts, places = np.zeros((width, len(order))), np.full(len(order), -1)
-        bases = np.cumsum([0, *self.sizes])
+        bases, open_shard = np.cumsum([0, *self.sizes]), _kept_open if is_mounted(self.folder) else _open
         for shard, part in _by_shard(hashes, len(self.sizes)):
             if not self.sizes[shard]:
                 continue
-            content = pa.ipc.open_file(mapped(_shard_file(self.folder, self.name, shard))).get_batch(0)
-            stored, *columns = (column.to_numpy() for column in content.columns)
+            stored, *columns = open_shard(_shard_file(self.folder, self.name, shard))
             nearest = np.minimum(np.searchsorted(stored, hashes[part]), len(stored) - 1)
             found = stored[nearest] == hashes[part]
             asked, nearest = order[part][found], nearest[found]
@@ -105,10 +125,19 @@ class CountTable:
         return counts, places
 
 
-def _by_shard(ordered_hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    owners = (ordered_hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+def _open(location: str) -> list[np.ndarray]:
+    return [column.to_numpy() for column in pa.ipc.open_file(mapped(location)).get_batch(0).columns]
+
+
+# A mapping takes none of a worker's own memory, and a shard never changes, so it can serve all later batches.
+_kept_open = lru_cache(maxsize=1 << 14)(_open)
+
+
+def _by_shard(ordered_hashes: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, slice]]:
+    """The first shard of each span that has hashes, and where these lie."""
+    owners = ((ordered_hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)) // np.uint64(span)
     for start, end in pairwise([*run_starts(owners).tolist(), len(owners)]):
-        yield int(owners[start]), slice(start, end)
+        yield int(owners[start]) * span, slice(start, end)
 
 
 def _shard_file(folder: str, table: str, shard: int) -> str:

@@ -30,8 +30,13 @@ def mapped(location: str) -> pa.Buffer:
         return file.read_buffer()
 
 
+def is_mounted(location: str) -> bool:
+    """Whether a location is in the operating system's own tree, where files can be mapped."""
+    return urlsplit(location).scheme in ("", "file")
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(location).scheme not in ("", "file"):
+    if not is_mounted(location):
         return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     path = location.removeprefix("file://").removeprefix("file:")
     return fs.LocalFileSystem(use_mmap=True), os.path.abspath(path)

@@ -22,11 +22,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.corpus import texts
-from feedgauge.llm.count_tables import PARCEL, Counts, CountTable
+from feedgauge.llm.count_tables import FAN_OUT, PARCEL, Counts, CountTable, Routing
 from feedgauge.llm.flat_files import mapped, new_file
 from feedgauge.llm.ragged import Ragged
 from feedgauge.llm.words import hash_strings, split_words
@@ -93,20 +94,23 @@ class NgramModel:
         return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
 
 
-def train(docs: DataFrame, folder: str, *, order: int, shard_bytes: int = 8 << 20) -> NgramModel:
+def train(
+    docs: DataFrame, folder: str, *, order: int, shard_bytes: int = 8 << 20, fan_out: int = FAN_OUT
+) -> NgramModel:
     """Count a model of all texts into `folder`, which must not hold one yet.
 
     There is a shard for every `shard_bytes` of text, which bounds a task's memory to some twenty times that. Every
     row counts, repeated or not; a null or empty text is just the end token. Without rows, every token is unknown.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("the order must be at least 1, and the fan-out at least 2")
     if Files(docs.sparkSession, folder).exists("model.json"):
         raise FileExistsError(f"{folder} already holds a model")
     corpus = texts(docs).select("text")
     shards = max(ceil((corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes), 1)
-    vocabulary = NgramModel(folder, order, _count(corpus, _word_parcels, folder, shards, steps=2))
-    sizes = vocabulary.sizes | _count(corpus, partial(_gram_parcels, vocabulary), folder, shards, steps=order + 1)
+    routing = Routing(shards, fan_out)
+    vocabulary = NgramModel(folder, order, _count(corpus, _word_counts, folder, routing, steps=2))
+    sizes = vocabulary.sizes | _count(corpus, partial(_gram_counts, vocabulary), folder, routing, steps=order + 1)
     with new_file(f"{folder}/model.json") as file:
         file.write(json.dumps({"order": order, "sizes": sizes}).encode())
     return NgramModel(folder, order, sizes)
@@ -122,24 +126,30 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _count(corpus: DataFrame, emit: Callable, folder: str, shards: int, steps: int) -> dict[str, list[int]]:
-    """Store what `emit` counts and, in one shuffle per step, all that follows from it. Returns the shards' sizes."""
-
-    def store(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, shard, is_stored = (part.as_py() for part in key)
-        if is_stored:
-            yield from (receipt.drop_columns("is_stored") for receipt in parcels)
-            return
-        counts = Counts.merged(parcels)
-        yield counts.write(folder, table, shard)
-        for name, derived in _derive(table, counts):
-            yield derived.parcels(name, shards)
-
-    parcels = map_texts(corpus, partial(emit, shards), PARCEL)
-    for _ in range(steps):
-        addressed = parcels.withColumn("is_stored", F.isnull("counts")).groupBy("table", "shard", "is_stored")
-        parcels = addressed.applyInArrow(store, PARCEL)
-    sizes = defaultdict(lambda: [0] * shards)
+def _count(
+    corpus: DataFrame, count: Callable[[pa.RecordBatch], tuple[str, Counts]], folder: str, routing: Routing, steps: int
+) -> dict[str, list[int]]:
+    """Store the table that `count` adds to and, in further steps, those that follow from it. Returns shard sizes."""
+
+    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        table, counts = count(batch)
+        yield counts.parcels(table, routing, TaskContext.get().partitionId())
+
+    def receive(address: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, shard, span = (part.as_py() for part in address)
+        if span == 0:
+            yield from parcels
+        elif span > 1:
+            yield Counts.merged(parcels).parcels(table, routing, shard, span // routing.fan_out)
+        else:
+            counts = Counts.merged(parcels)
+            yield counts.write(folder, table, shard)
+            yield from (derived.parcels(name, routing, shard) for name, derived in _derive(table, counts))
+
+    parcels = map_texts(corpus, send, PARCEL)
+    for _ in range(steps * len(routing.spans)):
+        parcels = parcels.groupBy("table", "shard", "span").applyInArrow(receive, PARCEL)
+    sizes = defaultdict(lambda: [0] * routing.shards)
     for table, shard, entries in parcels.select("table", "shard", "entries").collect():
         sizes[table][shard] = entries
     return dict(sizes)
@@ -159,16 +169,16 @@ def _derive(table: str, shard: Counts) -> Iterator[tuple[str, Counts]]:
             yield f"grams-{order - 1}", Counts.summed(shard.keys[1:], continued)
 
 
-def _word_parcels(shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _word_counts(batch: pa.RecordBatch) -> tuple[str, Counts]:
     codes, hashes = _tokens(batch)
     counts = np.bincount(codes.values, minlength=len(hashes)).astype(np.uint64)
-    yield Counts.summed(hashes[None, counts > 0], counts[None, counts > 0]).parcels("words", shards)
+    return "words", Counts.summed(hashes[None, counts > 0], counts[None, counts > 0])
 
 
-def _gram_parcels(model: NgramModel, shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _gram_counts(model: NgramModel, batch: pa.RecordBatch) -> tuple[str, Counts]:
     codes, hashes = _tokens(batch)
     _, ids = _word_ids(model, hashes)
-    yield Counts.summed(_grams(codes, ids, model.order)).parcels(f"grams-{model.order}", shards)
+    return f"grams-{model.order}", Counts.summed(_grams(codes, ids, model.order))
 
 
 def _score(model: NgramModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -62,11 +62,13 @@ class PlainModel:
             yield doc_id, len(counts), sum(map(bool, counts)), base, score
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_scores_equal_a_plain_model_also_when_tasks_die(spark, output, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (2, 2), (3, 4), (5, 256)])
+def test_scores_equal_a_plain_model_also_when_tasks_die(spark, output, order, fan_out):
     training = ODD_ROWS + [(seed, " ".join(prose(seed, 60, 40))) for seed in range(40)]
     rows = training + [(100, "never seen words"), (101, " ".join(prose(101, 200)))]
-    kneser_ney.train(unreliable(table(spark, "documents", training)), output, order=order, shard_bytes=40_000)
+    docs = unreliable(table(spark, "documents", training))
+    model = kneser_ney.train(docs, output, order=order, shard_bytes=30_000, fan_out=fan_out)
+    assert len(model.sizes["words"]) > 4
     scored = kneser_ney.score(documents(spark, rows), kneser_ney.NgramModel.load(output))
     expected = PlainModel([text for _, text in training], order).scores(rows)
     assert_same_rows(rows_of(scored.drop("perplexity")), list(expected))
