@@ -92,7 +92,8 @@ def format_chats(
     Rows without a conversation form one with a null id. Among repairs of equal cost, earlier roles of `MAY_FOLLOW` win.
     """
     prepare_workers(turns.sparkSession)
-    parts = _parts(turns, part_turns)
+    whole, parts = _parts(turns, part_turns)
+    to_finish = np.array([len(_ending(state)) * costs.insert for state in _STATES])
 
     @F.udf("array<double>", useArrow=True)
     def crossing(roles: Sequence[str | None]) -> list[float]:
@@ -101,12 +102,11 @@ def format_chats(
 
     @F.udf("array<int>", useArrow=True)
     def boundaries(crossings: Sequence[Sequence[float]]) -> list[int]:
-        tables = [np.reshape(flat, (len(_STATES), -1)) for flat in crossings]
-        return cheapest_path(tables, 0, np.array([len(_ending(state)) * costs.insert for state in _STATES]))
+        return cheapest_path([np.reshape(flat, (len(_STATES), -1)) for flat in crossings], 0, to_finish)
 
     @F.udf(_RENDERED, useArrow=True)
     def rendered(roles: Sequence[str | None], contents: Sequence[str], before: int, after: int, is_last: bool) -> tuple:
-        ending = np.where(np.arange(len(_STATES)) == after, 0, np.inf)
+        ending = to_finish if is_last else np.where(np.arange(len(_STATES)) == after, 0, np.inf)
         states = cheapest_path([costs.steps[role] for role in roles], before, ending)
         return _render(roles, contents, [_STATES[state] for state in states], is_last, template, costs)
 
@@ -114,16 +114,19 @@ def format_chats(
         parts.select("conversation", F.struct("position", crossing("roles").alias("crossing")).alias("part"))
         .groupBy("conversation")
         .agg(F.array_sort(F.collect_list("part")).alias("parts"))
-        .select("conversation", F.col("parts.position").alias("positions"), boundaries("parts.crossing").alias("states"))
+        .withColumns({"positions": F.col("parts.position"), "states": boundaries("parts.crossing")})
         .select("conversation", "states", F.posexplode("positions").alias("part", "position"))
-        .selectExpr("* EXCEPT (states)", "states[part] before", "states[part + 1] after", "part + 2 = size(states) last")
+        .selectExpr("*", "states[part] before", "states[part + 1] after", "part + 2 = size(states) is_last")
     )
+    planned = parts.join(plans.drop("states").hint("shuffle_hash"), ["conversation", "position"])
+    n_turns = F.size("roles").cast("long")
     merged, relabelled, inserted = (F.col(f"chat.n_{repair}") for repair in ("merged", "relabelled", "inserted"))
     cost = (merged * costs.merge + relabelled * costs.relabel + inserted * costs.insert).cast("double")
     return (
-        parts.join(plans.hint("shuffle_hash"), ["conversation", "position"])
-        .withColumn("chat", rendered("roles", "contents", "before", "after", "last"))
-        .select("conversation.conv_id", "part", F.size("roles").cast("long").alias("n_turns"), "chat.*", cost.alias("cost"))
+        whole.selectExpr("*", "0 AS part", "0 AS before", "0 AS after", "true AS is_last")
+        .unionByName(planned.drop("position"))
+        .withColumn("chat", rendered("roles", "contents", "before", "after", "is_last"))
+        .select("conversation.conv_id", "part", n_turns.alias("n_turns"), "chat.*", cost.alias("cost"))
     )
 
 
@@ -140,8 +143,8 @@ def cheapest_path(steps: Sequence[np.ndarray], first: int, ending: np.ndarray) -
     return path[::-1]
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The `roles` and `contents` of each part, whose `position` orders it within its `conversation`.
+def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The `roles` and `contents` of each short `conversation`, and of each part of a long one by its `position`.
 
     Long conversations are cut by turn number, and where too many rows share their numbers, by the tie-break as well.
     """
@@ -163,18 +166,16 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
         .select("conversation", "block", F.ceil(F.col("count") / part_turns).alias("slices"))
     )
     folder = new_folder(turns.sparkSession, "chats")
-    position = (
-        F.when(F.col("slices") > 1, F.array("block", "number", F.shiftright(F.col("tie") * F.col("slices"), 32)))
-        .when(F.col("slices") == 1, F.array("block"))
-        .otherwise(F.array())
-    )
-    parts = (
-        rows.join(lookup_side(through_parquet(long_blocks, f"{folder}/blocks")), ["conversation", "block"], "left")
-        .groupBy("conversation", position.alias("position"))
-        .agg(F.array_sort(F.collect_set(F.struct("number", "tie", "role", "text"))).alias("turns"))
-        .selectExpr("conversation", "position", "turns.role AS roles", "turns.text AS contents")
-    )
-    return through_parquet(parts, f"{folder}/parts")
+    rows = rows.join(lookup_side(through_parquet(long_blocks, f"{folder}/blocks")), ["conversation", "block"], "left")
+    sliced = F.array("block", "number", F.shiftright(F.col("tie") * F.col("slices"), 32))
+    position = F.when(F.col("slices") > 1, sliced).otherwise(F.array("block"))
+    parts = _in_order(rows.where("slices IS NOT NULL").withColumn("position", position), "conversation", "position")
+    return _in_order(rows.where("slices IS NULL"), "conversation"), through_parquet(parts, f"{folder}/parts")
+
+
+def _in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    turns = F.array_sort(F.collect_set(F.struct("number", "tie", "role", "text"))).alias("turns")
+    return rows.groupBy(*keys).agg(turns).selectExpr(*keys, "turns.role AS roles", "turns.text AS contents")
 
 
 def _fillers(state: str, role: str) -> tuple[str, ...] | None:
