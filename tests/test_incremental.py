@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.jobs import archive, cohort_upserts, metric_upserts
@@ -39,12 +40,7 @@ JOBS = {
         QUARTER_HOUR_CUTS,
         metric_upserts.stored_series,
     ),
-    "first_seen_day_upsert": (
-        cohort_upserts.upsert_feed_users,
-        False,
-        DAILY_CUTS,
-        lambda store: store.read(cohort_upserts.FEED_USERS),
-    ),
+    "first_seen_day_upsert": (cohort_upserts.upsert_feed_users, False, DAILY_CUTS, cohort_upserts.read_feed_users),
     "cohort_activity_upsert": (
         cohort_upserts.upsert_cohort_activity,
         False,
@@ -72,6 +68,26 @@ def test_deliveries_may_crash_repeat_and_come_out_of_order(spark, folder, output
     assert_matches_sql(read(Store(spark, output)), sql_definitions()[name], folder)
 
 
+@pytest.mark.parametrize("name", list(JOBS)[1:])
+def test_compaction_changes_no_result(spark, folder, output, monkeypatch, name):
+    monkeypatch.setattr("feedgauge.sinks.store.MOST_PIECES", 2)
+    job, takes_messages, cuts, read = JOBS[name]
+    store = Store(spark, output)
+    for delivery in cut_at(cuts):
+        job(store, delivery, *event_tables(spark, folder)[: 1 + takes_messages])
+    assert store.holds("compaction")
+    assert_matches_sql(read(store), sql_definitions()[name], folder)
+
+
+def test_a_delivery_of_one_user_writes_only_that_user(spark, output):
+    feed = feed_frame(spark, [*burst("2024-01-01", "view", users=500), (100, "view", "2024-01-03")])
+    for delivery in cut_at(["2024-01-02"]):
+        cohort_upserts.upsert_feed_users(Store(spark, output), delivery, feed)
+        cohort_upserts.upsert_cohort_activity(Store(spark, output), delivery, feed)
+    for table in (cohort_upserts.FEED_USERS, cohort_upserts.ACTIVE_DAYS):
+        assert [pq.read_table(piece).num_rows for piece in sorted(Path(output, table.name).iterdir())] == [500, 1]
+
+
 def test_untouched_months_are_not_rewritten(spark, folder, output):
     for delivery in cut_at(["2024-01-14"]):
         metric_upserts.upsert_daily_metrics(Store(spark, output), delivery, *event_tables(spark, folder))
@@ -113,4 +129,9 @@ def test_overlapping_loads_hold_each_line_once(spark, output):
         load_lines(store, FEED_EXPORT, lines(1, 2, 3, 4))
     assert sorted_rows(store.read(FEED_EXPORT.events).select("line_id")) == [(0,), (2,), (4,)]
     quarantined = store.read(FEED_EXPORT.quarantine).drop("arrived_at")
-    assert sorted_rows(quarantined) == [(1, "junk", "bad_shape"), (3, "junk", "bad_shape")]
+    assert sorted_rows(quarantined) == [(1, "junk", "bad_shape", 0), (3, "junk", "bad_shape", 0)]
+
+    for old_file in Path(output, FEED_EXPORT.quarantine.name).rglob("*.parquet"):
+        old_file.write_text("corrupted on purpose, so that opening the earlier quarantine would fail")
+    load_lines(store, FEED_EXPORT, lines(2**30 + 1))
+    assert rows_of(store.read(FEED_EXPORT.quarantine, id_range=[2**10]).select("line_id")) == [(2**30 + 1,)]

@@ -131,4 +131,4 @@ def test_a_job_survives_tasks_that_die_midway(spark, one_busy_account, output):
 
     store, feed = Store(spark, output), one_busy_account.mapInArrow(die_on_first_attempt, one_busy_account.schema)
     cohort_upserts.upsert_feed_users(store, Delivery(1), feed)
-    assert rows_of(store.read(cohort_upserts.FEED_USERS).select("user_id", "events")) == [(1, 300_000)]
+    assert rows_of(cohort_upserts.read_feed_users(store).select("user_id", "events")) == [(1, 300_000)]
