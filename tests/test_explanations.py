@@ -37,6 +37,16 @@ CAUSES = {
 STARTS = {name: at("2024-01-01") + 2 * index * DAY for index, name in enumerate(CAUSES)}
 QUIET_BUCKETS = 20
 
+# name: (the last bucket's views in each of 30 cities, where 2 are usual; the finding; the cities that it names)
+SURGES = {
+    "five cities": ([20] * 5 + [2] * 25, "local", list("01234")),
+    "six cities": ([20] * 6 + [2] * 24, "local", list("012345")),
+    "a flood of five days' traffic": ([5 * 96 * 60] + [2] * 29, "local", ["0"]),
+    "all cities": ([9] * 30, "evenly_spread", ["all"]),
+    "one city has only half of it": ([92] + [5] * 29, "unexplained", ["0"]),
+}
+SURGE_STARTS = dict(zip(SURGES, STARTS.values()))
+
 
 @pytest.fixture(scope="module")
 def explanations(spark):
@@ -57,8 +67,24 @@ def test_finds_the_planted_cause(explanations, name):
     assert sum(row["share"] for row in slices) == pytest.approx(1)
 
 
+def test_causes_of_any_width_and_size_among_many_cities(spark):
+    rows = [
+        (city, "view", SURGE_STARTS[name] + index * BUCKET)
+        for name, (surge, _, _) in SURGES.items()
+        for index, views in enumerate([[2] * 30] * QUIET_BUCKETS + [surge])
+        for city in range(30)
+        for _ in range(views[city])
+    ]
+    users = frame(spark, APP_USERS, [(city, "ios", "North", str(city), "ads") for city in range(30)])
+    found = records(anomaly_root_cause_search(combine(feed_frame(spark, rows)), users).where("metric = 'views'"))
+    for name, (_, finding, cities) in SURGES.items():
+        slices = [row for row in found if row["bucket"] == SURGE_STARTS[name] + QUIET_BUCKETS * BUCKET]
+        assert [(row["finding"], row["city"]) for row in slices] == [(finding, city) for city in cities], name
+
+
 def test_every_alert_gets_exactly_one_explanation(spark, odd_folder):
     key = ["source", "metric", "bucket"]
-    first_slices = queries.anomaly_root_cause_search(spark, odd_folder).where("place = 1 AND explained >= 2 / 3")
+    explanations = queries.anomaly_root_cause_search(spark, odd_folder)
+    first_slices = explanations.where("place = 1 AND (explained >= 2 / 3) = (finding <> 'unexplained')")
     alerts = queries.rolling_anomalies(spark, odd_folder).where("is_anomaly")
     assert sorted_rows(first_slices.select(key)) == sorted_rows(alerts.select(key))

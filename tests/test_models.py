@@ -17,7 +17,7 @@ from feedgauge.plans.estimates import queries
 from feedgauge.sources.schemas import INCIDENT_LABELS
 from feedgauge.sources.tables import Tables
 from tests.building import feed_frame, frame
-from tests.comparing import at, records, rows_of
+from tests.comparing import at, records, rows_of, sorted_rows
 
 CUT_OFF = "2024-01-09"
 
@@ -132,3 +132,29 @@ def test_impact_recovers_a_planted_outage_and_flood(spark):
         (2, "views"): (1000, True),
         (2, "likes"): (0, False),
     }
+
+
+def test_impact_covers_a_long_outage_and_flags_one_after_the_last_event(spark):
+    start, outage = as_utc("2024-01-01"), range(96 * 7, 96 * 77)
+    rows = [(user, "view", start + i * BUCKET) for i in range(96 * 84) if i not in outage for user in range(5)]
+    labels = [
+        (1, "feed", start + outage.start * BUCKET, start + outage.stop * BUCKET),
+        (2, "feed", start + 96 * 85 * BUCKET, start + (96 * 85 + 8) * BUCKET),
+    ]
+    events = combine(feed_frame(spark, [*rows, (1, "view", "1970-01-01")]))
+    estimate = incident_impact_estimate(events, frame(spark, INCIDENT_LABELS, labels)).where("metric = 'views'")
+    found = sorted_rows(estimate.select("incident_id", "buckets", "unpriced_buckets", F.round("impact")))
+    assert found == [(1, 6720, 0, -33_600), (2, 0, 8, None)]
+
+
+def test_forecast_learns_from_history_of_any_age(spark):
+    rows = [(user, "view", as_utc("2023-09-04") + i * BUCKET) for i in range(96 * 7) for user in range(5)]
+    forecast = table(metric_forecast(combine(feed_frame(spark, rows)), CUT_OFF).where("metric = 'views'"))
+    np.testing.assert_allclose(forecast.forecast, 5)
+
+
+def test_close_but_distinct_users_fill_all_clusters(spark):
+    views = F.explode(F.array_repeat(F.lit("view"), (F.col("id") + 1100).cast("int")))
+    feed = spark.range(120).select("id", views, F.timestamp_seconds(F.lit(0))).toDF("user_id", "action", "time")
+    clusters = table(usage_clusters(combine(feed))).cluster
+    assert clusters.is_monotonic_increasing and set(clusters) == {0, 1, 2, 3, 4}
