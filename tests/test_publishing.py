@@ -1,13 +1,27 @@
 """The report and alert jobs can be retried and rerun, and touch only their own run."""
 
+import time
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from feedgauge.jobs.alerts import UNUSABLE_RULES, AlertSettings, catch_up_alerts, run_alert_rules, run_alerts
+from feedgauge.jobs.alerts import (
+    UNUSABLE_RULES,
+    AlertSettings,
+    catch_up_alerts,
+    run_alert_rules,
+    run_alerts,
+    run_alerts_with_cooldown,
+)
 from feedgauge.jobs.app_report import backfill_messenger_charts, run_app_report
+from feedgauge.jobs.chart_export import export_charts
+from feedgauge.jobs.cohort_upserts import COHORT_ACTIVITY, upsert_cohort_activity
+from feedgauge.jobs.deliveries import Delivery
 from feedgauge.jobs.feed_report import backfill_feed_messages, run_feed_report
-from feedgauge.sinks.publications import CHARTS, OUTBOX
+from feedgauge.sinks.publications import CHARTS, OUTBOX, copy_for_plain_readers
 from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import ALERT_RULES, JOB_RUNS, SchemaError
 from tests.building import burst, feed_frame, frame, message_frame, steady_traffic
@@ -133,3 +147,63 @@ def test_unusable_rules_are_stored_and_logged(spark, feed, messages, output, sto
     assert sorted_rows(alerts.drop("mean")) == [(1, at("2024-01-16 10:30"), 42, "growth", LINK)]
     assert [rule["rule_id"] for rule in records(store.read(UNUSABLE_RULES))] == [2]
     assert "name no series" in caplog.text
+
+
+def test_a_second_catch_up_withdraws_alerts_that_late_rows_have_explained(spark, messages, output, store):
+    log = frame(spark, JOB_RUNS, [(1, "alert_run", "2024-01-16 11:15", "2024-01-16 11:16", "failed")])
+    assert catch_up_alerts(feed_frame(spark), messages, log, output, ON_CALL).count() == 2
+    widened = messages.union(message_frame(spark, burst("2024-01-16 03:00", 9, users=2000)))
+    assert catch_up_alerts(feed_frame(spark), widened, log, output, ON_CALL).isEmpty()
+    assert runs_in(store, OUTBOX) == runs_in(store, CHARTS) == []
+
+
+def test_a_plain_reader_gets_only_the_last_rerun_even_if_its_clock_was_behind(feed, output, store, monkeypatch):
+    with crash_after_writes(1):
+        run_feed_report(feed, output, "2024-01-16", "crashed")
+    run_feed_report(feed, output, "2024-01-16", "first")
+    copy_for_plain_readers(store)
+    monkeypatch.setattr("feedgauge.sinks.store.time", SimpleNamespace(time_ns=lambda: time.time_ns() - 3600 * 10**9))
+    run_feed_report(feed, output, "2024-01-16", "second")
+    copy_for_plain_readers(store)
+    assert pq.read_table(f"{output}/plain/outbox.parquet")["channel"].to_pylist() == ["second"]
+    assert sorted_rows(store.spark.read.parquet(f"{output}/plain/charts.parquet")) == sorted_rows(store.read(CHARTS))
+
+
+def test_feed_and_alert_charts_take_display_names(spark, feed, output, store):
+    names = {"views": "Seen"}
+    run_feed_report(feed, output, "2024-01-16", "team", display_names=names)
+    run_alerts(feed, message_frame(spark), output, "2024-01-16 10:45", AlertSettings("team", display_names=names))
+    assert sorted_rows(store.read(CHARTS).select("job", "series").distinct()) == [
+        *(("alert_run", name) for name in ("Seen", "active_users")),
+        *(("feed_report", name) for name in ("Seen", "ctr", "dau", "likes")),
+    ]
+
+
+def test_stored_cohorts_spare_the_app_report_the_older_history(spark, feed, messages, output, store):
+    history = feed.union(feed_frame(spark, [(0, "view", "2023-06-01"), (1, "view", "2024-01-03")]))
+    upsert_cohort_activity(store, Delivery(1), history)
+    from_history = sorted_rows(run_app_report(history, messages, output, "2024-01-17"))
+    stored = store.read(COHORT_ACTIVITY)
+    assert sorted_rows(run_app_report(feed, messages, output, "2024-01-17", stored_cohorts=stored)) == from_history
+
+
+def test_a_stale_alert_is_sent_once_per_cooldown_and_a_rerun_replaces_all(spark, output, store):
+    feed = feed_frame(spark, steady_traffic("2024-01-01", 20, "view") + burst("2024-01-01 05:00", "view"))
+    run = feed, message_frame(spark), output, ON_CALL
+    with crash_after_writes(1):
+        run_alerts_with_cooldown(*run)
+    # The burst stays the newest bucket, and two metrics fire for the 86 runs that see it among 11 or more.
+    assert sorted_rows(run_alerts_with_cooldown(*run).groupBy("is_sent").count()) == [(False, 2 * 64), (True, 2 * 22)]
+    assert store.read(OUTBOX).count() == 2 * 22
+    run_alerts_with_cooldown(*run, timedelta(days=1))
+    assert runs_in(store, OUTBOX) == [("alert_cooldown", "2024-01-01_05-15-00", 2)]
+
+
+def test_exported_charts_hold_each_point_once_under_the_callers_words(feed, messages, output):
+    export_charts(feed, messages, output, "2024-01-16 10:59")
+    catalogue = records(export_charts(feed, messages, output, "2024-01-15", {"feed": "Лента_1"}, {"views": "閲覧 %s"}))
+    points = pq.read_table(f"{output}/plain/chart_export.parquet").to_pylist()
+    keys = {(point["chart"], point["series"], point["x"]) for point in points}
+    assert len(points) == len(keys) == sum(series["points"] for series in catalogue)
+    (views,) = (point for point in points if (point["chart"], point["series"]) == ("feed", "views"))
+    assert (views["title"], views["display_name"], views["x"], views["y"]) == ("Лента_1", "閲覧 %s", "2024-01-14", 240)

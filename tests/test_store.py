@@ -1,8 +1,9 @@
-"""Writes to the store are all-or-nothing and never remove a file."""
+"""Writes to the store are all-or-nothing and never remove a file of another run."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.scratch import new_folder, shared_folder
@@ -39,6 +40,17 @@ def test_a_write_replaces_or_extends_only_its_own_partitions(store):
     assert store.superseded(ADDED) == []
 
 
+def test_expiry_takes_only_the_stores_own_replaced_versions(store):
+    expiring = Store(store.spark, store.root, keep=1)
+    for value, writer in enumerate([store, expiring, expiring, expiring]):
+        with writer.revision():
+            for table in (REPLACED, ADDED):
+                writer.write(table, frame(store.spark, SCHEMA, [("a", value)]), "a")
+    files = sorted(Path(store.root, REPLACED.name).rglob("*.parquet"))
+    assert [value for file in files for value in pq.ParquetFile(file).read()["value"].to_pylist()] == [0, 3]
+    assert store.read(ADDED).count() == 4
+
+
 def test_a_partition_can_be_emptied(store):
     write(store, [("a", 1), ("b", 2), ("c", 3)])
     with store.revision():

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,9 @@ from feedgauge.operators.events import combine
 from feedgauge.operators.series import alert_series, bucket_counts
 from feedgauge.sinks.store import Store
 from feedgauge.sources.schemas import APP_USERS
-from feedgauge.streaming import closed_buckets, inbox, ingest, live_metrics, new_users
+from feedgauge.streaming import closed_buckets, inbox, ingest, live_metrics, new_users, runner
 from feedgauge.streaming.alert_service import BASELINES, read_service_alerts, start_alert_service
-from feedgauge.streaming.runner import wait_for
+from feedgauge.streaming.runner import quarantine_of, wait_for
 from tests.building import TABLES, arrow_table, burst, feed_frame, frame, steady_traffic
 from tests.comparing import assert_same_rows, at, records, rows_of, sorted_rows
 from tests.crashing import crash_after_writes
@@ -108,6 +109,47 @@ def test_one_stream_may_run_weeks_ahead(spark, feed, messages, output):
     ]
 
 
+def test_the_feeds_state_expires_while_the_messenger_is_silent(spark, feed, messages, output):
+    messages.add((1, 2, "2024-01-01 10:00"))
+    feed.add(*burst("2024-01-01 10:00", "view", users=100))
+    feed.add((1, "view", "2024-04-01 10:00"))
+    of_feed, of_messenger = live_metrics.start_audience_ratio(feed.stream, messages.stream, output)
+    wait_for([of_feed, of_messenger])
+    assert of_feed.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_file_out_of_order_is_quarantined_with_a_warning(spark, feed, output, caplog):
+    feed.add((1, "view", "2024-01-10 10:00"))
+    feed.add((1, "view", "2024-01-11 10:00"))
+    feed.add(*burst("2024-01-01 10:00", "view", users=50))
+    wait_for(live_metrics.start_feed_metrics(feed.stream, output))
+    quarantined = quarantine_of(live_metrics.FEED_METRICS).read(Store(spark, output))
+    assert rows_of(quarantined.select("bucket", "active_users", "views")) == [(at("2024-01-01 10:00"), 50, 50)]
+    assert live_metrics.read_feed_metrics(spark, output).count() == 2 and "out of order" in caplog.text
+
+
+def test_a_batch_costs_no_more_for_the_batches_before_it(spark, feed, output, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(runner, "KEPT_VERSIONS", 2)
+    users = frame(spark, APP_USERS, [(1, "ios", "North", None, None)])
+    feed.add(*steady_traffic("2024-01-01", 96, "view"))
+    for _ in range(4):
+        feed.add((1, "view", "2024-01-02 10:00"))
+    wait_for(live_metrics.start_segment_metrics(feed.stream, users.mapInArrow(counting, users.schema), output))
+
+    first_day, second_day = sorted(Path(output, live_metrics.SEGMENT_METRICS.name).glob("date=*"))
+    assert len(list(first_day.glob("revision=*"))) == 1
+    assert [pq.read_table(version).num_rows for version in second_day.glob("revision=*")] == [1, 1]
+    assert live_metrics.read_segment_metrics(spark, output).groupBy().sum("views").first()[0] == 240 + 4
+    assert scanned.value == 1
+
+
 def test_a_late_event_moves_a_users_first_day(spark, feed, output):
     feed.add((1, "view", "2024-01-05"), (2, "view", "2024-01-05"), (1, "view", "2024-01-06"))
     wait_for(new_users.start_new_users(feed.stream, output))
