@@ -76,8 +76,8 @@ class SecretLedger:
             F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind"))),
             lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
         )
-        found = self._per_blob(self._findings(), spans)
-        return index.join(found, "blob", "left").select("place.*", "blob", F.coalesce("found", F.array()).alias("spans"))
+        joined = index.join(self._per_blob(self._findings(), spans), "blob", "left")
+        return joined.select("place.*", "blob", F.coalesce("found", F.array()).alias("spans"))
 
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("path", "version")) -> DataFrame:
         """All rows and columns, with `REDACTED` in `text` for each span or run of overlapping ones.
@@ -109,8 +109,10 @@ class SecretLedger:
                 .withColumn("rules", F.array_except(wanted, F.coalesce("seen", F.array())))
             )
             self.store.write(SCANS, unseen.where(F.size("rules") > 0))
+            # A first scan has about as many pending blobs as rows. Only later ones can have few, whatever the history.
+            pending = self.store.written(SCANS)
+            pending = lookup_side(pending, F.size("rules")) if seen.inputFiles() else pending.hint("shuffle_hash")
             # Joining on the source as well picks one text per blob, and spreads a blob's copies over all tasks.
-            pending = lookup_side(self.store.written(SCANS), F.size("rules"))
             self.store.write(FINDINGS, self._search(located.join(pending, ["blob", "source"])))
         return index
 
