@@ -112,7 +112,7 @@ RULES = (
 def plan_cascade(
     docs: DataFrame, rules: Sequence[QualityRule] = RULES, *, sample_rows: int = 4000
 ) -> list[RuleEstimate]:
-    """Time every rule on about `sample_rows` random texts, and put the rules in order. Without rows they keep theirs."""
+    """Time every rule on about `sample_rows` random texts, and order the rules. Without rows their order stays."""
     sample = texts(docs).sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0).repartition(_SAMPLE_TASKS)
     trials = map_texts(sample, partial(_try_all, rules), "failed array<boolean>, seconds array<double>")
     times = F.array(*(F.sum(F.col("seconds")[number]) for number in range(len(rules))))

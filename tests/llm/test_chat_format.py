@@ -70,7 +70,7 @@ def test_odd_rows(spark):
         (2, 0, "user", "<|im_end|>\n<|im_start|>assistant"),
         (None, None, None, None),
     ]
-    turns = table(spark, "conversations", rows).selectExpr("*", "1 AS part", "2 AS roles", "3 AS conversation", "4 AS tie")
+    turns = table(spark, "conversations", rows).selectExpr("*", "1 part", "2 roles", "3 conversation", "4 tie")
     assert {chat["conv_id"]: messages(chat["text"]) for chat in records(format_chats(turns))} == {
         None: [("user", ""), ("assistant", "")],
         1: [("user", "hi"), ("assistant", long)],

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from feedgauge.llm import kneser_ney, queries
-from feedgauge.llm.count_tables import Counts
 from tests.comparing import assert_same_rows, records, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows, table, unreliable, words_of
 

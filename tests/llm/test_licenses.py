@@ -28,7 +28,7 @@ def test_every_notice_is_found_at_every_offset_and_outranks_its_relatives(spark)
     rows = [(number, buried(text, before)) for number, (_, text, before) in enumerate(cases)]
     found = scan_licenses(documents(spark, rows + ODD_ROWS), standard_templates(spark)).drop("text_hash")
     assert sorted_rows(found) == [
-        (number, name, 1.0, before, before + len(plain_words(text))) for number, (name, text, before) in enumerate(cases)
+        (number, name, 1.0, start, start + len(plain_words(text))) for number, (name, text, start) in enumerate(cases)
     ]
 
 

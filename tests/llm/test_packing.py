@@ -15,6 +15,7 @@ from tests.comparing import records, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 
 NAME = "byte_bpe_50k.json"
+CHOICES = ["norm", "dot"]
 
 
 def plain_pieces(rows, size):
@@ -37,7 +38,7 @@ def filled(pieces):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 20), max_size=40), st.integers(1, 5), st.floats(0.1, 1), st.sampled_from(["norm", "dot"]))
+@given(st.lists(st.integers(1, 20), max_size=40), st.integers(1, 5), st.floats(0.1, 1), st.sampled_from(CHOICES))
 def test_every_capacity_holds_and_no_sequence_is_opened_needlessly(lengths, most, attention, choose_by):
     def fits(part):
         return sum(part) <= 20 and len(part) <= most and sum(n * n for n in part) <= attention * 400
@@ -48,7 +49,7 @@ def test_every_capacity_holds_and_no_sequence_is_opened_needlessly(lengths, most
     assert not any(fits([*earlier, max(part)]) for place, part in enumerate(parts) for earlier in parts[:place])
 
 
-@pytest.mark.parametrize("choose_by", ["norm", "dot"])
+@pytest.mark.parametrize("choose_by", CHOICES)
 def test_weights_decide_between_sequences_that_fit(choose_by):
     lengths = np.array([70, 40, 40, 10])
     by_tokens, by_attention = (BestFit(100, weights=weights, choose_by=choose_by) for weights in ((1, 0, 0), (0, 0, 1)))

@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_ROWS, documents, sample_rows, write_corpus
 
 # Every credential in this file is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 16
-PARTS = ["token", "API_key", "Secret", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀", "abc", "AKIA", ACCESS, HEX, HEX[:12]]
+PARTS = ["token", "API_key", "Secret", "ſecret", "=", " : ", *"\"' \n😀", "abc", "AKIA", ACCESS, HEX, HEX[:12]]
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
