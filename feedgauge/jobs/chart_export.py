@@ -64,7 +64,8 @@ def _points(feed: DataFrame, messages: DataFrame, as_of: Moment) -> DataFrame:
     cohort_day = F.date_add(F.col("series").try_cast("date"), F.col("x").try_cast("int"))
     at = day_start(F.when(F.col("chart") == "retention", cohort_day).otherwise(F.col("x").try_cast("date")))
     alert_point = chart_point(F.concat("source", F.lit("_alert")), "metric", utc_text("bucket"), "value")
-    return daily.withColumn("at", at).union(recent_series(combine(feed, messages), as_of).select(*alert_point, "bucket"))
+    alerts = recent_series(combine(feed, messages), as_of).select(*alert_point, "bucket")
+    return daily.withColumn("at", at).union(alerts)
 
 
 def _looked_up(name: str, mapping: Mapping[str, str]) -> Column:
