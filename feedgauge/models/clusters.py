@@ -34,11 +34,11 @@ def usage_clusters(events: DataFrame, clusters: int = 5, restarts: int = 3) -> D
 
 
 def _centres(points: DataFrame, point: list[Column], clusters: int, restarts: int) -> list[list[float]]:
-    """The best of several fits."""
-    (spread,) = points.agg(F.sqrt(sum(map(F.var_pop, point)))).first()
-    if spread is None:
-        return []
-    k_means = KMeans(k=clusters, weightCol="users", maxIter=100, tol=_TOLERANCE * spread)
+    """The best of several fits. If there is a cluster for every point, the points themselves are the exact optimum."""
+    distinct, spread = points.agg(F.count("*"), F.sqrt(sum(map(F.var_pop, point)))).first()
+    if distinct <= clusters:
+        return [list(centre) for centre in points.select(point).take(clusters)]
+    k_means = KMeans(k=clusters, weightCol="users", initSteps=clusters, maxIter=100, tol=_TOLERANCE * spread)
     features = points.withColumn("features", array_to_vector(F.array(*point)))
     fits = (k_means.setSeed(seed).fit(features) for seed in range(restarts))
     return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
