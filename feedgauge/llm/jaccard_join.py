@@ -8,17 +8,16 @@ and a recursion that started from the whole corpus would take a level per handfu
 2. Sets of one size that differ only in such private shingles, like pages from a template, are equally far from all
    others. They become one point, however many they are.
 3. Points are dealt to many starting regions by their rarest shingles, so that any two partners share one.
-4. Regions are split into Voronoi regions, by Spark while they exceed a task and then within it. A dense ball, which
-   no pivots can split, is cut into tiles of bounded size.
-5. Tasks report counts of links and a spanning forest, never the pairs, and the forests are merged into components.
+4. `jaccard_regions` divides these into Voronoi regions recursively and joins them. Its tasks report counts of links
+   and a spanning forest, never the pairs.
+5. The forests are merged into components.
 
-Two points may meet in several regions. Copies carry `tags` such that in all meetings but one the two share a tag, and
-only that one counts. Shingles, sets and points are identified by 64-bit hashes.
+Shingles, sets and points are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import jaccard_space
 from feedgauge.llm.corpus import ROW_KEY, keyed_texts, same_row
-from feedgauge.llm.ragged import Ragged, hash_columns
+from feedgauge.llm.jaccard_regions import count_links
 from feedgauge.llm.words import split_words
 from feedgauge.llm.workers import map_texts
 from feedgauge.operators.graph import connected_components, undirected
@@ -63,9 +62,8 @@ def similarity_classes(
         sets = through_parquet(_with_shingles(docs, hopeful, shingle_words), f"{folder}/sets")
         located = through_parquet(_locate(sets, exact, folder), f"{folder}/located")
         points = through_parquet(_points(located, exact), f"{folder}/points")
-        shingles = sets.select("set_id", "shingles")
-        regions = _divide(_starting_regions(points), shingles, exact, task_load, folder)
-        reach = _reach(points, _join_regions(regions, shingles, exact, task_load), folder)
+        linked = count_links(_starting_regions(points), sets.select("set_id", "shingles"), exact, task_load, folder)
+        reach = _reach(points, linked, folder)
         return through_parquet(_classes(rows, located, reach, folder), new_folder(spark, "similarity-classes"))
 
 
@@ -158,86 +156,6 @@ def _starting_regions(points: DataFrame) -> DataFrame:
     return placed.select("region", "set_id", "copies", "load", F.slice("regions", 1, F.col("earlier")).alias("tags"))
 
 
-def _divide(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int, folder: str) -> DataFrame:
-    """Split regions beyond `task_load` again and again, but only where that saves comparisons."""
-    members, settled = _with_region_load(members, f"{folder}/level-0"), []
-    while not (large := members.where(F.col("region_load") > task_load)).isEmpty():
-        level = f"{folder}/level-{len(settled) + 1}"
-        children = through_parquet(_split(large, sets, threshold, task_load), f"{level}/members")
-        children = _with_region_load(children, level)
-        work_left = F.sum(F.col("load") / F.col("parent_load") * F.col("region_load") / F.col("parent_load"))
-        splits = children.groupBy("parent").agg((work_left <= jaccard_space.WORTHWHILE).alias("pays")).where("pays")
-        split = lookup_side(through_parquet(splits.select("parent"), f"{level}/split"))
-        settled.append(members.join(split.toDF("region"), "region", "left_anti"))
-        members = children.join(split, "parent", "left_semi").drop("parent", "parent_load")
-    return reduce(DataFrame.unionByName, settled, members).where("region_load > load")
-
-
-def _with_region_load(members: DataFrame, folder: str) -> DataFrame:
-    loads = through_parquet(members.groupBy("region").agg(F.sum("load").alias("region_load")), f"{folder}/loads")
-    return members.join(lookup_side(loads), "region")
-
-
-def _split(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Deal each region out in bounded parts, which all get the same candidates and so choose the same pivots."""
-    parts, lot = F.ceil(F.col("region_load") / task_load), F.xxhash64("region", "set_id")
-    carried = ["region", "region_load", "set_id", "copies", "load"]
-    candidates = (
-        members.groupBy("region", "region_load", F.pmod(lot, jaccard_space.PIVOTS))
-        .agg(F.min_by("set_id", lot).alias("set_id"))
-        .select("region", "set_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    )
-
-    def assign(part: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(part):
-            return pa.table({})
-        pivots = Ragged.from_arrow(offered.sort_by("set_id")["shingles"])
-        homes, goes = jaccard_space.voronoi(Ragged.from_arrow(part["shingles"]), pivots, float(1 - threshold))
-        rows, cells = np.nonzero(goes)
-        placed = part.select([*carried, "tags"]).take(rows)
-        return placed.append_column("cell", pa.array(cells)).append_column("is_guest", pa.array(cells != homes[rows]))
-
-    dealt = sets.join(lookup_side(members, F.size("tags") + 1), "set_id").withColumn("part", F.pmod(lot, parts))
-    offered = sets.join(lookup_side(candidates), "set_id").select("region", "part", "set_id", "shingles")
-    schema = ", ".join([*(f"{name} long" for name in carried), "tags array<long>, cell long, is_guest boolean"])
-    both = dealt.groupBy("region", "part").cogroup(offered.toDF(*offered.columns).groupBy("region", "part"))
-    child = F.xxhash64("region", "cell")
-    return both.applyInArrow(assign, schema).select(
-        F.col("region").alias("parent"),
-        F.col("region_load").alias("parent_load"),
-        "set_id",
-        "copies",
-        "load",
-        F.when(F.col("is_guest"), F.array_append("tags", child)).otherwise(F.col("tags")).alias("tags"),
-        child.alias("region"),
-    )
-
-
-def _join_regions(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """`(set_id, anchor, links)` per region or tile: the first set that a set reaches there, and the rows it links."""
-    parts = F.ceil(F.col("region_load") / task_load)
-    part, other = F.pmod(F.xxhash64("set_id"), parts), F.col("other")
-    # The pairs within a part count in the tile that holds only this part.
-    tags = F.when(part == other, F.col("tags")).otherwise(F.array_append("tags", F.xxhash64(part, "region")))
-
-    def join(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("set_id")
-        linked = jaccard_space.links(Ragged.from_arrow(tile["shingles"]), threshold)
-        counted = linked & (jaccard_space.overlaps(Ragged.from_arrow(tile["tags"])) == 0)
-        ids, links = tile["set_id"].to_numpy(), counted @ tile["copies"].to_numpy()
-        found = pa.table({"set_id": ids, "anchor": ids[jaccard_space.first_reachable(linked)], "links": links})
-        return found.filter(links > 0)
-
-    return (
-        sets.join(lookup_side(members, F.size("tags") + 1), "set_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least(part, other), "high": F.greatest(part, other), "tags": tags})
-        .select("region", "low", "high", "set_id", "copies", "tags", "shingles")
-        .groupBy("region", "low", "high")
-        .applyInArrow(join, "set_id long, anchor long, links long")
-    )
-
-
 def _reach(points: DataFrame, linked: DataFrame, folder: str) -> DataFrame:
     """For each point, the rows of other points that it links with and, if there are any, the `group` of them all.
 
@@ -298,7 +216,7 @@ def _shingled(width: int, share: float, batch: pa.RecordBatch) -> Iterator[pa.Re
     yield pa.record_batch(
         {
             **{name: batch[name] for name in batch.column_names if name != "text"},
-            "set_id": sets.sums(hash_columns([sets.values], len(sets.values)).view(np.int64)),
+            "set_id": sets.digests(),
             "n_shingles": sets.lengths,
             "shingles": sets.where(sets.values <= share * 2.0**64).to_arrow(),
         }

@@ -66,6 +66,14 @@ def voronoi(sets: Ragged, candidates: Ragged, radius: float) -> tuple[np.ndarray
     return homes, goes
 
 
+def core(sets: Ragged, sample: Ragged, radius: float) -> tuple[Ragged, np.ndarray]:
+    """A centre of what most of the sample holds, and which sets are so near it that any two are within `radius`."""
+    elements, holders = np.unique(sample.values, return_counts=True)
+    usual = elements[2 * holders > len(sample)]
+    centre = Ragged(usual, np.array([len(usual)]))
+    return centre, distances(sets, centre)[:, 0] <= radius / 2 - _ROUNDING
+
+
 def links(sets: Ragged, threshold: Fraction) -> np.ndarray:
     """Which sets are at least `threshold` similar to which others. Regions are split again as long as that pays."""
     if len(sets) >= _SMALLEST_SPLIT:

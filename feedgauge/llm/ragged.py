@@ -83,6 +83,10 @@ class Ragged:
         totals[filled] = np.add.reduceat(per_value, self.offsets[:-1][filled], dtype=totals.dtype)
         return totals
 
+    def digests(self) -> np.ndarray:
+        """For each list of 64-bit values, a signed hash that does not depend on their order."""
+        return self.sums(hash_columns([self.values.view(np.uint64)], len(self.values)).view(np.int64))
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same lists with only the marked values."""
         return Ragged(self.values[keep], self.sums(keep))

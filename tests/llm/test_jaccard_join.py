@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feedgauge import scratch
-from feedgauge.llm import jaccard_join, jaccard_space, queries
+from feedgauge.llm import jaccard_regions, jaccard_space, queries
 from feedgauge.llm.jaccard_join import LEAST_LOAD, drop_near_duplicates, similarity_classes
 from feedgauge.llm.ragged import Ragged
 from tests.comparing import assert_same_rows, rows_of
@@ -56,7 +56,8 @@ def clustered(seed, clusters, members):
 def test_voronoi_regions_lose_no_link(threshold):
     sets = clustered(1, 25, 8) + [set(range(start, start + 40)) for start in range(100, 250)]
     ragged = Ragged(np.array([value for held in sets for value in sorted(held)]), np.array(list(map(len, sets))))
-    assert [np.flatnonzero(row).tolist() for row in jaccard_space.links(ragged, threshold)] == all_links(sets, threshold)
+    linked = jaccard_space.links(ragged, threshold)
+    assert [np.flatnonzero(row).tolist() for row in linked] == all_links(sets, threshold)
 
 
 def test_chains_ties_copies_and_odd_rows(spark):
@@ -68,8 +69,8 @@ def test_chains_ties_copies_and_odd_rows(spark):
 
 
 def test_each_link_counts_once_through_splits_and_tiles_without_broadcasts(spark, monkeypatch):
-    split, levels = jaccard_join._split, []
-    monkeypatch.setattr(jaccard_join, "_split", lambda *arguments: levels.append(1) or split(*arguments))
+    split, levels = jaccard_regions._split, []
+    monkeypatch.setattr(jaccard_regions, "_split", lambda *arguments: levels.append(1) or split(*arguments))
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
     rows = [(number, " ".join(map(str, held))) for number, held in enumerate(clustered(2, 10, 25))]
     found = similarity_classes(documents(spark, rows), shingle_words=1, task_load=12 * LEAST_LOAD)
@@ -78,13 +79,13 @@ def test_each_link_counts_once_through_splits_and_tiles_without_broadcasts(spark
 
 
 def test_pages_from_a_template_are_compared_as_one_point(spark, monkeypatch):
-    join, compared = jaccard_join._join_regions, []
+    join, compared = jaccard_regions._join_regions, []
 
     def counting(members, *arguments):
         compared.append(members.select("set_id").distinct().count())
         return join(members, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "_join_regions", counting)
+    monkeypatch.setattr(jaccard_regions, "_join_regions", counting)
     # Pages of kind a link with each other, those of b only through their bare template, and those of c not at all.
     templates = {kind: [f"{kind}{number}" for number in range(40)] for kind in "abc"}
     pages = [
@@ -98,6 +99,29 @@ def test_pages_from_a_template_are_compared_as_one_point(spark, monkeypatch):
     assert compared == [4]
 
 
+def test_the_links_within_a_ball_of_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    join, in_cores = jaccard_regions._join_regions, []
+
+    def counting(members, *arguments):
+        in_cores.append(members.where("is_core").select("set_id").distinct().count())
+        return join(members, *arguments)
+
+    def edited(seed, edits):
+        words = prose(seed, 120)
+        for _ in range(edits):
+            words[chance.randrange(120)] = f"edit{chance.randrange(2)}"
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_regions, "_join_regions", counting)
+    # The first ball has a rim of more distant copies, and the second is all core.
+    chance = random.Random(4)
+    texts = [edited(1, edits) for edits in [1, 2] * 120 + [3, 4, 5] * 15] + [edited(2, 1) for _ in range(100)]
+    rows = list(enumerate(texts))
+    found = similarity_classes(documents(spark, rows), shingle_words=3, task_load=30 * LEAST_LOAD)
+    assert_same_rows(rows_of(found.drop("text_hash", "is_first")), list(plain_classes(rows, 3, Fraction(4, 5))))
+    assert in_cores[0] > 200
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(5, 100))
     docs = documents(spark, [*ODD_ROWS, (None, text), (3, text), (2, f"{text} more"), (4, text.upper()), (5, "")])
