@@ -15,8 +15,7 @@ from feedgauge.llm.tokenizing import tokenizer_file
 from feedgauge.scratch import new_folder
 from feedgauge.sources.tables import Tables
 
-# An unpruned model grows faster with each order: one of pairs is about the size of the corpus itself.
-LANGUAGE_MODEL_ORDER = 2
+LANGUAGE_MODEL_ORDER = 3
 QUALITY_FOLDS = 5
 
 
