@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from feedgauge.llm.flat_files import is_mounted, mapped, new_file
+from feedgauge.llm.flat_files import is_mounted
+from feedgauge.llm.hash_arrays import HashArray
 from feedgauge.llm.ragged import hash_columns, run_starts
 
 FAN_OUT = 256
@@ -87,11 +88,11 @@ class Counts:
         return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row)) for row in rows], _PARCEL)
 
     def write(self, folder: str, table: str, shard: int) -> pa.RecordBatch:
-        """Store the hashes and counts as one shard, and give the receipt. A repeated task writes the same file."""
-        narrow = [column.astype(np.min_scalar_type(column.max())) for column in self.counts]
-        content = pa.record_batch([self.hashes, *narrow], ["hash", *(f"count_{i}" for i in range(len(narrow)))])
-        with new_file(_shard_file(folder, table, shard)) as file, pa.ipc.new_file(file, content.schema) as writer:
-            writer.write_batch(content)
+        """Store the counts as one shard, and give the receipt. A repeated task writes the same file.
+
+        Keys of one column are few and keep their whole hash. Longer ones are the bulk of a model, and are shortened.
+        """
+        HashArray.build(self.hashes, self.counts, exact=len(self.keys) < 2).write(_shard_file(folder, table, shard))
         receipt = {"table": table, "shard": shard, "span": 0, "entries": len(self.hashes)}
         return pa.RecordBatch.from_pylist([receipt], _PARCEL)
 
@@ -104,33 +105,23 @@ class CountTable:
     name: str
     sizes: list[int]
 
-    def look_up(self, keys: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The `width` counts of each key, and its place among all entries. An absent key has zeros and place -1."""
+    def look_up(self, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """A row for each of the table's `width` counts, with a column per key. An absent key has zeros."""
         hashes = hash_columns(keys, keys.shape[1])
         # Sorted probes walk through each file once, from start to end.
         order = np.argsort(hashes)
-        hashes = hashes[order]
-        counts, places = np.zeros((width, len(order))), np.full(len(order), -1)
-        bases, open_shard = np.cumsum([0, *self.sizes]), _kept_open if is_mounted(self.folder) else _open
+        hashes, counts = hashes[order], np.zeros((len(order), width))
+        open_shard = _kept_open if is_mounted(self.folder) else HashArray.open
         for shard, part in _by_shard(hashes, len(self.sizes)):
-            if not self.sizes[shard]:
-                continue
-            stored, *columns = open_shard(_shard_file(self.folder, self.name, shard))
-            nearest = np.minimum(np.searchsorted(stored, hashes[part]), len(stored) - 1)
-            found = stored[nearest] == hashes[part]
-            asked, nearest = order[part][found], nearest[found]
-            places[asked] = bases[shard] + nearest
-            for result, column in zip(counts, columns):
-                result[asked] = column[nearest]
-        return counts, places
-
-
-def _open(location: str) -> list[np.ndarray]:
-    return [column.to_numpy() for column in pa.ipc.open_file(mapped(location)).get_batch(0).columns]
+            if self.sizes[shard]:
+                counts[part] = open_shard(_shard_file(self.folder, self.name, shard)).look_up(hashes[part], width)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return counts.take(places, axis=0).T
 
 
 # A mapping takes none of a worker's own memory, and a shard never changes, so it can serve all later batches.
-_kept_open = lru_cache(maxsize=1 << 14)(_open)
+_kept_open = lru_cache(maxsize=1 << 14)(HashArray.open)
 
 
 def _by_shard(ordered_hashes: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, slice]]:

@@ -3,7 +3,7 @@
 Tokens are a text's words, with A to Z in lower case, and then one end token. Nothing is pruned. The model is these
 count tables in a shared folder:
 
-    words         how often each token occurs; a token's place in this table is its id in the others
+    words         how often each token occurs, and its rank, which gives its id in the other tables
     grams-k       the count of each k-gram; below the top order, the number of different tokens seen before it
     contexts-k    for the first k - 1 tokens of k-grams: the total count, and how many have a count of 1, 2, or more
     spectrum-k    how many k-grams have each count from 1 to 4, which gives the discounts
@@ -15,7 +15,7 @@ Each order is derived from the one above it, so training reads the texts only fo
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from math import ceil
 
@@ -40,8 +40,8 @@ UNIGRAM_SMOOTHING = 0.1
 # No word holds white space, so none can be mistaken for the end.
 _END = "\n"
 _START_ID = 0
-# Ids are places in the table of words, moved up to leave room for the start and for unknown words.
-_FIRST_ID = 2
+# A known word's id is this plus its rank, which starts at 1.
+_UNKNOWN_ID = 1
 _LOW_COUNTS = np.arange(1, 5, dtype=np.uint64)
 _NO_KEY = np.zeros((0, 1), np.uint64)
 _SCORE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -67,7 +67,7 @@ class NgramModel:
     @cached_property
     def n_tokens(self) -> int:
         """The number of tokens in the training texts."""
-        return int(self.table("total").look_up(_NO_KEY)[0].item())
+        return int(self.table("total").look_up(_NO_KEY).item())
 
     @property
     def n_words(self) -> int:
@@ -76,7 +76,7 @@ class NgramModel:
 
     def discounts(self, order: int) -> np.ndarray:
         """What is taken off a count of 0, 1, 2, and 3 or more."""
-        (seen,), _ = self.table(f"spectrum-{order}").look_up(_LOW_COUNTS[None])
+        (seen,) = self.table(f"spectrum-{order}").look_up(_LOW_COUNTS[None])
         if seen.all():
             estimate = _LOW_COUNTS[:3] - _LOW_COUNTS[1:] * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:3]
             if (estimate > 0).all():
@@ -87,8 +87,8 @@ class NgramModel:
         """The probability of each n-gram's last token, given its probability at the order below."""
         order = len(grams)
         discounts = self.discounts(order)
-        (count,), _ = self.table(f"grams-{order}").look_up(grams)
-        context, _ = self.table(f"contexts-{order}").look_up(grams[:-1], width=4)
+        (count,) = self.table(f"grams-{order}").look_up(grams)
+        context = self.table(f"contexts-{order}").look_up(grams[:-1], width=4)
         total, freed = context[0], discounts[1:] @ context[1:]
         kept = count - discounts[np.minimum(count, 3).astype(np.intp)]
         return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
@@ -143,7 +143,8 @@ def _count(
             yield Counts.merged(parcels).parcels(table, routing, shard, span // routing.fan_out)
         else:
             counts = Counts.merged(parcels)
-            yield counts.write(folder, table, shard)
+            stored = _ranked(counts, shard, routing.shards) if table == "words" else counts
+            yield stored.write(folder, table, shard)
             yield from (derived.parcels(name, routing, shard) for name, derived in _derive(table, counts))
 
     parcels = map_texts(corpus, send, PARCEL)
@@ -155,6 +156,13 @@ def _count(
     return dict(sizes)
 
 
+def _ranked(words: Counts, shard: int, shards: int) -> Counts:
+    """Add a rank by frequency. Shards are alike and take turns, so ranks are unique and roughly right overall."""
+    ranks = np.empty_like(words.hashes)
+    ranks[np.argsort(~words.counts[0], kind="stable")] = np.arange(len(ranks)) * shards + shard + 1
+    return replace(words, counts=np.vstack([words.counts, ranks]))
+
+
 def _derive(table: str, shard: Counts) -> Iterator[tuple[str, Counts]]:
     """What a finished shard adds to other tables."""
     if table == "words":
@@ -208,8 +216,8 @@ def _tokens(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
 
 
 def _word_ids(model: NgramModel, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    (counts,), places = model.table("words").look_up(hashes[None])
-    return counts, (places + _FIRST_ID).astype(np.uint64)
+    counts, ranks = model.table("words").look_up(hashes[None], width=2)
+    return counts, (ranks + _UNKNOWN_ID).astype(np.uint64)
 
 
 def _grams(codes: Ragged, ids: np.ndarray, order: int) -> np.ndarray:
