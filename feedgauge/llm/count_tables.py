@@ -21,11 +21,13 @@ from feedgauge.llm.hash_arrays import HashArray
 from feedgauge.llm.ragged import hash_columns, run_starts
 
 FAN_OUT = 256
+# Larger keys are hashes, which would gain nothing from being ordered.
+_ID_BITS = 40
 # A parcel with a span of 0 and no content is the receipt for a shard that has been written.
-PARCEL = "table string, shard long, span long, entries long, keys binary, counts binary"
+PARCEL = "table string, shard long, span long, entries long, keys array<array<binary>>, counts array<array<binary>>"
 _PARCEL = pa.schema(
     {"table": pa.string(), "shard": pa.int64(), "span": pa.int64(), "entries": pa.int64()}
-    | {"keys": pa.binary(), "counts": pa.binary()}
+    | dict.fromkeys(["keys", "counts"], pa.list_(pa.list_(pa.binary())))
 )
 
 
@@ -72,6 +74,7 @@ class Counts:
         for batch in parcels:
             for row in batch.to_pylist():
                 keys.append(_unpack(row["keys"], row["entries"]))
+                keys[-1][:1] = keys[-1][:1].cumsum(axis=1)
                 counts.append(_unpack(row["counts"], row["entries"]))
             if sum(part.shape[1] for part in keys[1:]) > max(keys[0].shape[1], 1 << 21):
                 so_far = cls.summed(np.hstack(keys), np.hstack(counts))
@@ -80,11 +83,18 @@ class Counts:
         return cls.summed(keys, counts)
 
     def parcels(self, table: str, routing: Routing, sender: int, span: int | None = None) -> pa.RecordBatch:
-        """These counts in parcels of a `span` of shards, by default the widest. Senders take turns within a span."""
+        """These counts in parcels of a `span` of shards, by default the widest. Senders take turns within a span.
+
+        A parcel is ordered by the first column of its keys, which is sent as the small steps from one to the next.
+        """
         rows, span = [], span or routing.spans[0]
+        leading = np.minimum(self.keys[0], (1 << _ID_BITS) - 1) if len(self.keys) else 0
+        order = np.argsort(_owners(self.hashes, routing.shards, span) << _ID_BITS | leading)
+        keys, counts = self.keys.take(order, axis=1), self.counts.take(order, axis=1)
         for first, part in _by_shard(self.hashes, routing.shards, span):
+            keys[:1, part] = np.diff(keys[:1, part], prepend=np.uint64(0))
             address = table, first + sender % min(span, routing.shards - first), span
-            rows.append((*address, part.stop - part.start, _pack(self.keys[:, part]), _pack(self.counts[:, part])))
+            rows.append((*address, part.stop - part.start, _pack(keys[:, part]), _pack(counts[:, part])))
         return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row)) for row in rows], _PARCEL)
 
     def write(self, folder: str, table: str, shard: int) -> pa.RecordBatch:
@@ -124,9 +134,14 @@ class CountTable:
 _kept_open = lru_cache(maxsize=1 << 14)(HashArray.open)
 
 
+def _owners(hashes: np.ndarray, shards: int, span: int) -> np.ndarray:
+    """The number of the span of shards that each hash belongs to."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32) // np.uint64(span)
+
+
 def _by_shard(ordered_hashes: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, slice]]:
     """The first shard of each span that has hashes, and where these lie."""
-    owners = ((ordered_hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)) // np.uint64(span)
+    owners = _owners(ordered_hashes, shards, span)
     for start, end in pairwise([*run_starts(owners).tolist(), len(owners)]):
         yield int(owners[start]) * span, slice(start, end)
 
@@ -135,11 +150,18 @@ def _shard_file(folder: str, table: str, shard: int) -> str:
     return f"{folder}/{table}/{shard:06d}.arrow"
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Bytes of equal weight go together, so that the unused high bytes of small numbers compress to nothing."""
-    return zstandard.compress(np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _pack(columns: np.ndarray) -> list[list[bytes]]:
+    """Each column's bytes of equal weight, compressed on their own. High bytes that no number uses are left out."""
+    compress, packed = zstandard.ZstdCompressor(level=1).compress, []
+    for column in columns:
+        planes = column.view(np.uint8).reshape(-1, 8).T[: (int(column.max()).bit_length() + 7) // 8]
+        packed.append([compress(plane.tobytes()) for plane in planes])
+    return packed
 
 
-def _unpack(packed: bytes, entries: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.frombuffer(planes.reshape(8, len(planes) // 8).T.tobytes(), np.uint64).reshape(-1, entries)
+def _unpack(packed: list[list[bytes]], entries: int) -> np.ndarray:
+    decompress, columns = zstandard.ZstdDecompressor().decompress, np.zeros((len(packed), entries), np.uint64)
+    for column, planes in zip(columns, packed):
+        for plane, content in zip(column.view(np.uint8).reshape(-1, 8).T, planes):
+            plane[:] = np.frombuffer(decompress(content), np.uint8)
+    return columns
