@@ -64,7 +64,9 @@ class Counts:
         if counts is None:
             totals = np.diff(starts, append=len(order)).astype(np.uint64)[None]
         else:
-            totals = np.add.reduceat(counts.take(order, axis=1), starts, axis=1, dtype=np.uint64)
+            totals, ends = np.empty((len(counts), len(starts)), np.uint64), np.roll(starts, -1) - 1
+            for total, column in zip(totals, counts):
+                total[:] = np.diff(column.take(order).cumsum(dtype=np.uint64).take(ends), prepend=np.uint64(0))
         return cls(hashes[order[starts]], keys.take(order[starts], axis=1), totals)
 
     @classmethod

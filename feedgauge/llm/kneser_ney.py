@@ -4,8 +4,9 @@ Tokens are a text's words, with A to Z in lower case, and then one end token. No
 count tables in a shared folder:
 
     words         how often each token occurs, and its rank, which gives its id in the other tables
-    grams-k       the count of each k-gram; below the top order, the number of different tokens seen before it
-    contexts-k    for the first k - 1 tokens of k-grams: the total count, and how many have a count of 1, 2, or more
+    grams-k       the count of each k-gram. Below the top order, that is the number of different tokens seen before
+                  it, and four more describe it as a context: the total count of what follows it, and how many of
+                  its followers have a count of 1, 2, or more
     spectrum-k    how many k-grams have each count from 1 to 4, which gives the discounts
     total         the number of tokens
 
@@ -83,12 +84,14 @@ class NgramModel:
                 return np.array([0, *estimate])
         return np.array([0, *FALLBACK_DISCOUNTS])
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def entries(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's own count, and its counts as a context. The top order has none of the latter."""
+        counts = self.table(f"grams-{len(grams)}").look_up(grams, width=1 if len(grams) == self.order else 5)
+        return counts[0], counts[1:]
+
+    def interpolate(self, order: int, count: np.ndarray, context: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probability of each n-gram's last token, given its probability at the order below."""
-        order = len(grams)
         discounts = self.discounts(order)
-        (count,) = self.table(f"grams-{order}").look_up(grams)
-        context = self.table(f"contexts-{order}").look_up(grams[:-1], width=4)
         total, freed = context[0], discounts[1:] @ context[1:]
         kept = count - discounts[np.minimum(count, 3).astype(np.intp)]
         return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
@@ -99,7 +102,7 @@ def train(
 ) -> NgramModel:
     """Count a model of all texts into `folder`, which must not hold one yet.
 
-    There is a shard for every `shard_bytes` of text, which bounds a task's memory to some twenty times that. Every
+    There is a shard for every `shard_bytes` of text, which bounds a task's memory to some thirty times that. Every
     row counts, repeated or not; a null or empty text is just the end token. Without rows, every token is unknown.
     """
     if order < 1 or fan_out < 2:
@@ -167,14 +170,16 @@ def _derive(table: str, shard: Counts) -> Iterator[tuple[str, Counts]]:
     """What a finished shard adds to other tables."""
     if table == "words":
         yield "total", Counts.summed(_NO_KEY, shard.counts.sum(axis=1, keepdims=True))
-    elif table.startswith("grams"):
-        order, (count,) = len(shard.keys), shard.counts
+    elif table.startswith("grams") and (order := len(shard.keys)):
+        # The start of a text is only ever a context, and has no count of its own.
+        keys, count = shard.keys[:, shard.counts[0] > 0], shard.counts[0, shard.counts[0] > 0]
         yield f"spectrum-{order}", Counts.summed(_LOW_COUNTS[None], (count == _LOW_COUNTS[:, None]).sum(axis=1)[None])
-        yield f"contexts-{order}", Counts.summed(shard.keys[:-1], np.stack([count, count == 1, count == 2, count > 2]))
+        contexts = Counts.summed(keys[:-1], np.stack([count, count == 1, count == 2, count > 2]))
+        yield f"grams-{order - 1}", replace(contexts, counts=np.pad(contexts.counts, [(1, 0), (0, 0)]))
         if order > 1:
             # Nothing can come before the start of a text, so n-grams that begin there keep their plain count.
-            continued = np.where(shard.keys[1] == _START_ID, shard.counts, 1)
-            yield f"grams-{order - 1}", Counts.summed(shard.keys[1:], continued)
+            ends = Counts.summed(keys[1:], np.where(keys[1] == _START_ID, count, 1)[None])
+            yield f"grams-{order - 1}", replace(ends, counts=np.pad(ends.counts, [(0, 4), (0, 0)]))
 
 
 def _word_counts(batch: pa.RecordBatch) -> tuple[str, Counts]:
@@ -193,10 +198,17 @@ def _score(model: NgramModel, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]
     codes, hashes = _tokens(batch)
     counts, ids = _word_ids(model, hashes)
     base = (counts + UNIGRAM_SMOOTHING) / (model.n_tokens + UNIGRAM_SMOOTHING * (model.n_words + 1))
-    probability = model.interpolate(ids[None], 1 / (model.n_words + 1))[codes.values]
-    grams = _grams(codes, ids, model.order)
-    for order in range(2, model.order + 1):
-        probability = model.interpolate(grams[-order:], probability)
+    grams, probability = _grams(codes, ids, model.order), 1 / (model.n_words + 1)
+    _, context = model.entries(_NO_KEY)
+    for order in range(1, model.order + 1):
+        if order == 1:
+            count, followers = (part.take(codes.values, axis=-1) for part in model.entries(ids[None]))
+        else:
+            count, followers = model.entries(grams[-order:])
+        probability = model.interpolate(order, count, context, probability)
+        # The n-gram that ends at a token is the next one's context at the order above.
+        context = np.roll(followers, 1, axis=1)
+        context[:, codes.offsets[:-1]] = model.entries(np.full((order, 1), _START_ID, np.uint64))[1]
     yield pa.record_batch(
         {
             "doc_id": batch["doc_id"],

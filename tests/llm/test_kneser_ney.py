@@ -79,7 +79,8 @@ def test_probabilities_add_up_to_one_in_any_context(spark, output):
     for context in ([0, 0], [0, 5], [7, 9], [1, 1]):
         grams, probability = np.stack([*(np.full_like(words, word) for word in context), words]), 1 / len(words)
         for order in (1, 2, 3):
-            probability = model.interpolate(grams[-order:], probability)
+            (count, _), (_, followers) = model.entries(grams[-order:]), model.entries(grams[-order:-1])
+            probability = model.interpolate(order, count, followers, probability)
             assert probability.sum() == pytest.approx(1)
     with pytest.raises(FileExistsError):
         kneser_ney.train(documents(spark, []), output, order=3)
