@@ -1,8 +1,8 @@
 """Sorted 64-bit hashes with a row of counts each, as a compact file that is searched where it is mapped.
 
 The leading bits of a hash choose a bucket of a few entries, so only the bits after them are stored. Most entries have
-the same few rows of counts, so each row is stored once and an entry holds its code. That makes about 6 bytes an entry,
-and a search touches one page of each array however long they are.
+the same few rows of counts, so these are stored once and an entry holds a one-byte code. That makes under 6 bytes an
+entry, and a search touches one page of each array however long they are.
 """
 
 from dataclasses import dataclass, fields
@@ -14,18 +14,24 @@ import pyarrow as pa
 from feedgauge.llm.flat_files import mapped, new_file
 from feedgauge.llm.ragged import hash_columns
 
-# Buckets hold between a half and twice this many entries on average.
+# The most entries that buckets hold on average.
 _BUCKET_ENTRIES = 8
+# Code 0 is the row of zeros that absent hashes get. The last code marks the entries that have a row to themselves.
+_RARE = 255
 
 
 @dataclass(frozen=True, eq=False)
 class HashArray:
-    """The lowest and the highest hash, where each bucket starts, each entry's remainder and code, and the `rows`."""
+    """The lowest and the highest hash, where each bucket starts, and each entry's remainder and code.
+
+    `rows` holds the counts for each code, and then those for the entries at the `rare` places.
+    """
 
     bounds: np.ndarray
     starts: np.ndarray
     remainders: np.ndarray
     codes: np.ndarray
+    rare: np.ndarray
     rows: np.ndarray
 
     @classmethod
@@ -35,15 +41,18 @@ class HashArray:
         Unless `exact`, a remainder keeps 32 bits, and a hash is taken for a neighbour about once in 500 million.
         """
         encoded = pa.array(hash_columns(counts, len(hashes))).dictionary_encode()
-        codes = encoded.indices.to_numpy() + 1
-        # Code 0 is the row of zeros that absent hashes get.
-        rows = np.zeros((len(encoded.dictionary) + 1, len(counts)))
-        for column, count in zip(rows.T, counts):
-            column[codes] = count
+        kinds, code_of = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), _RARE, np.uint8)
+        commonest = np.argsort(-np.bincount(kinds), kind="stable")[: _RARE - 1]
+        code_of[commonest] = np.arange(len(commonest)) + 1
+        codes, examples = code_of.take(kinds), np.zeros(_RARE + 1, np.intp)
+        examples[codes] = np.arange(len(codes))
+        rare = np.flatnonzero(codes == _RARE)
+        rows = counts.take(np.append(examples[:_RARE], rare), axis=1).T
+        rows[0] = 0
         bounds, buckets = hashes[[0, -1]], 2 << (len(hashes) // _BUCKET_ENTRIES // 2).bit_length()
         homes, remainders = _split(hashes, bounds, buckets, np.dtype(np.uint64 if exact else np.uint32))
         starts = np.append(0, np.cumsum(np.bincount(homes, minlength=buckets + 1)))
-        return cls(bounds, _narrowed(starts), remainders, _narrowed(codes), rows.ravel())
+        return cls(bounds, _narrowed(starts), remainders, codes, _narrowed(rare), _narrowed(rows.ravel()))
 
     @classmethod
     def open(cls, location: str) -> Self:
@@ -66,7 +75,10 @@ class HashArray:
             further = np.minimum(nearest + (1 << power), last)
             nearest += (further - nearest) * (self.remainders.take(further) <= wanted)
         found = (first <= last) & (self.remainders.take(nearest) == wanted)
-        return self.rows.reshape(-1, width).take(self.codes.take(nearest) * found, axis=0)
+        codes = (self.codes.take(nearest) * found).astype(np.intp)
+        rare = np.flatnonzero(codes == _RARE)
+        codes[rare] += np.searchsorted(self.rare, nearest[rare].astype(self.rare.dtype))
+        return self.rows.reshape(-1, width).take(codes, axis=0)
 
 
 def _split(hashes: np.ndarray, bounds: np.ndarray, buckets: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -79,4 +91,4 @@ def _split(hashes: np.ndarray, bounds: np.ndarray, buckets: int, kind: np.dtype)
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max()))
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

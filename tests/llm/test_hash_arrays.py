@@ -21,14 +21,15 @@ def test_an_exact_array_equals_a_dictionary_however_its_hashes_cluster(held, oth
 
 
 @pytest.mark.parametrize(("lowest", "highest"), [(0, 2**64 - 1), (2**63, 2**63 + 2**54)])
-def test_a_shortened_array_finds_all_that_it_holds_in_under_seven_bytes_an_entry(tmp_path, lowest, highest):
+def test_a_shortened_array_finds_all_that_it_holds_in_under_six_bytes_an_entry(tmp_path, lowest, highest):
     chance = np.random.default_rng(0)
     hashes = np.unique(chance.integers(lowest, highest, 200_000, np.uint64))
     held, absent = hashes[::2], hashes[1::2]
     counts = chance.zipf(2, len(held)).astype(np.uint64)
     HashArray.build(held, counts[None], exact=False).write(str(tmp_path / "shard"))
     stored = HashArray.open(str(tmp_path / "shard"))
+    assert len(stored.rare) > 0
     assert (stored.look_up(held, 1)[:, 0] == counts).all()
     assert not stored.look_up(absent, 1).any()
     assert stored.look_up(held[:0], 1).shape == (0, 1)
-    assert (tmp_path / "shard").stat().st_size < 7 * len(held)
+    assert (tmp_path / "shard").stat().st_size < 6 * len(held)
