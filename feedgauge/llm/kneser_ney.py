@@ -32,7 +32,7 @@ from feedgauge.llm.count_tables import FAN_OUT, PARCEL, Counts, CountTable, Rout
 from feedgauge.llm.flat_files import mapped, new_file
 from feedgauge.llm.ragged import Ragged
 from feedgauge.llm.words import hash_strings, split_words
-from feedgauge.llm.workers import map_texts
+from feedgauge.llm.workers import map_texts, releasing_shuffles
 from feedgauge.sinks.files import Files
 
 # The discounts of counts 1, 2 and 3 or more where the corpus is too small or too odd to estimate them.
@@ -154,8 +154,9 @@ def _count(
     for _ in range(steps * len(routing.spans)):
         parcels = parcels.groupBy("table", "shard", "span").applyInArrow(receive, PARCEL)
     sizes = defaultdict(lambda: [0] * routing.shards)
-    for table, shard, entries in parcels.select("table", "shard", "entries").collect():
-        sizes[table][shard] = entries
+    with releasing_shuffles(corpus.sparkSession):
+        for table, shard, entries in parcels.select("table", "shard", "entries").collect():
+            sizes[table][shard] = entries
     return dict(sizes)
 
 

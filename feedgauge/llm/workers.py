@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -19,6 +20,7 @@ from feedgauge.sinks.files import Files
 # Working arrays take some thirty times the text that they are made from.
 BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -33,6 +35,17 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each action in the block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
