@@ -73,6 +73,13 @@ def test_scores_equal_a_plain_model_also_when_tasks_die(spark, output, order, fa
     assert_same_rows(rows_of(scored.drop("perplexity")), list(expected))
 
 
+def test_shards_may_be_empty_or_hold_nothing_but_the_start_of_a_text(spark, output):
+    rows = [(1, "a" + " " * 60), (2, "a b"), (3, None)]
+    model = kneser_ney.train(documents(spark, rows[:1]), output, order=3, shard_bytes=1)
+    scored = kneser_ney.score(documents(spark, rows), model)
+    assert_same_rows(rows_of(scored.drop("perplexity")), list(PlainModel(["a"], 3).scores(rows)))
+
+
 def test_probabilities_add_up_to_one_in_any_context(spark, output):
     model = kneser_ney.train(documents(spark, [(1, " ".join(prose(1, 3000, 300)))]), output, order=3)
     words = np.arange(1, model.n_words + 2, dtype=np.uint64)
