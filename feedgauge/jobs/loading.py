@@ -52,10 +52,12 @@ def load_lines(store: Store, export: Export, lines: DataFrame) -> None:
     """Add the lines that the store does not hold yet.
 
     Copies of a line are identical and so fall on the same event day. Looking for earlier copies therefore reads only
-    the ids of the days and the id range at hand, however much has been loaded before.
+    the ids of the days and the id range at hand, however much has been loaded before. Only the quarantine needs the
+    raw text, so accepted lines lose theirs before they are shuffled and cached.
     """
     places = {EVENT_DAY: utc_day("time"), "id_range": F.shiftright("line_id", _ID_RANGE_BITS)}
-    with cached(export.parse(lines).distinct().withColumns(places)) as parsed:
+    slim = export.parse(lines).withColumn("payload", F.when(F.col("status") != ACCEPTED, F.col("payload")))
+    with cached(slim.distinct().withColumns(places)) as parsed:
         extent = F.min("line_id"), F.max("line_id"), *(F.collect_set(F.col(name).cast("string")) for name in places)
         first_id, last_id, days, id_ranges = parsed.agg(*extent).first()
         if first_id is None:
