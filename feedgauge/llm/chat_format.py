@@ -4,18 +4,21 @@ An automaton says which role may follow which; its state is the role of the open
 message or is merged into the open one, under its own role or another, and empty messages may be inserted before it.
 Dynamic programming finds the cheapest legal sequence. No text is ever dropped.
 
-A long conversation is handled in parts. Each part is reduced to its cost from every state to every other, the same
-search over these small tables fixes the states between the parts, and the parts are then rendered independently.
+A long conversation is handled in parts. Each part is reduced to its cost from every state to every other, and these
+small tables are chained up a tree of bounded width. On the way down, the same search fixes the states between them,
+and the parts are then rendered independently. So no task ever holds a whole long conversation, in any form.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.numbers import whole_quotient
 from feedgauge.llm.corpus import text_of
 from feedgauge.llm.workers import prepare_workers
 from feedgauge.scratch import lookup_side, new_folder, through_parquet
@@ -33,6 +36,10 @@ ALIASES = {"human": "user", "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTA
 
 _STATES = list(MAY_FOLLOW)
 _LAST = 2**63 - 1
+_SALTS = 256
+_TURN = ("number", "tie", "role", "text")
+# The states around a stretch that is a whole conversation. The last stretch is free to choose the state after it.
+_START_TO_END = ("0 AS before", "0 AS after", "true AS is_last")
 _RENDERED = (
     "roles array<string>, n_merged long, n_relabelled long, n_inserted long, text string, "
     "assistant_spans array<array<long>>"
@@ -73,6 +80,12 @@ class RepairCosts:
         moves = np.array([[self.move(state, role)[0] for role in _STATES] for state in _STATES])
         return {given: moves + [self.relabel * (role != given) for role in _STATES] for given in [None, *_STATES[1:]]}
 
+    def ending(self, after: int, is_last: bool) -> np.ndarray:
+        """The cost of ending a stretch in each state: the last is filled up, and any other must end in `after`."""
+        if is_last:
+            return np.array([len(_ending(state)) * self.insert for state in _STATES])
+        return np.where(np.arange(len(_STATES)) == after, 0, np.inf)
+
 
 def format_chats(
     turns: DataFrame,
@@ -83,48 +96,37 @@ def format_chats(
 ) -> DataFrame:
     """`(conv_id, part, n_turns, roles, n_merged, n_relabelled, n_inserted, cost, text, assistant_spans)`.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`. A conversation of up to `part_turns` rows is one part. A longer
-    one is the concatenation of its parts, and as cheap as if it had been repaired whole. It always ends with the
+    `turns` has `conv_id`, `turn`, `role` and `text`. A conversation is cut into parts of `part_turns` turns, whatever
+    their numbers. It is the concatenation of its parts, as cheap as if it had been repaired whole, and ends with the
     assistant. `assistant_spans` are the `[start, end)` in code points of what the assistant said, for a loss mask.
 
     Rows that are equal in all four columns count once. Turns with equal numbers are ordered by a hash of their
     content, and those without a number come last. A null text is empty, and a null or unknown role is relabelled.
     Rows without a conversation form one with a null id. Among repairs of equal cost, earlier roles of `MAY_FOLLOW` win.
     """
+    if part_turns < 2:
+        raise ValueError("a part must have room for at least two turns")
     prepare_workers(turns.sparkSession)
-    whole, parts = _parts(turns, part_turns)
-    to_finish = np.array([len(_ending(state)) * costs.insert for state in _STATES])
 
     @F.udf("array<double>", useArrow=True)
     def crossing(roles: Sequence[str | None]) -> list[float]:
-        steps = (costs.steps[role] for role in roles)
-        return reduce(lambda so_far, step: (so_far[:, :, None] + step).min(axis=1), steps).ravel().tolist()
-
-    @F.udf("array<int>", useArrow=True)
-    def boundaries(crossings: Sequence[Sequence[float]]) -> list[int]:
-        return cheapest_path([np.reshape(flat, (len(_STATES), -1)) for flat in crossings], 0, to_finish)
+        return _chained(costs.steps[role] for role in roles)
 
     @F.udf(_RENDERED, useArrow=True)
     def rendered(roles: Sequence[str | None], contents: Sequence[str], before: int, after: int, is_last: bool) -> tuple:
-        ending = to_finish if is_last else np.where(np.arange(len(_STATES)) == after, 0, np.inf)
-        states = cheapest_path([costs.steps[role] for role in roles], before, ending)
+        states = cheapest_path([costs.steps[role] for role in roles], before, costs.ending(after, is_last))
         return _render(roles, contents, [_STATES[state] for state in states], is_last, template, costs)
 
-    plans = (
-        parts.select("conversation", F.struct("position", crossing("roles").alias("crossing")).alias("part"))
-        .groupBy("conversation")
-        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
-        .withColumns({"positions": F.col("parts.position"), "states": boundaries("parts.crossing")})
-        .select("conversation", "states", F.posexplode("positions").alias("part", "position"))
-        .selectExpr("*", "states[part] before", "states[part + 1] after", "part + 2 = size(states) is_last")
-    )
-    planned = parts.join(plans.drop("states").hint("shuffle_hash"), ["conversation", "position"])
+    folder = new_folder(turns.sparkSession, "chats")
+    whole, parts, most_parts = _parts(turns, part_turns, folder)
+    crossings = parts.select("conversation", "part", crossing("roles").alias("crossing"))
+    plans = _plan(crossings, most_parts, part_turns, costs, folder)
     n_turns = F.size("roles").cast("long")
     merged, relabelled, inserted = (F.col(f"chat.n_{repair}") for repair in ("merged", "relabelled", "inserted"))
     cost = (merged * costs.merge + relabelled * costs.relabel + inserted * costs.insert).cast("double")
     return (
-        whole.selectExpr("*", "0 AS part", "0 AS before", "0 AS after", "true AS is_last")
-        .unionByName(planned.drop("position"))
+        whole.selectExpr("*", "0 AS part", *_START_TO_END)
+        .unionByName(parts.join(plans.hint("shuffle_hash"), ["conversation", "part"]))
         .withColumn("chat", rendered("roles", "contents", "before", "after", "is_last"))
         .select("conversation.conv_id", "part", n_turns.alias("n_turns"), "chat.*", cost.alias("cost"))
     )
@@ -143,39 +145,89 @@ def cheapest_path(steps: Sequence[np.ndarray], first: int, ending: np.ndarray) -
     return path[::-1]
 
 
-def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
-    """The `roles` and `contents` of each short `conversation`, and of each part of a long one by its `position`.
+def _chained(steps: Iterable[np.ndarray]) -> list[float]:
+    """The least cost from each state to each through all these tables, as a flat list."""
+    return reduce(lambda so_far, step: (so_far[:, :, None] + step).min(axis=1), steps).ravel().tolist()
 
-    Long conversations are cut by turn number, and where too many rows share their numbers, by the tie-break as well.
-    """
+
+def _tables(crossings: Sequence[Sequence[float]]) -> list[np.ndarray]:
+    return [np.reshape(flat, (len(_STATES), -1)) for flat in crossings]
+
+
+def _plan(crossings: DataFrame, most_parts: int, width: int, costs: RepairCosts, folder: str) -> DataFrame:
+    """The states `before` and `after` each part, from its `crossing`. Runs of `width` are the parts one level up."""
+
+    @F.udf("array<double>", useArrow=True)
+    def crossing(run: Sequence[Sequence[float]]) -> list[float]:
+        return _chained(_tables(run))
+
+    @F.udf("array<int>", useArrow=True)
+    def boundaries(run: Sequence[Sequence[float]], before: int, after: int, is_last: bool) -> list[int]:
+        return cheapest_path(_tables(run), before, costs.ending(after, is_last))
+
+    runs = (
+        crossings.groupBy("conversation", whole_quotient(F.col("part"), F.lit(width)).alias("parent"))
+        .agg(F.array_sort(F.collect_list(F.struct("part", "crossing"))).alias("run"))
+        .selectExpr("conversation", "parent AS part", "run.crossing AS run")
+    )
+    if most_parts <= width:
+        runs = runs.selectExpr("*", *_START_TO_END)
+    else:
+        runs = through_parquet(runs, f"{folder}/runs-{most_parts}")
+        parents = runs.select("conversation", "part", crossing("run").alias("crossing"))
+        runs = runs.join(_plan(parents, ceil(most_parts / width), width, costs, folder), ["conversation", "part"])
+    return (
+        runs.select("conversation", "part", "is_last", boundaries("run", "before", "after", "is_last").alias("states"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("states") - 2)))
+        .selectExpr(
+            "conversation",
+            f"part * {width} + place AS part",
+            "states[place] AS before",
+            "states[place + 1] AS after",
+            "is_last AND place + 2 = size(states) AS is_last",
+        )
+    )
+
+
+def _parts(turns: DataFrame, part_turns: int, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """The `roles` and `contents` of each short `conversation`, of each `part` of a long one, and a bound on parts."""
     known = {**{role: role for role in _STATES[1:]}, **ALIASES}
     roles = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.floor(number / part_turns).alias("block"),
-        number.alias("number"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("number"),
         roles[F.lower(F.trim("role"))].alias("role"),
         text_of(turns).alias("text"),
     ).withColumn("tie", F.shiftrightunsigned(F.xxhash64("role", "text"), 32))
-    long_blocks = (
-        rows.groupBy("conversation", "block")
-        .count()
-        .withColumn("total", F.sum("count").over(Window.partitionBy("conversation")))
-        .where(F.col("total") > part_turns)
-        .select("conversation", "block", F.ceil(F.col("count") / part_turns).alias("slices"))
+    lengths = rows.groupBy("conversation").count().where(F.col("count") > part_turns)
+    lengths = through_parquet(lengths, f"{folder}/lengths")
+    most_parts = ceil((lengths.agg(F.max("count")).first()[0] or 0) / part_turns)
+    # Where the long conversations are too many to broadcast, the salt spreads each over many tasks of the join.
+    long = lookup_side(lengths.select("conversation", F.explode(F.lit(list(range(_SALTS)))).alias("salt")))
+    rows, key = rows.withColumn("salt", F.pmod(F.hash("number", "tie"), _SALTS)), ["conversation", "salt"]
+    ranked = _ranked(rows.join(long, key, "left_semi").drop("salt").distinct(), folder)
+    parts = _in_order(ranked.withColumn("part", whole_quotient(F.col("rank"), F.lit(part_turns)).cast("int")), "part")
+    whole = _in_order(rows.join(long, key, "left_anti"))
+    return whole, through_parquet(parts, f"{folder}/parts"), most_parts
+
+
+def _ranked(rows: DataFrame, folder: str) -> DataFrame:
+    """Each turn's `rank` in its conversation, from 0. Tasks number their range, and prefix sums shift the ranges."""
+    places = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = through_parquet(rows.orderBy("conversation", *_TURN).withColumns(places), f"{folder}/ordered")
+    earlier = F.sum("count").over(Window.partitionBy("conversation").orderBy("task")) - F.col("count")
+    shifts = (
+        ordered.groupBy("conversation", "task")
+        .agg(F.count("*").alias("count"), F.min("row").alias("first"))
+        .select("conversation", "task", (earlier - F.col("first")).alias("shift"))
     )
-    folder = new_folder(turns.sparkSession, "chats")
-    rows = rows.join(lookup_side(through_parquet(long_blocks, f"{folder}/blocks")), ["conversation", "block"], "left")
-    sliced = F.array("block", "number", F.shiftright(F.col("tie") * F.col("slices"), 32))
-    position = F.when(F.col("slices") > 1, sliced).otherwise(F.array("block"))
-    parts = _in_order(rows.where("slices IS NOT NULL").withColumn("position", position), "conversation", "position")
-    return _in_order(rows.where("slices IS NULL"), "conversation"), through_parquet(parts, f"{folder}/parts")
+    shifted = ordered.join(lookup_side(through_parquet(shifts, f"{folder}/shifts")), ["conversation", "task"])
+    return shifted.withColumn("rank", F.col("row") + F.col("shift"))
 
 
 def _in_order(rows: DataFrame, *keys: str) -> DataFrame:
-    turns = F.array_sort(F.collect_set(F.struct("number", "tie", "role", "text"))).alias("turns")
-    return rows.groupBy(*keys).agg(turns).selectExpr(*keys, "turns.role AS roles", "turns.text AS contents")
+    turns = rows.groupBy("conversation", *keys).agg(F.array_sort(F.collect_set(F.struct(*_TURN))).alias("turns"))
+    return turns.selectExpr("conversation", *keys, "turns.role AS roles", "turns.text AS contents")
 
 
 def _fillers(state: str, role: str) -> tuple[str, ...] | None:

@@ -10,7 +10,7 @@ import pytest
 from feedgauge.llm import queries
 from feedgauge.llm.chat_format import MAY_FOLLOW, START, RepairCosts, format_chats
 from tests.comparing import records
-from tests.llm.corpora import sample_rows, table
+from tests.llm.corpora import sample_rows, table, unreliable
 
 ROLES = ["system", "user", "assistant", "tool"]
 
@@ -56,12 +56,27 @@ def test_a_long_conversation_is_repaired_in_bounded_parts_at_the_same_cost(spark
     turns = table(spark, "conversations", [(1, n, chance.choice(ROLES), f"t{at}") for at, n in enumerate(numbers)])
     (whole,), parts = records(format_chats(turns)), records(format_chats(turns, part_turns=8))
     assert [part["part"] for part in parts] == list(range(len(parts)))
-    assert max(part["n_turns"] for part in parts) <= 20
+    assert [part["n_turns"] for part in parts] == [8] * 30
     assert sum(part["cost"] for part in parts) == whole["cost"]
     joined = "".join(part["text"] for part in parts)
     assert messages(joined) and re.findall(r"\bt\d+", joined) == re.findall(r"\bt\d+", whole["text"])
 
 
+def test_parts_are_full_however_sparse_the_numbers_and_deep_the_tree(spark):
+    chance, lengths = random.Random(3), {None: 28, 1: 3, 2: 4, 3: 9, 4: 10, 5: 100}
+    chats = {conv_id: tuple(chance.choices([*ROLES, None], k=length)) for conv_id, length in lengths.items()}
+    rows = [(conv_id, at * 10**9, role, f"t{at}") for conv_id, roles in chats.items() for at, role in enumerate(roles)]
+    turns = table(spark, "conversations", rows * 2).repartition(3)
+    formatted = records(format_chats(unreliable(turns), part_turns=3))
+    for conv_id, roles in chats.items():
+        parts = [part for part in formatted if part["conv_id"] == conv_id]
+        sizes = [len(roles[start : start + 3]) for start in range(0, len(roles), 3)]
+        assert [(part["part"], part["n_turns"]) for part in parts] == list(enumerate(sizes))
+        assert sum(part["cost"] for part in parts) == least_cost(roles, RepairCosts())
+        contents = (content for _, content in messages("".join(part["text"] for part in parts)))
+        assert " ".join(contents).split() == [f"t{at}" for at in range(len(roles))]
+
+
 def test_odd_rows(spark):
     long = "😀" * 300_000
     rows = [
