@@ -4,6 +4,9 @@ A table is cut into shards by ranges of the key's hash, so shards are even howev
 their own counts first and send them as compressed parcels, which take a fraction of the bytes and the time of a row
 per key. To keep parcels large, no sender makes more than `FAN_OUT`. With more shards than that, a parcel holds the
 keys of a `span` of shards and goes to one of them, which adds up what it gets and deals it out again.
+
+A shard is as small as a task's memory demands, but every batch of look-ups visits every file. So finished shards are
+concatenated into a few large files.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,10 +20,13 @@ import pyarrow as pa
 import zstandard
 
 from feedgauge.llm.flat_files import is_mounted
-from feedgauge.llm.hash_arrays import HashArray
+from feedgauge.llm.hash_arrays import HashArray, concatenate
 from feedgauge.llm.ragged import hash_columns, run_starts
 
 FAN_OUT = 256
+SHARDS_PER_FILE = 64
+# A search's working arrays fit the processor's cache.
+_PROBES_PER_SEARCH = 1 << 13
 # Larger keys are hashes, which would gain nothing from being ordered.
 _ID_BITS = 40
 # A parcel with a span of 0 and no content is the receipt for a shard that has been written.
@@ -117,22 +123,33 @@ class CountTable:
     name: str
     sizes: list[int]
 
+    def gather(self, shard_folder: str, first: int) -> None:
+        """Make the file that starts with shard `first`, from the shards that `Counts.write` left in a folder."""
+        if shards := self._filled(first):
+            sources = [_shard_file(shard_folder, self.name, shard) for shard in shards]
+            concatenate(sources, _shard_file(self.folder, self.name, first))
+
     def look_up(self, keys: np.ndarray, width: int = 1) -> np.ndarray:
         """A row for each of the table's `width` counts, with a column per key. An absent key has zeros."""
         hashes = hash_columns(keys, keys.shape[1])
         # Sorted probes walk through each file once, from start to end.
         order = np.argsort(hashes)
         hashes, counts = hashes[order], np.zeros((len(order), width))
-        open_shard = _kept_open if is_mounted(self.folder) else HashArray.open
-        for shard, part in _by_shard(hashes, len(self.sizes)):
-            if self.sizes[shard]:
-                counts[part] = open_shard(_shard_file(self.folder, self.name, shard)).look_up(hashes[part], width)
+        open_file = _kept_open if is_mounted(self.folder) else HashArray.open
+        for first, part in _by_shard(hashes, len(self.sizes), SHARDS_PER_FILE):
+            if self._filled(first):
+                stored = open_file(_shard_file(self.folder, self.name, first))
+                for start, end in pairwise([*range(part.start, part.stop, _PROBES_PER_SEARCH), part.stop]):
+                    counts[start:end] = stored.look_up(hashes[start:end], width)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return counts.take(places, axis=0).T
 
+    def _filled(self, first: int) -> list[int]:
+        return [shard for shard, size in enumerate(self.sizes[first : first + SHARDS_PER_FILE], first) if size]
+
 
-# A mapping takes none of a worker's own memory, and a shard never changes, so it can serve all later batches.
+# A mapping takes none of a worker's own memory, and a file never changes, so it can serve all later batches.
 _kept_open = lru_cache(maxsize=1 << 14)(HashArray.open)
 
 
@@ -149,7 +166,7 @@ def _by_shard(ordered_hashes: np.ndarray, shards: int, span: int = 1) -> Iterato
 
 
 def _shard_file(folder: str, table: str, shard: int) -> str:
-    return f"{folder}/{table}/{shard:06d}.arrow"
+    return f"{folder}/{table}/{shard:06d}.counts"
 
 
 def _pack(columns: np.ndarray) -> list[list[bytes]]:

@@ -3,13 +3,18 @@
 The leading bits of a hash choose a bucket of a few entries, so only the bits after them are stored. Most entries have
 the same few rows of counts, so these are stored once and an entry holds a one-byte code. That makes under 6 bytes an
 entry, and a search touches one page of each array however long they are.
+
+Arrays for successive ranges of hashes can be concatenated. Each stays a segment with its own buckets and codes, and one
+search serves them all. A file is the arrays in NumPy's own format, one after the other.
 """
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 
 from feedgauge.llm.flat_files import mapped, new_file
 from feedgauge.llm.ragged import hash_columns
@@ -18,16 +23,18 @@ from feedgauge.llm.ragged import hash_columns
 _BUCKET_ENTRIES = 8
 # Code 0 is the row of zeros that absent hashes get. The last code marks the entries that have a row to themselves.
 _RARE = 255
+_SEGMENT_FIELDS = 5
 
 
 @dataclass(frozen=True, eq=False)
 class HashArray:
-    """The lowest and the highest hash, where each bucket starts, and each entry's remainder and code.
+    """The segments, where each bucket starts, and each entry's remainder and code.
 
-    `rows` holds the counts for each code, and then those for the entries at the `rare` places.
+    A segment is its lowest hash, the bits that a bucket spans, its number of buckets, its first bucket and its first
+    row. Its `rows` hold the counts for each code, and then those for its entries at the `rare` places.
     """
 
-    bounds: np.ndarray
+    segments: np.ndarray
     starts: np.ndarray
     remainders: np.ndarray
     codes: np.ndarray
@@ -49,26 +56,35 @@ class HashArray:
         rare = np.flatnonzero(codes == _RARE)
         rows = counts.take(np.append(examples[:_RARE], rare), axis=1).T
         rows[0] = 0
-        bounds, buckets = hashes[[0, -1]], 2 << (len(hashes) // _BUCKET_ENTRIES // 2).bit_length()
-        homes, remainders = _split(hashes, bounds, buckets, np.dtype(np.uint64 if exact else np.uint32))
+        buckets = 2 << (len(hashes) // _BUCKET_ENTRIES // 2).bit_length()
+        shift = np.uint64(max(int(hashes[-1] - hashes[0]).bit_length() - (buckets - 1).bit_length(), 0))
+        homes, remainders = _split(hashes - hashes[0], shift, buckets, np.dtype(np.uint64 if exact else np.uint32))
         starts = np.append(0, np.cumsum(np.bincount(homes, minlength=buckets + 1)))
-        return cls(bounds, _narrowed(starts), remainders, codes, _narrowed(rare), _narrowed(rows.ravel()))
+        segment = np.array([hashes[0], shift, buckets, 0, 0], np.uint64)
+        return cls(segment, _narrowed(starts), remainders, codes, _narrowed(rare), _narrowed(rows.ravel()))
 
     @classmethod
     def open(cls, location: str) -> Self:
-        """Map what `write` stored."""
-        return cls(*(column.values.to_numpy() for column in pa.ipc.open_file(mapped(location)).get_batch(0).columns))
+        """Map what `write` or `concatenate` stored."""
+        file, arrays = pa.BufferReader(mapped(location)), []
+        for _ in fields(cls):
+            npy.read_magic(file)
+            (length,), _, kind = npy.read_array_header_1_0(file)
+            arrays.append(np.frombuffer(file.read_buffer(length * kind.itemsize), kind))
+            file.read(-file.tell() % npy.ARRAY_ALIGN)
+        return cls(*arrays)
 
     def write(self, location: str) -> None:
-        """Store the arrays as the one row of an Arrow file."""
-        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
-        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(held)], held) for name, held in arrays.items()})
-        with new_file(location) as file, pa.ipc.new_file(file, row.schema) as writer:
-            writer.write_batch(row)
+        """Store the arrays in one file."""
+        _store(lambda: [self], location)
 
     def look_up(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """A row of `width` counts for each hash, all zero if it is absent. Each is sought by halving its bucket."""
-        homes, wanted = _split(hashes, self.bounds, len(self.starts) - 2, self.remainders.dtype)
+        segments = self.segments.reshape(-1, _SEGMENT_FIELDS).T
+        segment = np.searchsorted(segments[0, 1:], hashes, side="right")
+        lowest, shift, buckets, first_bucket, first_row = segments.take(segment, axis=1)
+        homes, wanted = _split(hashes - lowest, shift, buckets, self.remainders.dtype)
+        homes += first_bucket.view(np.intp)
         first, last = self.starts.take(homes).astype(np.intp), self.starts.take(homes + 1).astype(np.intp) - 1
         nearest = np.minimum(first, last)
         for power in reversed(range(int((last - first).max(initial=0)).bit_length())):
@@ -77,16 +93,44 @@ class HashArray:
         found = (first <= last) & (self.remainders.take(nearest) == wanted)
         codes = (self.codes.take(nearest) * found).astype(np.intp)
         rare = np.flatnonzero(codes == _RARE)
-        codes[rare] += np.searchsorted(self.rare, nearest[rare].astype(self.rare.dtype))
+        codes += first_row.view(np.intp)
+        codes[rare] = _RARE * (segment[rare] + 1) + np.searchsorted(self.rare, nearest[rare].astype(self.rare.dtype))
         return self.rows.reshape(-1, width).take(codes, axis=0)
 
 
-def _split(hashes: np.ndarray, bounds: np.ndarray, buckets: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's bucket and remainder. Hashes beyond all buckets fall into one more, which is always empty."""
-    lowest, highest = bounds.tolist()
-    shift = max((highest - lowest).bit_length() - (buckets - 1).bit_length(), 0)
-    offsets = hashes - bounds[0]
-    remainders = offsets >> max(shift - 8 * kind.itemsize, 0)
+def concatenate(sources: Sequence[str], target: str) -> None:
+    """Store the arrays of files whose hashes ascend from each to the next as one. Only one is held at a time."""
+
+    def shifted() -> Iterator[HashArray]:
+        buckets = entries = rows = 0
+        for part in map(HashArray.open, sources):
+            segments = part.segments.reshape(-1, _SEGMENT_FIELDS) + np.array([0, 0, 0, buckets, rows], np.uint64)
+            starts, rare = (_narrowed(places.astype(np.int64) + entries) for places in (part.starts, part.rare))
+            yield replace(part, segments=segments.ravel(), starts=starts, rare=rare)
+            buckets, entries = buckets + len(starts), entries + len(part.codes)
+            rows += _RARE * len(segments) + len(rare)
+
+    _store(shifted, target)
+
+
+def _store(parts: Callable[[], Iterable[HashArray]], location: str) -> None:
+    shapes = [{name: (len(array), array.dtype) for name, array in vars(part).items()} for part in parts()]
+    with new_file(location) as file:
+        for field in fields(HashArray):
+            lengths, kinds = zip(*(shape[field.name] for shape in shapes))
+            kind = np.result_type(*set(kinds))
+            npy.write_array_header_1_0(file, {"descr": kind.str, "fortran_order": False, "shape": (sum(lengths),)})
+            for part in parts():
+                file.write(getattr(part, field.name).astype(kind, copy=False))
+            file.write(bytes(-file.tell() % npy.ARRAY_ALIGN))
+
+
+def _split(
+    offsets: np.ndarray, shift: np.ndarray, buckets: np.ndarray | int, kind: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and remainder of each offset in a segment. Beyond all buckets lies one more, which is always empty."""
+    kept_bits = 8 * kind.itemsize
+    remainders = offsets >> (np.maximum(shift, kept_bits) - kept_bits)
     return np.minimum(offsets >> shift, buckets).astype(np.intp), remainders.astype(kind)
 
 

@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.corpus import texts
-from feedgauge.llm.count_tables import FAN_OUT, PARCEL, Counts, CountTable, Routing
+from feedgauge.llm.count_tables import FAN_OUT, PARCEL, SHARDS_PER_FILE, Counts, CountTable, Routing
 from feedgauge.llm.flat_files import mapped, new_file
 from feedgauge.llm.ragged import Ragged
 from feedgauge.llm.words import hash_strings, split_words
 from feedgauge.llm.workers import map_texts, releasing_shuffles
+from feedgauge.scratch import workspace
 from feedgauge.sinks.files import Files
 
 # The discounts of counts 1, 2 and 3 or more where the corpus is too small or too odd to estimate them.
@@ -133,7 +134,25 @@ def _count(
     corpus: DataFrame, count: Callable[[pa.RecordBatch], tuple[str, Counts]], folder: str, routing: Routing, steps: int
 ) -> dict[str, list[int]]:
     """Store the table that `count` adds to and, in further steps, those that follow from it. Returns shard sizes."""
+    spark, files = corpus.sparkSession, ceil(routing.shards / SHARDS_PER_FILE)
+    with workspace(spark, "count-shards") as shard_folder:
+        sizes = _count_shards(corpus, count, shard_folder, routing, steps)
+        tables = [CountTable(folder, name, entries) for name, entries in sizes.items()]
 
+        def gather(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in tasks:
+                for table, file in (divmod(task, files) for task in batch["id"].to_pylist()):
+                    tables[table].gather(shard_folder, file * SHARDS_PER_FILE)
+                yield batch
+
+        task_per_file = spark.range(len(tables) * files, numPartitions=max(len(tables) * files, 1))
+        task_per_file.mapInArrow(gather, "id long").count()
+    return sizes
+
+
+def _count_shards(
+    corpus: DataFrame, count: Callable[[pa.RecordBatch], tuple[str, Counts]], folder: str, routing: Routing, steps: int
+) -> dict[str, list[int]]:
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         table, counts = count(batch)
         yield counts.parcels(table, routing, TaskContext.get().partitionId())

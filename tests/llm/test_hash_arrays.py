@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedgauge.llm.hash_arrays import HashArray
+from feedgauge.llm.hash_arrays import HashArray, concatenate
 
 HASHES = st.integers(0, 2**64 - 1) | st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1)
 COUNTS = st.tuples(st.integers(1, 2**50), st.integers(0, 3))
@@ -33,3 +33,20 @@ def test_a_shortened_array_finds_all_that_it_holds_in_under_six_bytes_an_entry(t
     assert not stored.look_up(absent, 1).any()
     assert stored.look_up(held[:0], 1).shape == (0, 1)
     assert (tmp_path / "shard").stat().st_size < 6 * len(held)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_concatenated_arrays_answer_for_all_their_parts(tmp_path, exact):
+    chance = np.random.default_rng(5)
+    drawn = np.unique(chance.integers(0, 2**64, 200_000, np.uint64))
+    hashes, absent = drawn[1:-1:2], np.append(drawn[::2], drawn[-1])
+    counts = chance.zipf(1.3, (2, len(hashes))).astype(np.uint64)
+    # The parts differ in the widths of their numbers, and the first two have no rare rows.
+    sources = [str(tmp_path / name) for name in "abcde"]
+    for source, part in zip(sources, np.split(np.arange(len(hashes)), [1, 200, 70_000, 70_300])):
+        HashArray.build(hashes[part], counts[:, part], exact=exact).write(source)
+    concatenate(sources[1:4], str(tmp_path / "middle"))
+    concatenate([sources[0], str(tmp_path / "middle"), sources[4]], str(tmp_path / "whole"))
+    whole = HashArray.open(str(tmp_path / "whole"))
+    assert (whole.look_up(hashes, 2) == counts.T).all()
+    assert not whole.look_up(absent, 2).any()
