@@ -1,11 +1,13 @@
 """Each day's new and returning feed users, kept current however late an event comes.
 
-A first day can move at any time, so this job has no watermark. Its state is one row per user, with a bit for each of
-their active days, and a batch only touches the rows of the users in it.
+A first day can move at any time, so this job has no watermark. Its state is a bit for each user and active day. Users
+are hashed into shards, and a shard is one state row: a Python call costs milliseconds, so it has to serve many users.
+A batch only touches the shards of the users in it, and only rewrites those in which somebody has a new day.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,39 +23,15 @@ from feedgauge.streaming.runner import start_adding
 
 NEW_USERS = MetricTable("live_new_users", {"day": "date"}, {"new_users": "bigint", "dau": "bigint"})
 
-_DAYS_PER_WORD = 63
+# Part of the checkpoint's format: with another number, a resumed job would look for its users in the wrong shards.
+_SHARDS = 4096
+_ROWS_THINNED_AT_ONCE = 1_000_000
 
 
 def start_new_users(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table of new and active users per day current."""
-
-    # Both functions are nested so that Spark sends them whole, and executors need not have this library.
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Thin a busy account out before the shuffle, which a stream cannot do by aggregating."""
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    def remember(_user: tuple, visits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Note a user's days, and report those that are new together with the first day so far."""
-        former, blocks, words = state.getOption or (None, [], [])
-        known, added = dict(zip(blocks, words)), []
-        for day in {day for part in visits for day in part["day"].unique().tolist()}:
-            block, bit = divmod(day, _DAYS_PER_WORD)
-            if not known.get(block, 0) >> bit & 1:
-                known[block] = known.get(block, 0) | 1 << bit
-                added.append(day)
-        if added:
-            state.update((min(added if former is None else [former, *added]), list(known), list(known.values())))
-            yield pd.DataFrame({"former": [former], "added": [added]})
-
     visits = identified(feed).select("user_id", F.unix_date(utc_day("time")).alias("day"))
-    state = "first int, blocks array<int>, words array<long>"
-    updates = (
-        visits.mapInArrow(without_repeats, "user_id long, day int")
-        .groupBy("user_id")
-        .applyInPandasWithState(remember, "former int, added array<int>", state, "update", "NoTimeout")
-    )
-    return start_adding(updates, _changes, NEW_USERS, output, every)
+    return start_adding(_changes_per_shard(_thinned(visits)), _dated, NEW_USERS, output, every)
 
 
 def read_new_users(spark: SparkSession, output: str) -> DataFrame:
@@ -62,16 +40,71 @@ def read_new_users(spark: SparkSession, output: str) -> DataFrame:
     return days.selectExpr("day", "new_users", "dau - new_users AS returning_users", "dau")
 
 
-def _changes(batch: DataFrame) -> DataFrame:
-    """A user adds to the audience of each day that is new for them. An earlier first day takes over from the old."""
-    day, former = F.col("day"), F.col("former")
-    takes_over = (day == F.col("earliest")) & F.coalesce(day < former, F.lit(True))
-    visit = F.struct(day, takes_over.cast("int").alias("new_users"), F.lit(1).alias("dau"))
-    loss = F.struct(F.when(takes_over, former).alias("day"), F.lit(-1).alias("new_users"), F.lit(0).alias("dau"))
-    return (
-        batch.withColumn("earliest", F.array_min("added"))
-        .withColumn("day", F.explode("added"))
-        .select(F.inline(F.array(visit, loss)))
-        .where(day.isNotNull())
-        .withColumns({"day": F.date_from_unix_date(day), "is_expired": F.lit(False)})
-    )
+def _thinned(visits: DataFrame) -> DataFrame:
+    """Drop most repeats of a user's day before the shuffle, which a stream cannot do by aggregating."""
+
+    # What runs on executors is nested so that Spark sends it whole, and they need not have this library.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, rows = [first], len(first)
+            while rows < _ROWS_THINNED_AT_ONCE and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                rows += len(batch)
+            groups = pa.Table.from_batches(held).group_by(first.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return visits.mapInArrow(without_repeats, "user_id long, day int")
+
+
+def _changes_per_shard(visits: DataFrame) -> DataFrame:
+    """What each batch adds to a shard's `(day, new_users, dau)`. A day that stops being a first day loses a new user.
+
+    A shard's state is an entry per user and block of 64 days, in that order, with a bit for each active day.
+    """
+    entry, block_days = np.dtype([("user", "<i8"), ("block", "<i4"), ("days", "<u8")]), 64
+
+    def opens_run(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+
+    def with_visits(known: np.ndarray, part: pd.DataFrame) -> np.ndarray:
+        seen = np.empty(len(part), entry)
+        seen["user"] = part["user_id"].to_numpy()
+        seen["block"], bits = np.divmod(part["day"].to_numpy(), block_days)
+        seen["days"] = 1 << bits.astype(np.uint64)
+        both = np.concatenate([known, seen])
+        both = both.take(np.lexsort((both["block"], both["user"])))
+        starts = np.flatnonzero(opens_run(both["user"]) | opens_run(both["block"]))
+        merged = both.take(starts)
+        merged["days"] = np.bitwise_or.reduceat(both["days"], starts)
+        return merged
+
+    def counted_days(entries: np.ndarray) -> dict[str, np.ndarray]:
+        """For each metric, a day once per user who counts on it."""
+        is_active = np.unpackbits(entries["days"].copy().view(np.uint8), bitorder="little").view(bool)
+        at, bits = np.divmod(np.flatnonzero(is_active), block_days)
+        days = entries["block"][at] * block_days + bits
+        return {"new_users": days[opens_run(entries["user"][at])], "dau": days}
+
+    def tally(counted: np.ndarray, days: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(days, counted), minlength=len(days))
+
+    def remember(_shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (stored,) = state.getOption or (b"",)
+        former = known = np.frombuffer(stored, entry)
+        for part in parts:
+            known = with_visits(known, part)
+        if (packed := known.tobytes()) != stored:
+            state.update((packed,))
+            old, new = counted_days(former), counted_days(known)
+            days = np.unique(new["dau"])
+            yield pd.DataFrame({"day": days} | {name: tally(new[name], days) - tally(old[name], days) for name in new})
+
+    shards = visits.withColumn("shard", F.pmod(F.xxhash64("user_id"), _SHARDS).cast("int")).groupBy("shard")
+    changes = "day int, new_users long, dau long"
+    return shards.applyInPandasWithState(remember, changes, "entries binary", "update", "NoTimeout")
+
+
+def _dated(batch: DataFrame) -> DataFrame:
+    """The changes as the table takes them. Unchanged days are left out, so that their months are not rewritten."""
+    changed = batch.where("new_users != 0 OR dau != 0")
+    return changed.withColumns({"day": F.date_from_unix_date("day"), "is_expired": F.lit(False)})

@@ -1,7 +1,9 @@
 """Streaming jobs, fed file by file with restarts and crashes in between."""
 
 import os
-from datetime import date
+import random
+from collections import Counter
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -163,6 +165,39 @@ def test_a_late_event_moves_a_users_first_day(spark, feed, output):
     ]
 
 
+def test_many_users_share_a_state_row_and_a_batch_rewrites_only_what_it_changes(spark, feed, output):
+    def rows_updated():
+        query = new_users.start_new_users(feed.stream, output)
+        wait_for(query)
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    feed.add(*burst("2024-01-05", "view", users=10_000))
+    assert rows_updated() <= 4096
+    feed.add(*burst("2024-01-05", "view", users=50), (100, "view", "2024-02-01"))
+    assert rows_updated() == 1
+    assert sorted_rows(new_users.read_new_users(spark, output)) == [
+        (date(2024, 1, 5), 10_000, 0, 10_000),
+        (date(2024, 2, 1), 0, 1, 1),
+    ]
+    assert len(list(Path(output, new_users.NEW_USERS.name).glob("month=2024-01/revision=*"))) == 1
+
+
+def test_users_of_one_shard_keep_their_own_days_across_restarts(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(new_users, "_SHARDS", 1)
+    monkeypatch.setattr(new_users, "_ROWS_THINNED_AT_ONCE", 15_000)
+    chance = random.Random(0)
+    users = [-(2**63), 2**63 - 2, 2**63 - 1, *range(-5000, 5000)]
+    days = [date(1970, 1, 1) + timedelta(days=offset) for offset in range(-70, 200)]
+    visits = [(chance.choice(users), chance.choice(days)) for _ in range(75_000)]
+    for start in range(0, len(visits), 25_000):
+        feed.add(*((user, "view", day.isoformat()) for user, day in visits[start : start + 25_000]))
+        wait_for(new_users.start_new_users(feed.stream, output))
+    active = Counter(day for _, day in set(visits))
+    new = Counter(dict(sorted(visits, reverse=True)).values())
+    expected = [(day, new[day], active[day] - new[day], active[day]) for day in sorted(active)]
+    assert sorted_rows(new_users.read_new_users(spark, output)) == expected
+
+
 def test_a_bucket_closes_once_and_only_by_its_own_source(spark, feed, messages, output):
     feed.add((1, "view", "2024-01-01 10:00"), (None, "view", "2024-01-01 10:01"))
     messages.add((1, 2, "2024-01-01 09:00"))
