@@ -63,25 +63,27 @@ def app_daily_overview(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def feed_metrics_by_grain(feed: DataFrame) -> DataFrame:
     """Exact feed metrics per hour, day, week and month, from one scan.
 
-    Active users cannot be added up from finer periods. So the events are reduced to one row per user and hour, and
-    with each user's hours in one place the coarser grains need no further shuffle of users.
+    Active users cannot be added up from finer periods, but those who are active for the first time in a period can.
+    So the events are reduced to one row per user and hour, and one pass over each user's hours in order marks those
+    that open a period for them. That takes a sort and no table of users and periods; the rest works on hourly totals.
     """
     user_hours = timed(feed).groupBy("user_id", floor_time("time", HOUR).alias("hour")).agg(*FEED_DAILY.row_counts())
-    day = utc_day("hour")
-    starts = {
-        "day": day_start(day),
-        "week": day_start(week_of(day)),
-        "month": day_start(F.trunc(day, "month")),
-    }
+    starts, former_starts = _period_starts("hour"), _period_starts("former_hour")
+    newcomers = (
+        F.count(F.when(~start.eqNullSafe(former_starts[grain]), F.col("user_id"))).alias(f"new_in_{grain}")
+        for grain, start in starts.items()
+    )
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), F.col(f"new_in_{grain}").alias("newcomers"))
+        for grain, start in starts.items()
+    )
     return (
-        user_hours.repartition("user_id")
-        .withColumns(starts)
-        .select("user_id", *FEED_DAILY.counts, F.inline(_labelled(["hour", *starts], "grain", "period_start")))
-        .groupBy("user_id", "grain", "period_start")
-        .agg(*sums(*FEED_DAILY.counts))
+        user_hours.withColumn("former_hour", F.lag("hour").over(Window.partitionBy("user_id").orderBy("hour")))
+        .groupBy("hour")
+        .agg(*newcomers, *sums(*FEED_DAILY.counts))
+        .select(F.inline(F.array(*periods)), *FEED_DAILY.counts)
         .groupBy("grain", "period_start")
-        .agg(*FEED_DAILY.over_users())
-        .withColumnRenamed("dau", "active_users")
+        .agg(F.sum("newcomers").alias("active_users"), *sums(*FEED_DAILY.counts))
         .withColumn("ctr", daily_ctr())
     )
 
@@ -110,5 +112,11 @@ def _dated(by_day: DataFrame, *metrics: str | Column) -> DataFrame:
     return by_day.orderBy("day").select(F.col("day").cast("string").alias("date"), *metrics)
 
 
-def _labelled(names: Sequence[str], label: str, value: str) -> Column:
-    return F.array(*(F.struct(F.lit(name).alias(label), F.col(name).alias(value)) for name in names))
+def _period_starts(hour: str) -> dict[str, Column]:
+    day = utc_day(hour)
+    return {
+        "hour": F.col(hour),
+        "day": day_start(day),
+        "week": day_start(week_of(day)),
+        "month": day_start(F.trunc(day, "month")),
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.jobs import cohort_upserts
 from feedgauge.jobs.deliveries import Delivery
-from feedgauge.operators import audience, circles, retention
+from feedgauge.operators import audience, circles, daily, retention
 from feedgauge.operators.events import combine
 from feedgauge.operators.series import segment_counts
 from feedgauge.plans.catalog import named_queries
@@ -51,6 +51,17 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def output_rows(node):
+    """How many rows each operator of an executed plan has put out."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return output_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return output_rows(node.plan())
+    metric, children = node.metrics().get("numOutputRows"), node.children()
+    below = [rows for index in range(children.size()) for rows in output_rows(children.apply(index))]
+    return [metric.get().value(), *below] if metric.isDefined() else below
+
+
 @contextmanager
 def settings(spark, values):
     for name, value in values.items():
@@ -109,6 +120,13 @@ def test_a_busy_account_is_reduced_before_any_shuffle(spark, empty_folder, one_b
         assert max(float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained)) < 100
 
 
+def test_users_are_not_held_once_per_grain(spark):
+    views = spark.range(20_000).select("id", F.lit("view"), F.timestamp_seconds(1_704_067_200 + F.col("id")))
+    result = daily.feed_metrics_by_grain(views.toDF("user_id", "action", "time"))
+    assert [users for grain, _, users, *_ in rows_of(result) if grain != "hour"] == [20_000] * 3
+    assert max(output_rows(result._jdf.queryExecution().executedPlan())) == 20_000
+
+
 def test_a_giant_circle_is_split_over_tasks(spark):
     to_hub = spark.range(1, 40_000).select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("receiver_id"))
     small_limits = {
